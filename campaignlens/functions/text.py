@@ -1,0 +1,16 @@
+"""Text clean-up rules for raw extract cells."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from campaignlens.settings import NULL_TOKENS
+
+
+def null_tokens_to_null(col: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+    """Null when the cell equals a null token exactly; otherwise the cell byte for byte."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(~c.isin(list(tokens)), c)
