@@ -392,8 +392,9 @@ def incremental_upsert(spark, source_dir):
     wh = _wh(spark, source_dir, "raw_customers", "raw_merchants")
     raw = read_raw_table(spark, source_path(source_dir, "raw_transactions"), "raw_transactions",
                          keep_load_ts=True)
-    return history.incremental_upsert(spark, raw, wh.dim_customer, wh.dim_merchant,
-                                      fresh_path(spark, "fact_transaction_incremental"), RUN_AS_OF)
+    root = fresh_path(spark, "fact_transaction_incremental")
+    batches = history.stage_load_batches(raw, f"{root}/incoming")
+    return history.incremental_upsert(spark, batches, wh.dim_customer, wh.dim_merchant, root, RUN_AS_OF)
 
 
 def export_final_tables(spark, source_dir):

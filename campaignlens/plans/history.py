@@ -73,53 +73,70 @@ def fact_from_state(state: DataFrame, customers: DataFrame, merchants: DataFrame
 
 def _read_commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{root}/commits")
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
     except AnalysisException:
         return None
 
 
-def incremental_upsert(spark: SparkSession, raw_transactions: DataFrame, customers: DataFrame,
+COMMIT_SCHEMA = "load_day date, state_path string"
+
+
+def stage_load_batches(raw_transactions: DataFrame, path: str) -> DataFrame:
+    """Land the key-filtered, typed versions partitioned by load day (one folder per batch).
+
+    This is the form in which a daily extract arrives; each batch is then read
+    with partition pruning instead of scanning the whole extract.
+    """
+    (raw_transactions.filter(transaction_keys_ok())
+     .select(*_transaction_columns(), F.to_date(F.col(LOAD_TS)).alias("load_day"))
+     .repartition("load_day").write.mode("overwrite").partitionBy("load_day").parquet(path))
+    return raw_transactions.sparkSession.read.parquet(path)
+
+
+def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataFrame,
                        merchants: DataFrame, root: str, as_of: dt.datetime,
                        stop_after: int | None = None) -> DataFrame:
     """Maintain the transaction fact by folding in one load day at a time.
 
-    ``raw_transactions`` must carry ``load_ts``. Each load day is one batch: its
-    rows are typed and merged into the newest-unvalidated-version-per-id state,
-    the new state is written as a fresh snapshot under ``root/state/``, and
-    only then a commit row (day, snapshot) is appended to ``root/commits``. A
-    rerun reads the commit log and resumes after the last committed day, so a
-    day is never applied twice; an uncommitted snapshot is simply ignored.
-    ``stop_after`` ends the run after that many batches (to stop and resume).
-
-    Returns the fact implied by the last committed state, which equals the
-    fact computed from all rows loaded so far.
+    ``batches`` holds typed, key-filtered transaction versions with a
+    ``load_day`` column (see :func:`stage_load_batches`). Each load day is one
+    batch: it is merged into the newest-unvalidated-version-per-id state, the
+    new state is written as a fresh snapshot under ``root/state/``, and only
+    then a commit row (day, snapshot) is appended to ``root/commits``. A rerun
+    reads the commit log and resumes after the last committed day, so a day is
+    never applied twice; an uncommitted snapshot is ignored. ``stop_after``
+    ends the run after that many batches (to stop and resume).
+
+    Validation is applied when the fact is read from a state, so a newest
+    version that fails validation removes its transaction and never lets an
+    older version back. Returns the fact of the last committed state, which
+    equals the fact computed from all rows loaded so far.
     """
-    raw = raw_transactions.withColumn("_load_day", F.to_date(F.col(LOAD_TS)))
-    # The list of load days is one small row per calendar day.
-    days = sorted(r[0] for r in raw.select("_load_day").distinct().collect() if r[0] is not None)
+    state_schema = batches.drop("load_day").schema
+    # One small row per calendar day of loading.
+    days = sorted(r[0] for r in batches.select("load_day").distinct().collect() if r[0] is not None)
     commits = _read_commits(spark, root)
-    state_path = None
-    done_day = None
+    state_path, done_day = None, None
     if commits is not None:
         last = commits.orderBy(F.col("load_day").desc()).limit(1).collect()
         if last:
             done_day, state_path = last[0]["load_day"], last[0]["state_path"]
-    state = spark.read.parquet(state_path) if state_path else None
+    state = spark.read.schema(state_schema).parquet(state_path) if state_path else None
     applied = 0
     for day in days:
         if done_day is not None and day <= done_day:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        batch = _typed_state(raw.filter(F.col("_load_day") == F.lit(day)).drop("_load_day", LOAD_TS))
-        new_state = (keep_latest(batch, ["transaction_id"], "transaction_date") if state is None
-                     else merge_versions(state, batch))
-        path = f"{root}/state/{day.isoformat()}-{applied}"
-        new_state.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(day, path)], "load_day date, state_path string") \
-            .coalesce(1).write.mode("append").parquet(f"{root}/commits")
-        state = spark.read.parquet(path)
+        batch = batches.filter(F.col("load_day") == F.lit(day)).drop("load_day")
+        combined = batch if state is None else state.unionByName(batch)
+        path = f"{root}/state/{day.isoformat()}"
+        keep_latest(combined, ["transaction_id"], "transaction_date").write.mode("overwrite").parquet(path)
+        # The commit row is built on the JVM side; no Python worker is started for it.
+        (spark.range(1).select(F.lit(day).alias("load_day"), F.lit(path).alias("state_path"))
+         .write.mode("append").parquet(f"{root}/commits"))
+        state = spark.read.schema(state_schema).parquet(path)
         applied += 1
     if state is None:
-        state = spark.createDataFrame([], _typed_state(raw.drop("_load_day", LOAD_TS)).schema)
+        state = spark.createDataFrame([], state_schema)
     return fact_from_state(state, customers, merchants, as_of)
