@@ -401,7 +401,8 @@ def export_final_tables(spark, source_dir):
     wh = _wh(spark, source_dir, "raw_customers", "raw_transactions", "raw_merchants", "raw_campaigns",
              "raw_campaign_events")
     root = fresh_path(spark, "export")
-    return export_tables(store_final_tables(wh, f"{root}/tables"), f"{root}/csv")
+    tables = store_final_tables(wh, f"{root}/tables", require_unique_campaigns=False)
+    return export_tables(tables, f"{root}/csv")
 
 
 def build_warehouse(spark, source_dir):

@@ -71,41 +71,51 @@ def flag_membership(df: DataFrame, members: DataFrame, keys: Sequence[str], name
             .drop("_member"))
 
 
-def period_days(periods: DataFrame, start_col: str, end_col: str, day_col: str = "_day",
-                extra_days: int = 0) -> DataFrame:
-    """One row per period and calendar day from ``start_col`` to ``end_col`` + ``extra_days``."""
-    last = F.date_add(F.col(end_col), extra_days) if extra_days else F.col(end_col)
-    return periods.withColumn(day_col, F.explode(F.sequence(F.col(start_col), last)))
-
+def period_days(periods: DataFrame, keys: Sequence[str], start_col: str, end_col: str,
+                whole_last_day: bool = True) -> DataFrame:
+    """The calendar days each period key covers: (keys..., ``_day``, ``_full_day``).
+
+    A period runs from ``start_col`` 00:00:00 either through its whole last day
+    (``whole_last_day``) or only to ``end_col`` 00:00:00 inclusive, in which case
+    the last day is covered at midnight only (``_full_day`` false). Several rows
+    with the same key (a repeated campaign id) cover the union of their periods,
+    so each key and day appears once.
+    """
+    start, end = F.col(start_col), F.col(end_col)
+    dated = periods.filter(start.isNotNull() & end.isNotNull() & (start <= end))
+    days = dated.select(*keys, F.explode(F.sequence(start, end)).alias("_day"), end.alias("_end"))
+    full = F.lit(True) if whole_last_day else F.col("_day") < F.col("_end")
+    return (days.select(*keys, "_day", full.alias("_full_day"))
+            .groupBy(*keys, "_day").agg(F.max("_full_day").alias("_full_day")))
 
-def period_join(facts: DataFrame, ts_col: str, periods: DataFrame, start_col: str,
-                end_col: str, whole_last_day: bool = True, how: str = "inner",
-                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Pair each fact with every period that contains its timestamp.
 
-    A period runs from ``start_col`` 00:00:00 to either the end of ``end_col``
-    (``whole_last_day``: ``ts < end + 1 day``) or ``end_col`` 00:00:00 inclusive.
+def day_join(facts: DataFrame, ts_col: str, days: DataFrame,
+             max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hash-join facts to a day-keyed calendar (``_day``, ``_full_day`` and key columns)
+    on the calendar date of ``ts_col``; a partly covered day matches only at midnight.
 
-    Instead of a nested-loop theta join, periods are expanded to one row per
-    calendar day and the facts are hash-joined on their day, then the exact
-    bound is checked. The expanded calendar is broadcast when it is proven
-    small; otherwise both sides shuffle on the day and AQE splits skewed days.
+    The calendar is broadcast when it is proven small; otherwise both sides
+    shuffle on the day and AQE splits skewed days.
     """
-    day = "_period_day"
-    days = period_days(periods, start_col, end_col, day)
     if has_at_most(days, max_broadcast_rows):
         days = F.broadcast(days)
-    keyed = facts.withColumn(day, F.to_date(F.col(ts_col)))
-    start_ts = F.col(start_col).cast("timestamp_ntz")
-    ts = F.col(ts_col)
-    if whole_last_day:
-        inside = (ts >= start_ts) & (ts < F.date_add(F.col(end_col), 1).cast("timestamp_ntz"))
-    else:
-        inside = (ts >= start_ts) & (ts <= F.col(end_col).cast("timestamp_ntz"))
-    joined = keyed.join(days, day, how)
-    if how == "inner":
-        joined = joined.filter(inside)
-    return joined.drop(day)
+    keyed = facts.withColumn("_day", F.to_date(F.col(ts_col)))
+    joined = keyed.join(days, "_day", "inner")
+    at_midnight = F.col(ts_col) == F.col("_day").cast("timestamp_ntz")
+    return joined.filter(F.col("_full_day") | at_midnight).drop("_day", "_full_day")
+
+
+def period_join(facts: DataFrame, ts_col: str, periods: DataFrame, keys: Sequence[str],
+                start_col: str, end_col: str, whole_last_day: bool = True,
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Pair each fact with every period key (e.g. campaign id) whose period holds its
+    timestamp, at most once per key; adds the key columns to the fact.
+
+    Instead of a nested-loop theta join, periods are expanded to one row per
+    covered calendar day and the facts are hash-joined on their own day.
+    """
+    days = period_days(periods, keys, start_col, end_col, whole_last_day)
+    return day_join(facts, ts_col, days, max_broadcast_rows)
 
 
 def in_period(ts: Column, start: Column, end: Column, whole_last_day: bool = True) -> Column:

@@ -98,10 +98,10 @@ def _engagement(events: DataFrame) -> DataFrame:
 
 def _period_spend(txns: DataFrame, campaigns: DataFrame, whole_last_day: bool) -> DataFrame:
     """Per (campaign, customer): summed amount, transaction count and purchase flag of the
-    customer's transactions inside the campaign's period."""
-    periods = campaigns.select("campaign_id", "start_date", "end_date")
+    customer's transactions inside the campaign's period (each transaction once per campaign,
+    even when the calendar repeats a campaign id)."""
     matched = period_join(txns.select("customer_id", "transaction_date", "amount", "transaction_type"),
-                          "transaction_date", periods, "start_date", "end_date",
+                          "transaction_date", campaigns, ["campaign_id"], "start_date", "end_date",
                           whole_last_day=whole_last_day)
     return (matched.groupBy("campaign_id", "customer_id")
             .agg(F.sum("amount").alias("spend"), F.count(F.lit(1)).alias("n_txn"),
@@ -155,9 +155,8 @@ def campaign_transactions(txns: DataFrame, campaigns: DataFrame,
                           installments: int = CAMPAIGN_INSTALLMENTS) -> DataFrame:
     """Each qualifying purchase paired with every campaign whose period (last day
     included) holds it: the transactions the corrected mart counts, before the reach test."""
-    periods = campaigns.select("campaign_id", "start_date", "end_date")
-    return period_join(qualifying_purchases(txns, installments), "transaction_date", periods,
-                       "start_date", "end_date", whole_last_day=True)
+    return period_join(qualifying_purchases(txns, installments), "transaction_date", campaigns,
+                       ["campaign_id"], "start_date", "end_date", whole_last_day=True)
 
 
 def campaign_conversion_corrected(events: DataFrame, txns: DataFrame, campaigns: DataFrame,

@@ -109,28 +109,30 @@ def campaign_period_comparison(corrected: DataFrame, txns: DataFrame, campaigns:
                                days: int = 21) -> DataFrame:
     """Reached customers' purchases before, during and after each campaign.
 
-    Periods are [start - days, start), [start, end + 1 day), [end + 1 day,
-    end + 1 + days). Each purchase is matched to the campaign windows holding it by
-    a day-keyed join against the expanded calendar, then to the cohort on
-    (campaign, customer).
+    Periods are [start - days, start), [start, end + 1 day) and [end + 1 day,
+    end + 1 + days). The calendar is expanded to one row per (campaign, period,
+    day), purchases are hash-joined on their day and then restricted to the
+    campaign's cohort on (campaign, customer). Three rows per campaign, always.
     """
-    cal = campaigns.select("campaign_id", "start_date", "end_date")
-    windows = cal.select("campaign_id", F.date_sub("start_date", days).alias("w_start"),
-                         F.date_add("end_date", days).alias("w_end"), "start_date", "end_date")
+    cal = campaigns.filter(F.col("start_date") <= F.col("end_date"))
+    labelled = cal.select("campaign_id", F.explode(F.array(
+        F.struct(F.lit("pre").alias("period"), F.date_sub("start_date", days).alias("lo"),
+                 F.date_sub("start_date", 1).alias("hi")),
+        F.struct(F.lit("during").alias("period"), F.col("start_date").alias("lo"), F.col("end_date").alias("hi")),
+        F.struct(F.lit("post").alias("period"), F.date_add("end_date", 1).alias("lo"),
+                 F.date_add("end_date", days).alias("hi")))).alias("w"))
+    windows = labelled.select("campaign_id", "w.period", "w.lo", "w.hi")
     purchases = txns.filter((F.col("transaction_type") == "purchase") & F.col("amount").isNotNull()
-                            & (F.col("amount") >= 0)).select("customer_id", "transaction_date", "amount")
-    matched = period_join(purchases, "transaction_date", windows, "w_start", "w_end", whole_last_day=True)
-    cohort = corrected.select("campaign_id", "customer_id").join(cal.select("campaign_id"), "campaign_id", "left_semi")
+                            & (F.col("amount") >= 0)).select("transaction_id", "customer_id", "transaction_date",
+                                                             "amount")
+    matched = period_join(purchases, "transaction_date", windows, ["campaign_id", "period"], "lo", "hi")
+    cohort = corrected.select("campaign_id", "customer_id")
     in_cohort = matched.join(cohort, ["campaign_id", "customer_id"], "left_semi")
-    ts = F.col("transaction_date")
-    start_ts = F.col("start_date").cast("timestamp_ntz")
-    after_end = F.date_add("end_date", 1).cast("timestamp_ntz")
-    period = F.when(ts < start_ts, "pre").when(ts < after_end, "during").otherwise("post")
-    agg = (in_cohort.withColumn("period", period).groupBy("campaign_id", "period")
+    agg = (in_cohort.groupBy("campaign_id", "period")
            .agg(F.count_distinct("customer_id").alias("buyers"), F.count(F.lit(1)).alias("transactions"),
                 F.sum("amount").alias("total_amount")))
-    grid = cal.select("campaign_id", F.explode(F.array(F.lit("pre"), F.lit("during"), F.lit("post")))
-                      .alias("period"))
+    grid = campaigns.select("campaign_id").distinct().select(
+        "campaign_id", F.explode(F.array(F.lit("pre"), F.lit("during"), F.lit("post"))).alias("period"))
     out = grid.join(agg, ["campaign_id", "period"], "left")
     total = F.coalesce(F.col("total_amount"), F.lit(0)).cast("decimal(38,3)")
     n = F.coalesce(F.col("transactions"), F.lit(0)).cast("bigint")
@@ -152,9 +154,8 @@ def spend_by_merchant_category(corrected_transactions: DataFrame, corrected: Dat
 def transaction_campaign_attribution(txns: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each fact transaction paired with every campaign whose period, last day
     included, holds it; no reach test."""
-    periods = campaigns.select("campaign_id", "start_date", "end_date")
     pairs = period_join(txns.select("transaction_id", "transaction_date", "installments", "transaction_type"),
-                        "transaction_date", periods, "start_date", "end_date", whole_last_day=True)
+                        "transaction_date", campaigns, ["campaign_id"], "start_date", "end_date")
     return pairs.select("transaction_id", "campaign_id", "installments", "transaction_type")
 
 
@@ -168,6 +169,7 @@ def campaign_lift(corrected: DataFrame, customers: DataFrame, txns: DataFrame, c
     customers, control buyers = known period buyers - reached known period buyers.
     """
     cal = campaigns.select("campaign_id", "start_date", "end_date")
+    campaign_ids = cal.select("campaign_id").distinct()
     known = customers.select("customer_id")
     n_known = known.select(F.count(F.lit(1))).scalar()
     reached = corrected.select("campaign_id", "customer_id", "is_converted")
@@ -176,14 +178,14 @@ def campaign_lift(corrected: DataFrame, customers: DataFrame, txns: DataFrame, c
     reached_known = (reached.join(known, "customer_id", "left_semi").groupBy("campaign_id")
                      .agg(F.count(F.lit(1)).alias("reached_known")))
     buyers = (period_join(qualifying_purchases(txns, installments).select("customer_id", "transaction_date"),
-                          "transaction_date", cal, "start_date", "end_date", whole_last_day=True)
+                          "transaction_date", cal, ["campaign_id"], "start_date", "end_date")
               .select("campaign_id", "customer_id").distinct()
               .join(known, "customer_id", "left_semi"))
     buyers_tagged = buyers.join(reached.select("campaign_id", "customer_id", F.lit(1).alias("_r")),
                                 ["campaign_id", "customer_id"], "left")
     buyer_counts = buyers_tagged.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("period_buyers"), F.count("_r").alias("reached_buyers"))
-    out = (cal.select("campaign_id").join(impacted, "campaign_id", "left")
+    out = (campaign_ids.join(impacted, "campaign_id", "left")
            .join(reached_known, "campaign_id", "left").join(buyer_counts, "campaign_id", "left")
            .withColumn("n_known", n_known))
     imp = F.coalesce("impacted", F.lit(0)).cast("bigint")
@@ -252,10 +254,11 @@ def campaign_spend_share(corrected: DataFrame, txns: DataFrame, campaigns: DataF
     """Share of each campaign period's qualifying spend that came from reached customers."""
     cal = campaigns.select("campaign_id", "start_date", "end_date")
     period = (period_join(qualifying_purchases(txns, installments).select("transaction_date", "amount"),
-                          "transaction_date", cal, "start_date", "end_date", whole_last_day=True)
+                          "transaction_date", cal, ["campaign_id"], "start_date", "end_date")
               .groupBy("campaign_id").agg(F.sum("amount").alias("period_amount")))
     reached = corrected.groupBy("campaign_id").agg(F.sum("total_3csi_amount").alias("impacted_amount"))
-    out = cal.select("campaign_id").join(period, "campaign_id", "left").join(reached, "campaign_id", "left")
+    out = (cal.select("campaign_id").distinct().join(period, "campaign_id", "left")
+           .join(reached, "campaign_id", "left"))
     p = F.coalesce("period_amount", F.lit(0)).cast("decimal(38,3)")
     r = F.coalesce("impacted_amount", F.lit(0)).cast("decimal(38,3)")
     return out.select("campaign_id", p.alias("period_amount"), r.alias("impacted_amount"),

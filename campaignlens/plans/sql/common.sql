@@ -222,9 +222,9 @@ mart_e AS (
 mart_t AS (
   SELECT p.campaign_id, p.customer_id, sum(t.amount) AS amt, count(DISTINCT t.transaction_id) AS n,
     max(CASE WHEN t.transaction_type = 'purchase' THEN 1 ELSE 0 END) AS buy
-  FROM mart_pairs p JOIN dim_campaign k ON k.campaign_id = p.campaign_id
-  JOIN fact_transaction t ON t.customer_id = p.customer_id AND t.installments = 3
-    AND t.transaction_date BETWEEN CAST(k.start_date AS TIMESTAMP) AND CAST(k.end_date AS TIMESTAMP)
+  FROM mart_pairs p JOIN fact_transaction t ON t.customer_id = p.customer_id AND t.installments = 3
+  WHERE EXISTS (SELECT 1 FROM dim_campaign k WHERE k.campaign_id = p.campaign_id
+    AND t.transaction_date BETWEEN CAST(k.start_date AS TIMESTAMP) AND CAST(k.end_date AS TIMESTAMP))
   GROUP BY p.campaign_id, p.customer_id
 ),
 mart_campaign_conversion AS (
@@ -243,11 +243,11 @@ x_events AS (
 x_pairs AS (SELECT DISTINCT campaign_id, customer_id FROM x_events WHERE event_type = 'sent'),
 x_t AS (
   SELECT p.campaign_id, p.customer_id, t.transaction_id, t.transaction_date, t.amount, t.merchant_category
-  FROM x_pairs p JOIN dim_campaign k ON k.campaign_id = p.campaign_id
-  JOIN fact_transaction t ON t.customer_id = p.customer_id AND t.installments = 3
+  FROM x_pairs p JOIN fact_transaction t ON t.customer_id = p.customer_id AND t.installments = 3
     AND t.transaction_type = 'purchase' AND t.amount IS NOT NULL AND t.amount >= 0
+  WHERE EXISTS (SELECT 1 FROM dim_campaign k WHERE k.campaign_id = p.campaign_id
     AND t.transaction_date >= CAST(k.start_date AS TIMESTAMP)
-    AND t.transaction_date < CAST(k.end_date + INTERVAL 1 DAY AS TIMESTAMP)
+    AND t.transaction_date < CAST(k.end_date + INTERVAL 1 DAY AS TIMESTAMP))
 ),
 campaign_conversion_corrected AS (
   SELECT p.campaign_id, p.customer_id, 1 AS is_impacted,

@@ -161,11 +161,14 @@ def _count_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
     return out
 
 
-def store_final_tables(wh: Warehouse, out_dir: str) -> dict[str, DataFrame]:
+def store_final_tables(wh: Warehouse, out_dir: str, require_unique_campaigns: bool = True
+                       ) -> dict[str, DataFrame]:
     """Write dimensions, facts and the mart under ``out_dir``, each replacing its old copy.
 
     Later tables are built from the stored copies of earlier ones, so each model
     is computed once and a lost executor never re-runs the staging lineage.
+    With ``require_unique_campaigns`` a repeated campaign id stops the build
+    before the mart, whose events it would multiply.
     """
     stored: dict[str, DataFrame] = {}
     stored["dim_customer"] = materialize_table(wh.dim_customer, f"{out_dir}/dim_customer")
@@ -177,7 +180,8 @@ def store_final_tables(wh: Warehouse, out_dir: str) -> dict[str, DataFrame]:
     stored["fact_campaign_event"] = materialize_table(
         marts.fact_campaign_event(wh.stg_campaign_events, stored["dim_customer"], stored["dim_campaign"]),
         f"{out_dir}/fact_campaign_event")
-    fail_on_repeated_campaigns(stored["dim_campaign"])
+    if require_unique_campaigns:
+        fail_on_repeated_campaigns(stored["dim_campaign"])
     stored["mart_campaign_conversion"] = materialize_table(
         marts.mart_campaign_conversion(stored["fact_campaign_event"], stored["fact_transaction"],
                                        stored["dim_campaign"], wh.main_campaign, wh.installments),
