@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.operators.joins import keep_referenced
-from campaignlens.plans import history, marts, quality, reports, staging
+from campaignlens.plans import analytics, history, marts, quality, reports, staging
 from campaignlens.plans.warehouse import (
     Warehouse,
     build_warehouse as _build_warehouse,
@@ -407,3 +407,40 @@ def export_final_tables(spark, source_dir):
 
 def build_warehouse(spark, source_dir):
     return _build_warehouse(spark, source_dir, fresh_path(spark, "warehouse"), RUN_AS_OF, MAIN_CAMPAIGN)
+
+
+# --- approximate dashboards, samples, groups and models --------------------------------
+
+def approx_daily_reach(spark, source_dir):
+    return analytics.approx_daily_reach(_wh(spark, source_dir, "raw_campaign_events").stg_campaign_events)
+
+
+def approx_ticket_quantiles(spark, source_dir):
+    return analytics.approx_ticket_quantiles(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+
+
+def approx_heavy_merchants(spark, source_dir):
+    return analytics.approx_heavy_merchants(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+
+
+def shared_card_groups(spark, source_dir):
+    wh = _wh(spark, source_dir, "raw_transactions", "raw_cards")
+    return analytics.shared_card_groups(wh.stg_transactions, wh.stg_cards)
+
+
+def stratified_transaction_sample(spark, source_dir):
+    return analytics.stratified_transaction_sample(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+
+
+def customer_segments(spark, source_dir):
+    return analytics.customer_segments(_wh(spark, source_dir, *_FACT_SOURCES).customer_spend_profile)
+
+
+def conversion_propensity(spark, source_dir):
+    wh = _wh(spark, source_dir, *_MART_SOURCES)
+    return analytics.conversion_propensity(wh.campaign_conversion_corrected, wh.fact_transaction,
+                                           wh.dim_customer, wh.dim_campaign)
+
+
+def transaction_anomaly_flags(spark, source_dir):
+    return analytics.transaction_anomaly_flags(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
