@@ -12,6 +12,12 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+def with_cleaning_steps(body: str) -> str:
+    """Prefix a final SELECT with the shared cleaning CTEs."""
+    common = (SQL_DIR / "common.sql").read_text().strip().rstrip(",")
+    return f"WITH {common}\n{body.strip().rstrip(';')}"
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> complete DuckDB query."""
     common = (SQL_DIR / "common.sql").read_text() if (SQL_DIR / "common.sql").exists() else ""

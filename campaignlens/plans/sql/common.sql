@@ -262,3 +262,30 @@ campaign_conversion_corrected AS (
     SELECT campaign_id, customer_id, sum(amount) AS amt, count(*) AS n FROM x_t GROUP BY campaign_id, customer_id
   ) s ON s.campaign_id = p.campaign_id AND s.customer_id = p.customer_id
 ),
+-- l_<table>: as n_<table>, keeping the loader's load_ts.
+l_transactions AS (
+  SELECT
+    CASE WHEN transaction_id IN (SELECT v FROM null_tokens) THEN NULL ELSE transaction_id END AS transaction_id,
+    CASE WHEN customer_id IN (SELECT v FROM null_tokens) THEN NULL ELSE customer_id END AS customer_id,
+    CASE WHEN card_id IN (SELECT v FROM null_tokens) THEN NULL ELSE card_id END AS card_id,
+    CASE WHEN merchant_id IN (SELECT v FROM null_tokens) THEN NULL ELSE merchant_id END AS merchant_id,
+    CASE WHEN transaction_date IN (SELECT v FROM null_tokens) THEN NULL ELSE transaction_date END AS transaction_date,
+    CASE WHEN amount IN (SELECT v FROM null_tokens) THEN NULL ELSE amount END AS amount,
+    CASE WHEN currency IN (SELECT v FROM null_tokens) THEN NULL ELSE currency END AS currency,
+    CASE WHEN installments IN (SELECT v FROM null_tokens) THEN NULL ELSE installments END AS installments,
+    CASE WHEN transaction_status IN (SELECT v FROM null_tokens) THEN NULL ELSE transaction_status END AS transaction_status,
+    CASE WHEN transaction_type IN (SELECT v FROM null_tokens) THEN NULL ELSE transaction_type END AS transaction_type,
+    load_ts
+  FROM raw_transactions
+),
+l_campaign_events AS (
+  SELECT
+    CASE WHEN event_id IN (SELECT v FROM null_tokens) THEN NULL ELSE event_id END AS event_id,
+    CASE WHEN campaign_id IN (SELECT v FROM null_tokens) THEN NULL ELSE campaign_id END AS campaign_id,
+    CASE WHEN customer_id IN (SELECT v FROM null_tokens) THEN NULL ELSE customer_id END AS customer_id,
+    CASE WHEN event_date IN (SELECT v FROM null_tokens) THEN NULL ELSE event_date END AS event_date,
+    CASE WHEN event_type IN (SELECT v FROM null_tokens) THEN NULL ELSE event_type END AS event_type,
+    CASE WHEN channel IN (SELECT v FROM null_tokens) THEN NULL ELSE channel END AS channel,
+    load_ts
+  FROM raw_campaign_events
+),
