@@ -165,7 +165,7 @@ def conversion_by_region(spark, source_dir):
 
 def top_merchants(spark, source_dir):
     wh = _wh(spark, source_dir, *_FACT_SOURCES)
-    return reports.top_merchants(wh.fact_transaction, wh.dim_merchant, *MAIN_PERIOD)
+    return reports.top_merchants(wh.transactions, wh.dim_merchant, *MAIN_PERIOD)
 
 
 # --- quality ------------------------------------------------------------------------
@@ -175,20 +175,20 @@ def check_unique_customers(spark, source_dir):
 
 
 def check_null_customers(spark, source_dir):
-    return quality.check_null_customers(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return quality.check_null_customers(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 def check_orphan_transactions(spark, source_dir):
     wh = _wh(spark, source_dir, *_FACT_SOURCES)
-    return quality.check_orphan_transactions(wh.fact_transaction, wh.dim_customer)
+    return quality.check_orphan_transactions(wh.transactions, wh.dim_customer)
 
 
 def check_negative_amounts(spark, source_dir):
-    return quality.check_negative_amounts(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return quality.check_negative_amounts(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 def check_future_transactions(spark, source_dir):
-    return quality.check_future_transactions(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction, RUN_AS_OF)
+    return quality.check_future_transactions(_wh(spark, source_dir, *_FACT_SOURCES).transactions, RUN_AS_OF)
 
 
 def check_duplicate_events(spark, source_dir):
@@ -196,7 +196,7 @@ def check_duplicate_events(spark, source_dir):
 
 
 def check_unknown_statuses(spark, source_dir):
-    return quality.check_unknown_statuses(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return quality.check_unknown_statuses(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 _REPORT_SOURCES = ("raw_transactions", "raw_campaign_events", "raw_customers", "raw_merchants", "raw_campaigns")
@@ -237,45 +237,45 @@ def enforce_references(spark, source_dir):
 
 def campaign_funnel(spark, source_dir):
     wh = _wh(spark, source_dir, *_MART_SOURCES)
-    return reports.campaign_funnel(wh.fact_campaign_event, wh.campaign_conversion_corrected, RUN_AS_OF)
+    return reports.campaign_funnel(wh.stg_campaign_events, wh.campaign_conversion_corrected, RUN_AS_OF)
 
 
 def campaign_period_comparison(spark, source_dir):
     wh = _wh(spark, source_dir, *_MART_SOURCES)
-    return reports.campaign_period_comparison(wh.campaign_conversion_corrected, wh.fact_transaction,
+    return reports.campaign_period_comparison(wh.campaign_conversion_corrected, wh.transactions,
                                               wh.dim_campaign)
 
 
 def spend_by_merchant_category(spark, source_dir):
     wh = _wh(spark, source_dir, *_MART_SOURCES)
     return reports.spend_by_merchant_category(
-        marts.campaign_transactions(wh.fact_transaction, wh.dim_campaign), wh.campaign_conversion_corrected)
+        marts.campaign_transactions(wh.transactions, wh.dim_campaign), wh.campaign_conversion_corrected)
 
 
 def transaction_campaign_attribution(spark, source_dir):
     wh = _wh(spark, source_dir, "raw_transactions", "raw_campaigns", "raw_customers", "raw_merchants")
-    return reports.transaction_campaign_attribution(wh.fact_transaction, wh.dim_campaign)
+    return reports.transaction_campaign_attribution(wh.transactions, wh.dim_campaign)
 
 
 def campaign_lift(spark, source_dir):
     wh = _wh(spark, source_dir, *_MART_SOURCES)
-    return reports.campaign_lift(wh.campaign_conversion_corrected, wh.dim_customer, wh.fact_transaction,
+    return reports.campaign_lift(wh.campaign_conversion_corrected, wh.dim_customer, wh.transactions,
                                  wh.dim_campaign)
 
 
 def time_to_convert(spark, source_dir):
     wh = _wh(spark, source_dir, *_MART_SOURCES)
-    return reports.time_to_convert(wh.campaign_conversion_corrected, wh.fact_campaign_event,
+    return reports.time_to_convert(wh.campaign_conversion_corrected, wh.stg_campaign_events,
                                    wh.corrected_transactions, RUN_AS_OF)
 
 
 def channel_performance(spark, source_dir):
     wh = _wh(spark, source_dir, *_MART_SOURCES)
-    return reports.channel_performance(wh.fact_campaign_event, wh.campaign_conversion_corrected, RUN_AS_OF)
+    return reports.channel_performance(wh.stg_campaign_events, wh.campaign_conversion_corrected, RUN_AS_OF)
 
 
 def campaign_overlap(spark, source_dir):
-    return reports.campaign_overlap(_wh(spark, source_dir, *_EVENT_SOURCES).fact_campaign_event, RUN_AS_OF)
+    return reports.campaign_overlap(_wh(spark, source_dir, *_EVENT_SOURCES).stg_campaign_events, RUN_AS_OF)
 
 
 def daily_campaign_activity(spark, source_dir):
@@ -284,7 +284,7 @@ def daily_campaign_activity(spark, source_dir):
 
 def campaign_spend_share(spark, source_dir):
     wh = _wh(spark, source_dir, *_MART_SOURCES)
-    return reports.campaign_spend_share(wh.campaign_conversion_corrected, wh.fact_transaction, wh.dim_campaign)
+    return reports.campaign_spend_share(wh.campaign_conversion_corrected, wh.transactions, wh.dim_campaign)
 
 
 def conversion_by_age_band(spark, source_dir):
@@ -294,7 +294,7 @@ def conversion_by_age_band(spark, source_dir):
 
 def conversion_by_segment_at_send(spark, source_dir):
     wh = _wh(spark, source_dir, *_MART_SOURCES)
-    return reports.conversion_by_segment_at_send(wh.campaign_conversion_corrected, wh.fact_campaign_event,
+    return reports.conversion_by_segment_at_send(wh.campaign_conversion_corrected, wh.stg_campaign_events,
                                                  wh.customer_history, RUN_AS_OF)
 
 
@@ -323,28 +323,28 @@ def top_customers_by_spend(spark, source_dir):
 
 
 def monthly_spend_by_category(spark, source_dir):
-    return reports.monthly_spend_by_category(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return reports.monthly_spend_by_category(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 def installment_mix(spark, source_dir):
-    return reports.installment_mix(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return reports.installment_mix(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 def merchant_region_flow(spark, source_dir):
     wh = _wh(spark, source_dir, *_FACT_SOURCES)
-    return reports.merchant_region_flow(wh.fact_transaction, wh.dim_customer, wh.dim_merchant)
+    return reports.merchant_region_flow(wh.transactions, wh.dim_customer, wh.dim_merchant)
 
 
 def currency_profile(spark, source_dir):
-    return reports.currency_profile(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return reports.currency_profile(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 def merchant_daily_spend(spark, source_dir):
-    return reports.merchant_daily_spend(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return reports.merchant_daily_spend(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 def weekly_active_buyers(spark, source_dir):
-    return reports.weekly_active_buyers(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return reports.weekly_active_buyers(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 def status_mix_by_category(spark, source_dir):
@@ -360,7 +360,7 @@ def customer_360(spark, source_dir):
 
 def card_usage_anomalies(spark, source_dir):
     wh = _wh(spark, source_dir, "raw_transactions", "raw_cards", "raw_customers", "raw_merchants")
-    return reports.card_usage_anomalies(wh.fact_transaction, wh.stg_cards)
+    return reports.card_usage_anomalies(wh.transactions, wh.stg_cards)
 
 
 def late_arrival_report(spark, source_dir):
@@ -416,11 +416,11 @@ def approx_daily_reach(spark, source_dir):
 
 
 def approx_ticket_quantiles(spark, source_dir):
-    return analytics.approx_ticket_quantiles(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return analytics.approx_ticket_quantiles(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 def approx_heavy_merchants(spark, source_dir):
-    return analytics.approx_heavy_merchants(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return analytics.approx_heavy_merchants(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 def shared_card_groups(spark, source_dir):
@@ -429,7 +429,7 @@ def shared_card_groups(spark, source_dir):
 
 
 def stratified_transaction_sample(spark, source_dir):
-    return analytics.stratified_transaction_sample(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return analytics.stratified_transaction_sample(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
 
 
 def customer_segments(spark, source_dir):
@@ -438,9 +438,9 @@ def customer_segments(spark, source_dir):
 
 def conversion_propensity(spark, source_dir):
     wh = _wh(spark, source_dir, *_MART_SOURCES)
-    return analytics.conversion_propensity(wh.campaign_conversion_corrected, wh.fact_transaction,
+    return analytics.conversion_propensity(wh.campaign_conversion_corrected, wh.transactions,
                                            wh.dim_customer, wh.dim_campaign)
 
 
 def transaction_anomaly_flags(spark, source_dir):
-    return analytics.transaction_anomaly_flags(_wh(spark, source_dir, *_FACT_SOURCES).fact_transaction)
+    return analytics.transaction_anomaly_flags(_wh(spark, source_dir, *_FACT_SOURCES).transactions)

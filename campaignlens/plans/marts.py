@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from campaignlens.functions.arithmetic import ratio_or_zero
 from campaignlens.functions.parsing import parse_decimal, parse_rounded_int
 from campaignlens.operators.aggregates import any_flag
-from campaignlens.operators.joins import enrich_with_dimension, period_join
+from campaignlens.operators.joins import broadcast_if_bounded, enrich_with_dimension, period_join
 from campaignlens.settings import CAMPAIGN_INSTALLMENTS, INTERACTION_TYPES, MAIN_CAMPAIGN
 
 CUSTOMER_COLUMNS = ["customer_id", "created_at", "birth_date", "gender", "region", "city",
@@ -52,6 +52,26 @@ def dim_campaign(stg: DataFrame) -> DataFrame:
     return stg.select(*CAMPAIGN_COLUMNS)
 
 
+def approved_transactions(stg: DataFrame, merchants: DataFrame | None = None) -> DataFrame:
+    """Approved transactions of every type with typed amount and instalments, plus the
+    merchant's category when ``merchants`` is given (size-checked broadcast, so the
+    transactions are not shuffled for it).
+
+    This is the fact without the customer attribute: reports that do not read
+    the customer's segment use it and skip a shuffle of all transactions on the
+    customer key.
+    """
+    approved = stg.filter(F.col("transaction_status") == "approved").select(
+        "transaction_id", "customer_id", "card_id", "merchant_id", "transaction_date",
+        parse_decimal("amount").alias("amount"), "currency",
+        parse_rounded_int("installments").alias("installments"),
+        "transaction_status", "transaction_type")
+    if merchants is None:
+        return approved
+    return enrich_with_dimension(approved, merchants, "merchant_id",
+                                 {"merchant_category": "merchant_category"}, broadcast=True)
+
+
 def fact_transaction(stg: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
     """Approved transactions of every type with typed amount and instalments, plus the
     customer's risk segment and the merchant's category (null when unmatched).
@@ -61,16 +81,10 @@ def fact_transaction(stg: DataFrame, customers: DataFrame, merchants: DataFrame)
     the join into a broadcast at run time when it is small, and splits skewed
     customer partitions otherwise).
     """
-    approved = stg.filter(F.col("transaction_status") == "approved").select(
-        "transaction_id", "customer_id", "card_id", "merchant_id", "transaction_date",
-        parse_decimal("amount").alias("amount"), "currency",
-        parse_rounded_int("installments").alias("installments"),
-        "transaction_status", "transaction_type")
-    with_segment = enrich_with_dimension(approved, customers, "customer_id",
+    with_category = approved_transactions(stg, merchants)
+    with_segment = enrich_with_dimension(with_category, customers, "customer_id",
                                          {"risk_segment": "customer_risk_segment"})
-    with_category = enrich_with_dimension(with_segment, merchants, "merchant_id",
-                                          {"merchant_category": "merchant_category"}, broadcast=True)
-    return with_category.select(*FACT_TRANSACTION_COLUMNS)
+    return with_segment.select(*FACT_TRANSACTION_COLUMNS)
 
 
 def fact_campaign_event(stg: DataFrame, customers: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -87,13 +101,25 @@ def fact_campaign_event(stg: DataFrame, customers: DataFrame, campaigns: DataFra
     return with_dates.select(*FACT_EVENT_COLUMNS)
 
 
-def _engagement(events: DataFrame) -> DataFrame:
-    """Per (campaign, customer) with a send: number of events and interaction flag."""
-    return (events.groupBy("campaign_id", "customer_id")
-            .agg(F.count(F.lit(1)).alias("n_events"),
-                 any_flag(F.col("event_type") == "sent").alias("has_sent"),
-                 any_flag(F.col("event_type").isin(list(INTERACTION_TYPES))).alias("is_interacted"))
-            .filter(F.col("has_sent") == 1).drop("has_sent"))
+def _engagement(events: DataFrame, campaigns: DataFrame | None = None) -> DataFrame:
+    """Per (campaign, customer) with a send: number of events and interaction flag.
+
+    With ``campaigns``, the event count is multiplied by how many calendar rows
+    carry the campaign id (at least 1), which is how often the event fact
+    repeats each event; the multiplication happens after aggregation, on one
+    row per pair.
+    """
+    pairs = (events.groupBy("campaign_id", "customer_id")
+             .agg(F.count(F.lit(1)).alias("n_events"),
+                  any_flag(F.col("event_type") == "sent").alias("has_sent"),
+                  any_flag(F.col("event_type").isin(list(INTERACTION_TYPES))).alias("is_interacted"))
+             .filter(F.col("has_sent") == 1).drop("has_sent"))
+    if campaigns is None:
+        return pairs
+    rows = campaigns.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_calendar_rows"))
+    return (pairs.join(broadcast_if_bounded(rows), "campaign_id", "left")
+            .withColumn("n_events", F.col("n_events") * F.coalesce(F.col("_calendar_rows"), F.lit(1)))
+            .drop("_calendar_rows"))
 
 
 def _period_spend(txns: DataFrame, campaigns: DataFrame, whole_last_day: bool) -> DataFrame:
@@ -122,7 +148,8 @@ def _finish(pairs: DataFrame, spend: DataFrame, total: F.Column, converted: F.Co
 
 def mart_campaign_conversion(events: DataFrame, txns: DataFrame, campaigns: DataFrame,
                              campaign_id: str = MAIN_CAMPAIGN,
-                             installments: int = CAMPAIGN_INSTALLMENTS) -> DataFrame:
+                             installments: int = CAMPAIGN_INSTALLMENTS,
+                             events_are_cleaned: bool = False) -> DataFrame:
     """The conversion mart exactly as the original model computes it, defects included.
 
     One row per (campaign, customer) with a 'sent' event. The customer's
@@ -131,8 +158,13 @@ def mart_campaign_conversion(events: DataFrame, txns: DataFrame, campaigns: Data
     all of the last day is lost). Spend is multiplied by the pair's number of
     events, and only ``campaign_id`` can convert. Prefer
     :func:`campaign_conversion_corrected` for decisions.
+
+    ``events`` is the event fact; with ``events_are_cleaned`` it may instead be
+    the cleaned events (no dimension joins), and the fact's repetition of
+    events under a repeated campaign id is reproduced from ``campaigns``.
+    ``txns`` needs the fact's transaction columns, not its dimension attributes.
     """
-    pairs = _engagement(events)
+    pairs = _engagement(events, campaigns if events_are_cleaned else None)
     qualifying = txns.filter(F.col("installments") == installments)
     spend = _period_spend(qualifying, campaigns, whole_last_day=False)
     converted = (F.col("campaign_id") == F.lit(campaign_id)) & (F.col("has_purchase") == 1)

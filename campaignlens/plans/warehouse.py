@@ -100,6 +100,11 @@ class Warehouse:
     def fact_transaction(self) -> DataFrame:
         return marts.fact_transaction(self.stg_transactions, self.dim_customer, self.dim_merchant)
 
+    @cached_property
+    def transactions(self) -> DataFrame:
+        """The transaction fact without the customer attribute (see ``marts.approved_transactions``)."""
+        return marts.approved_transactions(self.stg_transactions, self.dim_merchant)
+
     @cached_property
     def fact_campaign_event(self) -> DataFrame:
         return marts.fact_campaign_event(self.stg_campaign_events, self.dim_customer, self.dim_campaign)
@@ -107,18 +112,19 @@ class Warehouse:
     # marts
     @cached_property
     def mart_campaign_conversion(self) -> DataFrame:
-        return marts.mart_campaign_conversion(self.fact_campaign_event, self.fact_transaction,
-                                              self.dim_campaign, self.main_campaign, self.installments)
+        return marts.mart_campaign_conversion(self.stg_campaign_events, self.transactions,
+                                              self.dim_campaign, self.main_campaign, self.installments,
+                                              events_are_cleaned=True)
 
     @cached_property
     def campaign_conversion_corrected(self) -> DataFrame:
-        return marts.campaign_conversion_corrected(self.fact_campaign_event, self.fact_transaction,
+        return marts.campaign_conversion_corrected(self.stg_campaign_events, self.transactions,
                                                    self.dim_campaign, self.as_of, self.installments)
 
     @cached_property
     def corrected_transactions(self) -> DataFrame:
         """The corrected mart's qualifying (campaign, transaction) pairs for reached customers."""
-        pairs = marts.campaign_transactions(self.fact_transaction, self.dim_campaign, self.installments)
+        pairs = marts.campaign_transactions(self.transactions, self.dim_campaign, self.installments)
         reached = self.campaign_conversion_corrected.select("campaign_id", "customer_id")
         return pairs.join(reached, ["campaign_id", "customer_id"], "left_semi")
 
@@ -128,7 +134,7 @@ class Warehouse:
 
     @cached_property
     def customer_spend_profile(self) -> DataFrame:
-        return reports.customer_spend_profile(self.fact_transaction, self.as_of)
+        return reports.customer_spend_profile(self.transactions, self.as_of)
 
     @cached_property
     def customer_products(self) -> DataFrame:
@@ -136,7 +142,7 @@ class Warehouse:
 
     @cached_property
     def quality_report(self) -> DataFrame:
-        return quality.quality_report(self.dim_customer, self.fact_transaction,
+        return quality.quality_report(self.dim_customer, self.transactions,
                                       self.fact_campaign_event, self.as_of)
 
     def final_tables(self) -> dict[str, DataFrame]:
@@ -189,27 +195,48 @@ def store_final_tables(wh: Warehouse, out_dir: str, require_unique_campaigns: bo
     return stored
 
 
+def table_fingerprint(df: DataFrame) -> DataFrame:
+    """One row (rows, fingerprint): the row count and the sum of a 64-bit hash of each
+    row, with null flags so that nulls in different columns hash apart.
+
+    Equal multisets of rows give equal fingerprints regardless of order or
+    partitioning; it costs one partially aggregated pass.
+    """
+    parts = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    h = F.xxhash64(*parts).cast("decimal(38,0)")
+    return df.groupBy().agg(F.count(F.lit(1)).alias("rows"),
+                            F.coalesce(F.sum(h), F.lit(0)).cast("decimal(38,0)").alias("fingerprint"))
+
+
 def export_tables(tables: Mapping[str, DataFrame], export_dir: str) -> DataFrame:
     """Export each table as a headed CSV folder, read it back with the table's types and
     return (table_name, row_count) of what was read back.
 
-    Raises when a read-back table differs from its source (compared as multisets
-    with ``exceptAll`` in both directions).
+    Raises when a read-back table differs from its source, compared by
+    :func:`table_fingerprint` on both sides.
     """
     spark = next(iter(tables.values())).sparkSession
     back: dict[str, DataFrame] = {}
+    checks = []
     for name, df in tables.items():
         path = f"{export_dir}/{name}"
         export_csv(df, path)
         back[name] = read_csv_export(spark, path, df.schema)
-    mismatched = []
-    for name, df in tables.items():
-        diff = back[name].exceptAll(df).unionByName(df.exceptAll(back[name]))
-        if diff.limit(1).count():
-            mismatched.append(name)
+        checks.append(table_fingerprint(df).select(F.lit(name).alias("table_name"), F.lit("source").alias("side"), "*"))
+        checks.append(table_fingerprint(back[name]).select(F.lit(name).alias("table_name"),
+                                                           F.lit("export").alias("side"), "*"))
+    combined = checks[0]
+    for c in checks[1:]:
+        combined = combined.unionByName(c)
+    # One small row per table and side.
+    rows = combined.collect()
+    seen: dict[str, dict[str, tuple]] = {}
+    for r in rows:
+        seen.setdefault(r["table_name"], {})[r["side"]] = (r["rows"], r["fingerprint"])
+    mismatched = sorted(n for n, sides in seen.items() if sides.get("source") != sides.get("export"))
     if mismatched:
         raise ValueError(f"CSV exports do not read back equal: {mismatched}")
-    return _count_tables(spark, back)
+    return spark.createDataFrame([(n, seen[n]["export"][0]) for n in tables], "table_name string, row_count bigint")
 
 
 def write_quality_report(report: DataFrame, path: str) -> None:
