@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from campaignlens.functions.arithmetic import ratio_or_zero
 from campaignlens.functions.parsing import parse_decimal, parse_rounded_int
 from campaignlens.operators.aggregates import any_flag
-from campaignlens.operators.joins import broadcast_if_bounded, enrich_with_dimension, period_join
+from campaignlens.operators.joins import enrich_with_dimension, period_join
 from campaignlens.settings import CAMPAIGN_INSTALLMENTS, INTERACTION_TYPES, MAIN_CAMPAIGN
 
 CUSTOMER_COLUMNS = ["customer_id", "created_at", "birth_date", "gender", "region", "city",
@@ -54,8 +54,11 @@ def dim_campaign(stg: DataFrame) -> DataFrame:
 
 def approved_transactions(stg: DataFrame, merchants: DataFrame | None = None) -> DataFrame:
     """Approved transactions of every type with typed amount and instalments, plus the
-    merchant's category when ``merchants`` is given (size-checked broadcast, so the
-    transactions are not shuffled for it).
+    merchant's category when ``merchants`` is given. The merchant master is a
+    fixed-size table whose scan statistics are small, so the planner broadcasts
+    it (below ``spark.sql.autoBroadcastJoinThreshold``) and the transactions are
+    not shuffled for it; a master that outgrew the threshold would be joined
+    with a shuffle instead.
 
     This is the fact without the customer attribute: reports that do not read
     the customer's segment use it and skip a shuffle of all transactions on the
@@ -69,17 +72,17 @@ def approved_transactions(stg: DataFrame, merchants: DataFrame | None = None) ->
     if merchants is None:
         return approved
     return enrich_with_dimension(approved, merchants, "merchant_id",
-                                 {"merchant_category": "merchant_category"}, broadcast=True)
+                                 {"merchant_category": "merchant_category"})
 
 
 def fact_transaction(stg: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
     """Approved transactions of every type with typed amount and instalments, plus the
     customer's risk segment and the merchant's category (null when unmatched).
 
-    The merchant master has a fixed size and is broadcast after a size check; the
-    customer dimension grows with the data and is left to the planner (AQE turns
-    the join into a broadcast at run time when it is small, and splits skewed
-    customer partitions otherwise).
+    Join strategies are left to the planner's size statistics: the fixed-size
+    merchant master is broadcast; the customer dimension grows with the data and
+    is broadcast only while its statistics stay below the threshold, otherwise
+    joined by a shuffle in which AQE splits skewed customer partitions.
     """
     with_category = approved_transactions(stg, merchants)
     with_segment = enrich_with_dimension(with_category, customers, "customer_id",
@@ -97,7 +100,7 @@ def fact_campaign_event(stg: DataFrame, customers: DataFrame, campaigns: DataFra
                                          {"risk_segment": "customer_risk_segment"})
     with_dates = enrich_with_dimension(with_segment, campaigns, "campaign_id",
                                        {"start_date": "campaign_start_date",
-                                        "end_date": "campaign_end_date"}, broadcast=True)
+                                        "end_date": "campaign_end_date"})
     return with_dates.select(*FACT_EVENT_COLUMNS)
 
 
@@ -117,7 +120,7 @@ def _engagement(events: DataFrame, campaigns: DataFrame | None = None) -> DataFr
     if campaigns is None:
         return pairs
     rows = campaigns.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("_calendar_rows"))
-    return (pairs.join(broadcast_if_bounded(rows), "campaign_id", "left")
+    return (pairs.join(rows, "campaign_id", "left")
             .withColumn("n_events", F.col("n_events") * F.coalesce(F.col("_calendar_rows"), F.lit(1)))
             .drop("_calendar_rows"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions.arithmetic import hours_between, percentage
 from campaignlens.operators.aggregates import spend_summary, top_k
-from campaignlens.operators.joins import broadcast_if_bounded, period_join
+from campaignlens.operators.joins import period_join
 from campaignlens.plans.marts import dated_events, qualifying_purchases
 from campaignlens.settings import CAMPAIGN_INSTALLMENTS, MAIN_CAMPAIGN
 
@@ -84,8 +84,7 @@ def top_merchants(txns: DataFrame, merchants: DataFrame, start: dt.date, end: dt
     rows = txns.filter(F.col("transaction_date").between(F.lit(lo), F.lit(hi))
                        & (F.col("installments") == installments)
                        & (F.col("transaction_status") == "approved"))
-    named = rows.join(broadcast_if_bounded(merchants.select("merchant_id", "merchant_name")),
-                      "merchant_id", "inner")
+    named = rows.join(merchants.select("merchant_id", "merchant_name"), "merchant_id", "inner")
     summary = spend_summary(named, ["merchant_name"])
     return top_k(summary, "total_amount", k, ["merchant_name"])
 
@@ -356,7 +355,7 @@ def merchant_region_flow(txns: DataFrame, customers: DataFrame, merchants: DataF
     """Purchase spend from customers of each region at merchants of each region."""
     p = txns.filter((F.col("transaction_type") == "purchase") & F.col("amount").isNotNull())
     c = customers.select("customer_id", F.col("region").alias("customer_region"))
-    m = broadcast_if_bounded(merchants.select("merchant_id", F.col("region").alias("merchant_region")))
+    m = merchants.select("merchant_id", F.col("region").alias("merchant_region"))
     j = p.join(m, "merchant_id", "inner").join(c, "customer_id", "inner")
     return j.groupBy("customer_region", "merchant_region").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast("decimal(38,3)").alias("total_amount"))
@@ -392,7 +391,7 @@ def weekly_active_buyers(txns: DataFrame) -> DataFrame:
 def status_mix_by_category(stg_txns: DataFrame, merchants: DataFrame) -> DataFrame:
     """Transactions and typed amounts per merchant category, status and type, all statuses."""
     from campaignlens.functions.parsing import parse_decimal
-    m = broadcast_if_bounded(merchants.select("merchant_id", "merchant_category"))
+    m = merchants.select("merchant_id", "merchant_category")
     t = stg_txns.select("merchant_id", "transaction_status", "transaction_type",
                         parse_decimal("amount").alias("amount")).join(m, "merchant_id", "left")
     return t.groupBy("merchant_category", "transaction_status", "transaction_type").agg(

@@ -13,7 +13,8 @@ CSV and writes the quality report.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -167,6 +168,17 @@ def _count_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
     return out
 
 
+def run_concurrently(actions: Mapping[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
+    """Run independent Spark actions (such as table writes) from a small thread pool.
+
+    Spark schedules jobs from several threads side by side, so small writes
+    overlap instead of leaving cores idle between them.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def store_final_tables(wh: Warehouse, out_dir: str, require_unique_campaigns: bool = True
                        ) -> dict[str, DataFrame]:
     """Write dimensions, facts and the mart under ``out_dir``, each replacing its old copy.
@@ -174,18 +186,21 @@ def store_final_tables(wh: Warehouse, out_dir: str, require_unique_campaigns: bo
     Later tables are built from the stored copies of earlier ones, so each model
     is computed once and a lost executor never re-runs the staging lineage.
     With ``require_unique_campaigns`` a repeated campaign id stops the build
-    before the mart, whose events it would multiply.
+    before the mart, whose events it would multiply. Tables of the same level
+    are written concurrently.
     """
-    stored: dict[str, DataFrame] = {}
-    stored["dim_customer"] = materialize_table(wh.dim_customer, f"{out_dir}/dim_customer")
-    stored["dim_merchant"] = materialize_table(wh.dim_merchant, f"{out_dir}/dim_merchant")
-    stored["dim_campaign"] = materialize_table(wh.dim_campaign, f"{out_dir}/dim_campaign")
-    stored["fact_transaction"] = materialize_table(
-        marts.fact_transaction(wh.stg_transactions, stored["dim_customer"], stored["dim_merchant"]),
-        f"{out_dir}/fact_transaction")
-    stored["fact_campaign_event"] = materialize_table(
-        marts.fact_campaign_event(wh.stg_campaign_events, stored["dim_customer"], stored["dim_campaign"]),
-        f"{out_dir}/fact_campaign_event")
+    dims = run_concurrently({
+        name: (lambda name=name: materialize_table(getattr(wh, name), f"{out_dir}/{name}"))
+        for name in ("dim_customer", "dim_merchant", "dim_campaign")})
+    facts = run_concurrently({
+        "fact_transaction": lambda: materialize_table(
+            marts.fact_transaction(wh.stg_transactions, dims["dim_customer"], dims["dim_merchant"]),
+            f"{out_dir}/fact_transaction"),
+        "fact_campaign_event": lambda: materialize_table(
+            marts.fact_campaign_event(wh.stg_campaign_events, dims["dim_customer"], dims["dim_campaign"]),
+            f"{out_dir}/fact_campaign_event"),
+    })
+    stored = {**dims, **facts}
     if require_unique_campaigns:
         fail_on_repeated_campaigns(stored["dim_campaign"])
     stored["mart_campaign_conversion"] = materialize_table(
@@ -216,12 +231,12 @@ def export_tables(tables: Mapping[str, DataFrame], export_dir: str) -> DataFrame
     :func:`table_fingerprint` on both sides.
     """
     spark = next(iter(tables.values())).sparkSession
+    run_concurrently({name: (lambda name=name, df=df: export_csv(df, f"{export_dir}/{name}"))
+                      for name, df in tables.items()})
     back: dict[str, DataFrame] = {}
     checks = []
     for name, df in tables.items():
-        path = f"{export_dir}/{name}"
-        export_csv(df, path)
-        back[name] = read_csv_export(spark, path, df.schema)
+        back[name] = read_csv_export(spark, f"{export_dir}/{name}", df.schema)
         checks.append(table_fingerprint(df).select(F.lit(name).alias("table_name"), F.lit("source").alias("side"), "*"))
         checks.append(table_fingerprint(back[name]).select(F.lit(name).alias("table_name"),
                                                            F.lit("export").alias("side"), "*"))
@@ -254,8 +269,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
     wh = Warehouse.from_directory(spark, source_dir, as_of, main_campaign=main_campaign)
     # Accounts and cards have no consumer among the final tables; they are cleaned
     # and stored beside them so their checks can run.
-    materialize_table(wh.stg_accounts, f"{out_dir}/stg_accounts")
-    materialize_table(wh.stg_cards, f"{out_dir}/stg_cards")
+    run_concurrently({name: (lambda name=name: materialize_table(getattr(wh, name), f"{out_dir}/{name}"))
+                      for name in ("stg_accounts", "stg_cards")})
     stored = store_final_tables(wh, out_dir)
     export_tables(stored, f"{out_dir}/exports")
     report = quality.quality_report(stored["dim_customer"], stored["fact_transaction"],

@@ -13,21 +13,38 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from campaignlens.functions.text import null_tokens_to_null
 from campaignlens.settings import LOAD_TS, NULL_TOKENS, RAW_COLUMNS
 
 log = logging.getLogger(__name__)
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def apply_null_tokens(df: DataFrame, columns: Iterable[str],
                       tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Replace null tokens by null in the given text columns; other columns pass through."""
+    """Replace null tokens by null in the given text columns; other columns pass through.
+
+    Each column becomes one SQL ``CASE`` expression, so the whole projection is
+    built in a single call instead of one call per column operation.
+    """
     cols = set(columns)
-    tokens = list(tokens)
-    return df.select(*[null_tokens_to_null(F.col(c).cast("string"), tokens).alias(c)
-                       if c in cols else F.col(c) for c in df.columns])
+    token_list = ", ".join(_sql_literal(t) for t in tokens)
+    exprs = [f"CASE WHEN CAST(`{c}` AS STRING) IN ({token_list}) THEN NULL ELSE CAST(`{c}` AS STRING) END AS `{c}`"
+             if c in cols else f"`{c}`" for c in df.columns]
+    return df.selectExpr(*exprs)
+
+
+def raw_schema(table: str, keep_load_ts: bool = False) -> T.StructType:
+    """The declared schema of a raw extract: business columns as text (plus load_ts)."""
+    fields = [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]]
+    if keep_load_ts:
+        fields.append(T.StructField(LOAD_TS, T.TimestampNTZType(), True))
+    return T.StructType(fields)
 
 
 def select_raw(df: DataFrame, table: str, keep_load_ts: bool = False) -> DataFrame:
@@ -46,8 +63,13 @@ def select_raw(df: DataFrame, table: str, keep_load_ts: bool = False) -> DataFra
 
 def read_raw_table(spark: SparkSession, path: str, table: str,
                    keep_load_ts: bool = False) -> DataFrame:
-    """Read one Parquet extract with the null-token rule applied to its business columns."""
-    return select_raw(spark.read.parquet(path), table, keep_load_ts)
+    """Read one Parquet extract with the null-token rule applied to its business columns.
+
+    Columns are bound by name to the declared text schema, so no schema
+    inference job runs and extra columns in the files are ignored.
+    """
+    df = spark.read.schema(raw_schema(table, keep_load_ts)).parquet(path)
+    return select_raw(df, table, keep_load_ts)
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str | None = None,
