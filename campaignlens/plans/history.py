@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from campaignlens.functions.parsing import parse_timestamp
@@ -53,34 +54,12 @@ def _typed_state(rows: DataFrame) -> DataFrame:
     return rows.filter(transaction_keys_ok()).select(*_transaction_columns())
 
 
-def merge_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold a batch of typed versions into the newest-version-per-id state.
-
-    Only ids touched by the batch are re-ranked; the rest of the state passes
-    through an anti-join untouched.
-    """
-    touched = batch.select("transaction_id").distinct()
-    untouched = state.join(touched, "transaction_id", "left_anti")
-    candidates = state.join(touched, "transaction_id", "left_semi").unionByName(batch)
-    return untouched.unionByName(keep_latest(candidates, ["transaction_id"], "transaction_date"))
-
-
 def fact_from_state(state: DataFrame, customers: DataFrame, merchants: DataFrame,
                     as_of: dt.datetime) -> DataFrame:
     """The transaction fact implied by a newest-version state: validate, then build the fact."""
     return marts.fact_transaction(state.filter(transaction_valid(as_of)), customers, merchants)
 
 
-def _read_commits(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
-    except AnalysisException:
-        return None
-
-
-COMMIT_SCHEMA = "load_day date, state_path string"
-
-
 def stage_load_batches(raw_transactions: DataFrame, path: str) -> DataFrame:
     """Land the key-filtered, typed versions partitioned by load day (one folder per batch).
 
@@ -93,6 +72,17 @@ def stage_load_batches(raw_transactions: DataFrame, path: str) -> DataFrame:
     return raw_transactions.sparkSession.read.parquet(path)
 
 
+def _committed_days(spark: SparkSession, root: str, state_schema) -> DataFrame | None:
+    """Load days whose snapshot was committed: folders ``root/state/load_day=<day>`` holding
+    data files. A write that failed midway leaves only hidden temporary files behind and
+    is not listed."""
+    schema = T.StructType(list(state_schema.fields) + [T.StructField("load_day", T.DateType())])
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/state")
+    except AnalysisException:
+        return None
+
+
 def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataFrame,
                        merchants: DataFrame, root: str, as_of: dt.datetime,
                        stop_after: int | None = None) -> DataFrame:
@@ -100,12 +90,12 @@ def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataF
 
     ``batches`` holds typed, key-filtered transaction versions with a
     ``load_day`` column (see :func:`stage_load_batches`). Each load day is one
-    batch: it is merged into the newest-unvalidated-version-per-id state, the
-    new state is written as a fresh snapshot under ``root/state/``, and only
-    then a commit row (day, snapshot) is appended to ``root/commits``. A rerun
-    reads the commit log and resumes after the last committed day, so a day is
-    never applied twice; an uncommitted snapshot is ignored. ``stop_after``
-    ends the run after that many batches (to stop and resume).
+    batch: it is merged into the newest-unvalidated-version-per-id state and the
+    new state is written as its own snapshot, ``root/state/load_day=<day>``. The
+    snapshot's write job is the batch's commit: its files appear only when the
+    job commits. A rerun lists the committed snapshots and resumes after the
+    latest one, so a day is never applied twice. ``stop_after`` ends the run
+    after that many batches (to stop and resume).
 
     Validation is applied when the fact is read from a state, so a newest
     version that fails validation removes its transaction and never lets an
@@ -115,13 +105,13 @@ def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataF
     state_schema = batches.drop("load_day").schema
     # One small row per calendar day of loading.
     days = sorted(r[0] for r in batches.select("load_day").distinct().collect() if r[0] is not None)
-    commits = _read_commits(spark, root)
-    state_path, done_day = None, None
-    if commits is not None:
-        last = commits.orderBy(F.col("load_day").desc()).limit(1).collect()
-        if last:
-            done_day, state_path = last[0]["load_day"], last[0]["state_path"]
-    state = spark.read.schema(state_schema).parquet(state_path) if state_path else None
+    committed = _committed_days(spark, root, state_schema)
+    done_day = None
+    if committed is not None:
+        last = committed.select(F.max("load_day")).collect()
+        done_day = last[0][0] if last else None
+    state = (spark.read.schema(state_schema).parquet(f"{root}/state/load_day={done_day.isoformat()}")
+             if done_day is not None else None)
     applied = 0
     for day in days:
         if done_day is not None and day <= done_day:
@@ -130,11 +120,8 @@ def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataF
             break
         batch = batches.filter(F.col("load_day") == F.lit(day)).drop("load_day")
         combined = batch if state is None else state.unionByName(batch)
-        path = f"{root}/state/{day.isoformat()}"
+        path = f"{root}/state/load_day={day.isoformat()}"
         keep_latest(combined, ["transaction_id"], "transaction_date").write.mode("overwrite").parquet(path)
-        # The commit row is built on the JVM side; no Python worker is started for it.
-        (spark.range(1).select(F.lit(day).alias("load_day"), F.lit(path).alias("state_path"))
-         .write.mode("append").parquet(f"{root}/commits"))
         state = spark.read.schema(state_schema).parquet(path)
         applied += 1
     if state is None:

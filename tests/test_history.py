@@ -59,9 +59,9 @@ def test_incremental_upsert_equals_rebuild_after_stop_and_resume(spark):
     root = tempfile.mkdtemp(prefix="incremental-")
     batches = history.stage_load_batches(r, os.path.join(root, "incoming"))
     history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF, stop_after=2)
-    assert spark.read.parquet(os.path.join(root, "commits")).count() == 2
+    assert len(os.listdir(os.path.join(root, "state"))) == 2
     out = history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF)
-    assert spark.read.parquet(os.path.join(root, "commits")).count() == 4
+    assert len(os.listdir(os.path.join(root, "state"))) == 4
     rebuild = marts.fact_transaction(staging.stg_transactions(r.drop("load_ts"), AS_OF), customers, merchants)
     assert out.exceptAll(rebuild).count() == 0 and rebuild.exceptAll(out).count() == 0
     assert sorted(x.transaction_id for x in out.collect()) == ["T1", "T3"]
