@@ -229,16 +229,21 @@ def channel_performance(events: DataFrame, corrected: DataFrame, as_of: dt.datet
 def campaign_overlap(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """For each pair of campaigns, the number of customers both reached.
 
-    Pairs are formed within a customer's own (small, de-duplicated) set of
-    campaigns; the self-join is on customer id, and the per-pair counts are
-    partially aggregated before the final shuffle.
+    Customers are first reduced to their set of reached campaigns (bounded by
+    the calendar) and counted per distinct set; campaign pairs are then expanded
+    from the distinct sets only, weighted by how many customers share each set.
+    No customer-level self-join or per-customer pair list is formed.
     """
     reach = (dated_events(events, as_of).filter(F.col("event_type") == "sent")
              .select("customer_id", "campaign_id").distinct())
-    a = reach.select("customer_id", F.col("campaign_id").alias("campaign_a"))
-    b = reach.select("customer_id", F.col("campaign_id").alias("campaign_b"))
-    pairs = a.join(b, "customer_id").filter(F.col("campaign_a") < F.col("campaign_b"))
-    return pairs.groupBy("campaign_a", "campaign_b").agg(F.count(F.lit(1)).alias("shared_customers"))
+    sets = reach.groupBy("customer_id").agg(F.array_sort(F.collect_set("campaign_id")).alias("campaigns"))
+    weighted = sets.groupBy("campaigns").agg(F.count(F.lit(1)).alias("customers")) \
+        .filter(F.size("campaigns") >= 2)
+    first = weighted.select("campaigns", "customers", F.posexplode("campaigns").alias("i", "campaign_a"))
+    pairs = first.select("customers", "campaign_a", "i",
+                         F.posexplode("campaigns").alias("j", "campaign_b")).filter(F.col("i") < F.col("j"))
+    return pairs.groupBy("campaign_a", "campaign_b").agg(
+        F.sum("customers").cast("bigint").alias("shared_customers"))
 
 
 def daily_campaign_activity(stg_events: DataFrame) -> DataFrame:

@@ -106,6 +106,11 @@ class Warehouse:
         """The transaction fact without the customer attribute (see ``marts.approved_transactions``)."""
         return marts.approved_transactions(self.stg_transactions, self.dim_merchant)
 
+    @cached_property
+    def approved_transactions(self) -> DataFrame:
+        """Approved, typed transactions with no dimension attributes (what the marts read)."""
+        return marts.approved_transactions(self.stg_transactions)
+
     @cached_property
     def fact_campaign_event(self) -> DataFrame:
         return marts.fact_campaign_event(self.stg_campaign_events, self.dim_customer, self.dim_campaign)
@@ -113,13 +118,13 @@ class Warehouse:
     # marts
     @cached_property
     def mart_campaign_conversion(self) -> DataFrame:
-        return marts.mart_campaign_conversion(self.stg_campaign_events, self.transactions,
+        return marts.mart_campaign_conversion(self.stg_campaign_events, self.approved_transactions,
                                               self.dim_campaign, self.main_campaign, self.installments,
                                               events_are_cleaned=True)
 
     @cached_property
     def campaign_conversion_corrected(self) -> DataFrame:
-        return marts.campaign_conversion_corrected(self.stg_campaign_events, self.transactions,
+        return marts.campaign_conversion_corrected(self.stg_campaign_events, self.approved_transactions,
                                                    self.dim_campaign, self.as_of, self.installments)
 
     @cached_property
