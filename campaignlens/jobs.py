@@ -379,13 +379,13 @@ def customer_history_scd2(spark, source_dir):
 def write_partitioned_transactions(spark, source_dir):
     fact = _wh(spark, source_dir, *_FACT_SOURCES).fact_transaction
     return write_partitioned(fact, fresh_path(spark, "fact_transaction_by_day"), "transaction_date",
-                             "transaction_day", ["customer_id", "merchant_id"])
+                             "transaction_day", ["customer_id", "merchant_id"], "transaction_id")
 
 
 def write_partitioned_events(spark, source_dir):
     fact = _wh(spark, source_dir, *_EVENT_SOURCES).fact_campaign_event
     return write_partitioned(fact, fresh_path(spark, "fact_campaign_event_by_day"), "event_date",
-                             "event_day", ["campaign_id", "customer_id"])
+                             "event_day", ["campaign_id", "customer_id"], "event_id")
 
 
 def incremental_upsert(spark, source_dir):

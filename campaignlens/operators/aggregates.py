@@ -57,3 +57,18 @@ def sort_by_metric(df: DataFrame, metric: str, ties: Sequence[str] = ()) -> Data
 def top_k(df: DataFrame, metric: str, k: int, ties: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest ``metric``; planned as a single top-k, not a full sort."""
     return sort_by_metric(df, metric, ties).limit(k)
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
+    """Repeat each row ``count_col`` times (dropping the count column).
+
+    Counts are first cut into chunks of at most ``chunk`` copies, and the chunk
+    rows are spread over tasks before each chunk is expanded, so a row standing
+    for very many copies is never expanded by a single task.
+    """
+    n = F.col(count_col)
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
+    sized = chunks.withColumn("_copies", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+    spread = sized.repartition(*[F.col(c) for c in df.columns if c != count_col], F.col("_chunk"))
+    out = spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+    return out.drop(count_col, "_chunk", "_copies", "_one")

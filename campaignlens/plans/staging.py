@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.parsing import parse_date, parse_timestamp
+from campaignlens.operators.aggregates import expand_counts
 from campaignlens.operators.cleaning import keep_latest, latest_first, rank_versions, real_id
 from campaignlens.settings import (
     ACCOUNT_SENTINEL,
@@ -176,24 +177,38 @@ def _rejects(raw: DataFrame, table: str, key: str, order_col: str, typed: list[C
              key_reason: Column, version_reason: Column) -> DataFrame:
     """Raw rows cleaning does not keep, with the first failing reason.
 
-    Versions are ranked exactly as the staging model ranks them (typed values),
-    with the raw text as a final tie-break so the same copy is always the one
-    reported as superseded.
+    Exact repeats are first collapsed to one row with their number of copies
+    (partial aggregation, so a hot group of copies is reduced inside each task).
+    The version each key keeps is found as in the staging model (latest typed
+    value, then the other typed columns), with the raw text as a final
+    tie-break; it is a ``row_number() = 1`` filter, which Spark limits before the
+    shuffle. The other versions are found by an anti-join with the kept ones,
+    and copies are expanded back to rows in bounded chunks.
     """
     raw_cols = list(RAW_COLUMNS[table])
     flagged = raw.select(*raw_cols).withColumn("reason", key_reason)
     failed = flagged.filter(F.col("reason").isNotNull())
-    typed_names = [f"_typed_{c}" for c in raw_cols]
-    passed = flagged.filter(F.col("reason").isNull()).drop("reason").select(
-        *raw_cols, *[t.alias(n) for t, n in zip(typed, typed_names)])
-    order = latest_first(f"_typed_{order_col}",
-                         tie_cols=[n for n in typed_names if n not in (f"_typed_{key}", f"_typed_{order_col}")]
+    passed = flagged.filter(F.col("reason").isNull()).drop("reason")
+    copies = passed.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    typed_names = [f"_v_{c}" for c in raw_cols]
+    versions = copies.select(*raw_cols, "_copies", *[t.alias(n) for t, n in zip(typed, typed_names)])
+    order = latest_first(f"_v_{order_col}",
+                         tie_cols=[n for n in typed_names if n not in (f"_v_{key}", f"_v_{order_col}")]
                          + [c for c in raw_cols if c != key])
-    ranked = rank_versions(passed, [key], order, "_rank")
-    typed_view = ranked.select(*raw_cols, "_rank",
-                               *[F.col(n).alias(f"_v_{c}") for n, c in zip(typed_names, raw_cols)])
-    reason = F.when(F.col("_rank") > 1, F.lit("superseded")).otherwise(version_reason)
-    later = typed_view.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    kept = (rank_versions(versions, [key], order, "_rank").filter(F.col("_rank") == 1).drop("_rank"))
+    same_row = [F.col(f"_k_{c}").eqNullSafe(F.col(c)) for c in raw_cols]
+    kept_keys = kept.select(*[F.col(c).alias(f"_k_{c}") for c in raw_cols])
+    cond = F.col(key) == F.col(f"_k_{key}")
+    for c in same_row:
+        cond = cond & c
+    others = versions.join(kept_keys, cond, "left_anti")
+    superseded = (others.select(*raw_cols, "_copies")
+                  .unionByName(kept.filter(F.col("_copies") > 1)
+                               .select(*raw_cols, (F.col("_copies") - 1).alias("_copies")))
+                  .withColumn("reason", F.lit("superseded")))
+    kept_rejected = (kept.withColumn("reason", version_reason).filter(F.col("reason").isNotNull())
+                     .select(*raw_cols, F.lit(1).cast("long").alias("_copies"), "reason"))
+    later = expand_counts(superseded.unionByName(kept_rejected), "_copies")
     return failed.unionByName(later.select(*raw_cols, "reason"))
 
 

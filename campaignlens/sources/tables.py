@@ -53,17 +53,19 @@ def materialize_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, ts_col: str, day_col: str,
-                      cluster_cols: list[str]) -> DataFrame:
+                      cluster_cols: list[str], unique_col: str | None = None) -> DataFrame:
     """Store ``df`` with one folder per calendar day of ``ts_col``, rows ordered by
     ``cluster_cols`` inside each day, replacing the whole table.
 
-    Rows are range-partitioned on (day, cluster columns) so that each task writes
-    few day folders and a busy day is spread over several tasks instead of one.
+    Rows are range-partitioned on (day, cluster columns, ``unique_col``) so that
+    each task writes few day folders, and a busy day, or even one busy
+    (customer, merchant) pair, is spread over several tasks instead of one.
     """
     spark = df.sparkSession
     with_day = df.withColumn(day_col, F.to_date(F.col(ts_col)))
-    ordered = (with_day.repartitionByRange(F.col(day_col), *[F.col(c) for c in cluster_cols])
-               .sortWithinPartitions(day_col, *cluster_cols))
+    keys = [day_col, *cluster_cols] + ([unique_col] if unique_col else [])
+    ordered = (with_day.repartitionByRange(*[F.col(c) for c in keys])
+               .sortWithinPartitions(*keys))
     ordered.write.mode("overwrite").partitionBy(day_col).parquet(path)
     stored = spark.read.parquet(path)
     # Partition discovery infers the day folder type; restore the declared type.

@@ -100,3 +100,10 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "customer_id string, card_id string")
     got = {r.customer_id: r.component for r in bipartite_components(df, "customer_id", "card_id").collect()}
     assert got == want
+
+
+def test_expand_counts_in_chunks(spark):
+    from campaignlens.operators.aggregates import expand_counts
+    df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 7)], "k string, n long")
+    got = expand_counts(df, "n", chunk=4).groupBy("k").count().collect()
+    assert {r.k: r["count"] for r in got} == {"a": 25, "b": 1, "c": 7}
