@@ -25,3 +25,8 @@ def hours_between(later: Column, earlier: Column) -> Column:
     """
     micros = F.timestamp_diff("MICROSECOND", earlier, later)
     return micros.cast("double") / F.lit(3_600_000_000.0)
+
+
+def safe_percentage(numerator: Column, denominator: Column) -> Column:
+    """Alias of :func:`percentage`: a ``SAFE_DIVIDE``-style rate times 100."""
+    return percentage(numerator, denominator)

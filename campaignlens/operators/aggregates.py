@@ -72,3 +72,8 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFra
     spread = sized.repartition(*[F.col(c) for c in df.columns if c != count_col], F.col("_chunk"))
     out = spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
     return out.drop(count_col, "_chunk", "_copies", "_one")
+
+
+def event_flags(df: DataFrame, keys: Sequence[str], flags: dict[str, Column]) -> DataFrame:
+    """Per group, a 0/1 column per flag: 1 when any row of the group meets its test."""
+    return df.groupBy(*keys).agg(*[any_flag(cond).alias(name) for name, cond in flags.items()])

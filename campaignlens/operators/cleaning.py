@@ -106,3 +106,34 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str, descending:
         tie_cols = [c for c in df.columns if c not in keys and c != order_col]
     ranked = rank_versions(df, keys, latest_first(order_col, descending, tie_cols), "_version_rank")
     return ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
+
+
+def filter_transactions(df: DataFrame, status: str | None = None, kind: str | None = None,
+                        installments: int | None = None) -> DataFrame:
+    """Keep transactions equal to the given status, type and instalment count (unset ones are not tested)."""
+    cond = F.lit(True)
+    if status is not None:
+        cond = cond & (F.col("transaction_status") == status)
+    if kind is not None:
+        cond = cond & (F.col("transaction_type") == kind)
+    if installments is not None:
+        cond = cond & (F.col("installments") == installments)
+    return df.filter(cond)
+
+
+def cast_temporal(df: DataFrame, dates: Iterable[str] = (), timestamps: Iterable[str] = ()) -> DataFrame:
+    """Type text columns as dates ('YYYY-MM-DD') or zone-less timestamps; anything else becomes null."""
+    from campaignlens.functions.parsing import parse_date, parse_timestamp
+    dates, timestamps = set(dates), set(timestamps)
+    return df.select(*[parse_date(c).alias(c) if c in dates else parse_timestamp(c).alias(c) if c in timestamps
+                       else F.col(c) for c in df.columns])
+
+
+def cast_numeric(df: DataFrame, decimals: Iterable[str] = (), integers: Iterable[str] = (),
+                 precision: int = 18, scale: int = 3) -> DataFrame:
+    """Type plain-number text as ``decimal(precision, scale)`` or as an int rounded half away
+    from zero ('3.0' -> 3); anything else becomes null."""
+    from campaignlens.functions.parsing import parse_decimal, parse_rounded_int
+    decimals, integers = set(decimals), set(integers)
+    return df.select(*[parse_decimal(c, precision, scale).alias(c) if c in decimals
+                       else parse_rounded_int(c).alias(c) if c in integers else F.col(c) for c in df.columns])

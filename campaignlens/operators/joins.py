@@ -124,3 +124,35 @@ def in_period(ts: Column, start: Column, end: Column, whole_last_day: bool = Tru
     if whole_last_day:
         return (ts >= lo) & (ts < F.date_add(end, 1).cast("timestamp_ntz"))
     return (ts >= lo) & (ts <= end.cast("timestamp_ntz"))
+
+
+def match_campaign_periods(txns: DataFrame, campaigns: DataFrame, whole_last_day: bool = False) -> DataFrame:
+    """Each transaction paired with every campaign whose period holds it (adds campaign_id).
+
+    By default the period ends at the end date's 00:00:00, as a timestamp
+    compared with a date does; ``whole_last_day`` includes the whole last day.
+    """
+    return period_join(txns, "transaction_date", campaigns, ["campaign_id"], "start_date", "end_date",
+                       whole_last_day=whole_last_day)
+
+
+def attach_cohort_events(cohort: DataFrame, events: DataFrame,
+                         keys: Sequence[str] = ("campaign_id", "customer_id")) -> DataFrame:
+    """One-to-many left join of a (campaign, customer) cohort to its events."""
+    return cohort.join(events, list(keys), "left")
+
+
+def lookup_campaign_period(cohort: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Add each row's campaign start_date and end_date (null when the campaign is unknown)."""
+    return cohort.join(campaigns.select("campaign_id", "start_date", "end_date"), "campaign_id", "left")
+
+
+def attach_period_transactions(cohort: DataFrame, txns: DataFrame, whole_last_day: bool = False) -> DataFrame:
+    """Left join of cohort rows (with start_date and end_date) to the same customer's
+    transactions inside the period; cohort rows without one stay, with null
+    transaction columns. The join is an equi-join on customer with the period
+    test as a join condition, so no customer-by-transaction grid is formed."""
+    t = txns.withColumnRenamed("customer_id", "_t_customer")
+    cond = (cohort["customer_id"] == t["_t_customer"]) & in_period(
+        t["transaction_date"], cohort["start_date"], cohort["end_date"], whole_last_day)
+    return cohort.join(t, cond, "left").drop("_t_customer")

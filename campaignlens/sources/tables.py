@@ -102,3 +102,9 @@ def write_text_report(report: DataFrame, path: str, order_col: str, line: F.Colu
     (report.select(order_col, line.alias("value")).coalesce(1)
      .sortWithinPartitions(order_col).select("value")
      .write.mode("overwrite").text(path))
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a cleaned table to SQL under ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df

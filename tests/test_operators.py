@@ -107,3 +107,28 @@ def test_expand_counts_in_chunks(spark):
     df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 7)], "k string, n long")
     got = expand_counts(df, "n", chunk=4).groupBy("k").count().collect()
     assert {r.k: r["count"] for r in got} == {"a": 25, "b": 1, "c": 7}
+
+
+def test_building_blocks(spark):
+    from campaignlens.operators.aggregates import event_flags
+    from campaignlens.operators.cleaning import cast_numeric, cast_temporal, filter_transactions
+    from campaignlens.operators.joins import attach_period_transactions, lookup_campaign_period
+    txt = spark.createDataFrame([("2026-01-02", "2026-01-02 03:04:05", "3.0", "1.5"),
+                                 ("2026/01/02", "x", "tres", "abc")], "d string, ts string, n string, a string")
+    typed = cast_numeric(cast_temporal(txt, dates=["d"], timestamps=["ts"]), decimals=["a"], integers=["n"]).collect()
+    assert typed[0].d == dt.date(2026, 1, 2) and typed[0].n == 3 and str(typed[0].a) == "1.500"
+    assert typed[1].d is None and typed[1].ts is None and typed[1].n is None and typed[1].a is None
+    t = spark.createDataFrame([("T1", "C1", dt.datetime(2026, 1, 5), 3, "approved", "purchase"),
+                               ("T2", "C1", dt.datetime(2026, 2, 5), 3, "approved", "refund")],
+                              "transaction_id string, customer_id string, transaction_date timestamp_ntz, "
+                              "installments int, transaction_status string, transaction_type string")
+    assert [r.transaction_id for r in filter_transactions(t, "approved", "purchase", 3).collect()] == ["T1"]
+    cohort = spark.createDataFrame([("X", "C1"), ("Y", "C1"), ("Z", "C2")], "campaign_id string, customer_id string")
+    cal = spark.createDataFrame([("X", dt.date(2026, 1, 1), dt.date(2026, 1, 10)),
+                                 ("Y", dt.date(2026, 3, 1), dt.date(2026, 3, 2))],
+                                "campaign_id string, start_date date, end_date date")
+    joined = attach_period_transactions(lookup_campaign_period(cohort, cal), t)
+    got = sorted((r.campaign_id, r.transaction_id) for r in joined.collect())
+    assert got == [("X", "T1"), ("Y", None), ("Z", None)]
+    flags = event_flags(t, ["customer_id"], {"refunded": F.col("transaction_type") == "refund"}).collect()
+    assert [(r.customer_id, r.refunded) for r in flags] == [("C1", 1)]
