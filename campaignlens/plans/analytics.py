@@ -115,7 +115,7 @@ def conversion_propensity(corrected: DataFrame, txns: DataFrame, customers: Data
     A logistic regression is trained on the converted flags of the campaign's
     addressed customers, using only their behaviour before the campaign began;
     a hash-chosen ``holdout`` share of customers is kept out of training so
-    the score can be judged on customers the model never saw.
+    the score can be evaluated on customers the model never saw.
     """
     cohort = corrected.filter(F.col("campaign_id") == F.lit(campaign_id)).select(
         "campaign_id", "customer_id", F.col("is_converted").cast("double").alias("label"))

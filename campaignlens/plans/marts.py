@@ -153,7 +153,7 @@ def mart_campaign_conversion(events: DataFrame, txns: DataFrame, campaigns: Data
                              campaign_id: str = MAIN_CAMPAIGN,
                              installments: int = CAMPAIGN_INSTALLMENTS,
                              events_are_cleaned: bool = False) -> DataFrame:
-    """The conversion mart exactly as the original model computes it, defects included.
+    """The conversion mart exactly as the legacy conversion model computes it, defects included.
 
     One row per (campaign, customer) with a 'sent' event. The customer's
     ``installments``-instalment fact transactions of any type count when dated from
