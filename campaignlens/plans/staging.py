@@ -178,7 +178,8 @@ def _rejects(raw: DataFrame, table: str, key: str, order_col: str, typed: list[C
     """Raw rows cleaning does not keep, with the first failing reason.
 
     Exact repeats are first collapsed to one row with their number of copies
-    (partial aggregation, so a hot group of copies is reduced inside each task).
+    (partial aggregation, so a hot group of copies is reduced inside each task,
+    and the extract is scanned once).
     The version each key keeps is found as in the staging model (latest typed
     value, then the other typed columns), with the raw text as a final
     tie-break; it is a ``row_number() = 1`` filter, which Spark limits before the
@@ -186,10 +187,10 @@ def _rejects(raw: DataFrame, table: str, key: str, order_col: str, typed: list[C
     and copies are expanded back to rows in bounded chunks.
     """
     raw_cols = list(RAW_COLUMNS[table])
-    flagged = raw.select(*raw_cols).withColumn("reason", key_reason)
-    failed = flagged.filter(F.col("reason").isNotNull())
-    passed = flagged.filter(F.col("reason").isNull()).drop("reason")
-    copies = passed.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = (raw.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("reason", key_reason))
+    failed = copies.filter(F.col("reason").isNotNull())
+    copies = copies.filter(F.col("reason").isNull()).drop("reason")
     typed_names = [f"_v_{c}" for c in raw_cols]
     versions = copies.select(*raw_cols, "_copies", *[t.alias(n) for t, n in zip(typed, typed_names)])
     order = latest_first(f"_v_{order_col}",
@@ -208,8 +209,8 @@ def _rejects(raw: DataFrame, table: str, key: str, order_col: str, typed: list[C
                   .withColumn("reason", F.lit("superseded")))
     kept_rejected = (kept.withColumn("reason", version_reason).filter(F.col("reason").isNotNull())
                      .select(*raw_cols, F.lit(1).cast("long").alias("_copies"), "reason"))
-    later = expand_counts(superseded.unionByName(kept_rejected), "_copies")
-    return failed.unionByName(later.select(*raw_cols, "reason"))
+    rejected = failed.select(*raw_cols, "_copies", "reason").unionByName(superseded).unionByName(kept_rejected)
+    return expand_counts(rejected, "_copies").select(*raw_cols, "reason")
 
 
 def transaction_rejects(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
