@@ -444,3 +444,12 @@ def conversion_propensity(spark, source_dir):
 
 def transaction_anomaly_flags(spark, source_dir):
     return analytics.transaction_anomaly_flags(_wh(spark, source_dir, *_FACT_SOURCES).transactions)
+
+
+def campaign_summary(spark, source_dir):
+    return reports.campaign_summary(_wh(spark, source_dir, *_MART_SOURCES).campaign_conversion_corrected)
+
+
+def conversion_by_campaign_segment(spark, source_dir):
+    wh = _wh(spark, source_dir, *_MART_SOURCES)
+    return reports.conversion_by_campaign_segment(wh.campaign_conversion_corrected, wh.dim_customer)

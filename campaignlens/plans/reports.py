@@ -461,3 +461,28 @@ def card_usage_anomalies(txns: DataFrame, cards: DataFrame) -> DataFrame:
     return (j.withColumn("issue", issue).filter(F.col("issue").isNotNull())
             .select("transaction_id", "card_id", "customer_id", "card_customer_id", "transaction_date",
                     "card_created_at", "issue"))
+
+
+def campaign_summary(corrected: DataFrame) -> DataFrame:
+    """One row per campaign from the corrected mart: customers reached, interacting and
+    converted, conversion rate, qualifying spend and mean ticket, for a campaign dashboard."""
+    g = corrected.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("impacted"), F.sum("is_interacted").cast("bigint").alias("interacted"),
+        F.sum("is_converted").cast("bigint").alias("converted"),
+        F.sum("total_3csi_amount").cast("decimal(38,3)").alias("total_amount"),
+        F.sum("total_3csi_transactions").cast("bigint").alias("transactions"))
+    return g.select("campaign_id", "impacted", "interacted", "converted",
+                    percentage(F.col("converted"), F.col("impacted")).alias("conversion_rate"),
+                    "total_amount", "transactions",
+                    F.when(F.col("transactions") > 0, F.col("total_amount").cast("double")
+                           / F.col("transactions").cast("double")).otherwise(0.0).alias("avg_ticket"))
+
+
+def conversion_by_campaign_segment(corrected: DataFrame, customers: DataFrame) -> DataFrame:
+    """Reached and converted customers and the conversion rate per campaign and customer
+    risk segment (corrected mart; customers missing from the dimension form a null segment)."""
+    rows = corrected.join(customers.select("customer_id", "risk_segment"), "customer_id", "left")
+    g = rows.groupBy("campaign_id", "risk_segment").agg(
+        F.count(F.lit(1)).alias("impacted"), F.sum("is_converted").cast("bigint").alias("converted"))
+    return g.select("campaign_id", "risk_segment", "impacted", "converted",
+                    percentage(F.col("converted"), F.col("impacted")).alias("conversion_rate"))
