@@ -54,6 +54,22 @@ def _typed_state(rows: DataFrame) -> DataFrame:
     return rows.filter(transaction_keys_ok()).select(*_transaction_columns())
 
 
+def merge_versions(state: DataFrame, batch: DataFrame, broadcast_batch: bool) -> DataFrame:
+    """Fold a batch of typed versions into the newest-version-per-id state.
+
+    With ``broadcast_batch`` (a batch proven small), the batch's ids are
+    broadcast: state rows of other ids pass through a map-side anti-join, and only
+    the touched ids' old versions and the batch are shuffled and re-ranked, so
+    the large state is never shuffled. Otherwise all versions are re-ranked.
+    """
+    if not broadcast_batch:
+        return keep_latest(state.unionByName(batch), ["transaction_id"], "transaction_date")
+    touched = F.broadcast(batch.select("transaction_id").distinct())
+    untouched = state.join(touched, "transaction_id", "left_anti")
+    candidates = state.join(touched, "transaction_id", "left_semi").unionByName(batch)
+    return untouched.unionByName(keep_latest(candidates, ["transaction_id"], "transaction_date"))
+
+
 def fact_from_state(state: DataFrame, customers: DataFrame, merchants: DataFrame,
                     as_of: dt.datetime) -> DataFrame:
     """The transaction fact implied by a newest-version state: validate, then build the fact."""
@@ -85,7 +101,8 @@ def _committed_days(spark: SparkSession, root: str, state_schema) -> DataFrame |
 
 def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataFrame,
                        merchants: DataFrame, root: str, as_of: dt.datetime,
-                       stop_after: int | None = None) -> DataFrame:
+                       stop_after: int | None = None, max_broadcast_rows: int = 1_000_000,
+                       shuffle_state_below: int = 10_000_000) -> DataFrame:
     """Maintain the transaction fact by folding in one load day at a time.
 
     ``batches`` holds typed, key-filtered transaction versions with a
@@ -95,7 +112,11 @@ def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataF
     snapshot's write job is the batch's commit: its files appear only when the
     job commits. A rerun lists the committed snapshots and resumes after the
     latest one, so a day is never applied twice. ``stop_after`` ends the run
-    after that many batches (to stop and resume).
+    after that many batches (to stop and resume). Once the state may hold more
+    than ``shuffle_state_below`` rows (bounded by the versions staged so far), a
+    day with at most ``max_broadcast_rows`` versions is merged without shuffling
+    the state (:func:`merge_versions`); a smaller state is simply re-ranked,
+    which is cheaper than the extra broadcast stage.
 
     Validation is applied when the fact is read from a state, so a newest
     version that fails validation removes its transaction and never lets an
@@ -103,8 +124,9 @@ def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataF
     equals the fact computed from all rows loaded so far.
     """
     state_schema = batches.drop("load_day").schema
-    # One small row per calendar day of loading.
-    days = sorted(r[0] for r in batches.select("load_day").distinct().collect() if r[0] is not None)
+    # One small row per calendar day of loading, with its number of versions.
+    sizes = {r[0]: r[1] for r in batches.groupBy("load_day").count().collect() if r[0] is not None}
+    days = sorted(sizes)
     committed = _committed_days(spark, root, state_schema)
     done_day = None
     if committed is not None:
@@ -113,15 +135,19 @@ def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataF
     state = (spark.read.schema(state_schema).parquet(f"{root}/state/load_day={done_day.isoformat()}")
              if done_day is not None else None)
     applied = 0
+    staged_so_far = 0
     for day in days:
+        staged_so_far += sizes[day]
         if done_day is not None and day <= done_day:
             continue
         if stop_after is not None and applied >= stop_after:
             break
         batch = batches.filter(F.col("load_day") == F.lit(day)).drop("load_day")
-        combined = batch if state is None else state.unionByName(batch)
+        merged = (keep_latest(batch, ["transaction_id"], "transaction_date") if state is None
+                  else merge_versions(state, batch, sizes[day] <= max_broadcast_rows
+                                      and staged_so_far > shuffle_state_below))
         path = f"{root}/state/load_day={day.isoformat()}"
-        keep_latest(combined, ["transaction_id"], "transaction_date").write.mode("overwrite").parquet(path)
+        merged.write.mode("overwrite").parquet(path)
         state = spark.read.schema(state_schema).parquet(path)
         applied += 1
     if state is None:

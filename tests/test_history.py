@@ -58,11 +58,25 @@ def test_incremental_upsert_equals_rebuild_after_stop_and_resume(spark):
     merchants = spark.createDataFrame([], "merchant_id string, merchant_category string")
     root = tempfile.mkdtemp(prefix="incremental-")
     batches = history.stage_load_batches(r, os.path.join(root, "incoming"))
-    history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF, stop_after=2)
+    history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF, stop_after=2,
+                               shuffle_state_below=0)
     assert len(os.listdir(os.path.join(root, "state"))) == 2
-    out = history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF)
+    out = history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF, shuffle_state_below=0)
     assert len(os.listdir(os.path.join(root, "state"))) == 4
     rebuild = marts.fact_transaction(staging.stg_transactions(r.drop("load_ts"), AS_OF), customers, merchants)
     assert out.exceptAll(rebuild).count() == 0 and rebuild.exceptAll(out).count() == 0
     assert sorted(x.transaction_id for x in out.collect()) == ["T1", "T3"]
     assert out.filter(F.col("transaction_id") == "T1").collect()[0].amount == 20
+
+
+def test_merge_paths_agree(spark):
+    d = dt.datetime
+    state = spark.createDataFrame([("T1", d(2026, 1, 1)), ("T2", d(2026, 1, 1)), ("T3", d(2026, 1, 2))],
+                                  "transaction_id string, transaction_date timestamp_ntz")
+    batch = spark.createDataFrame([("T1", d(2026, 1, 5)), ("T3", d(2025, 1, 1)), ("T4", d(2026, 1, 3))],
+                                  "transaction_id string, transaction_date timestamp_ntz")
+    a = history.merge_versions(state, batch, True)
+    b = history.merge_versions(state, batch, False)
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert sorted((r.transaction_id, r.transaction_date.day) for r in a.collect()) == \
+        [("T1", 5), ("T2", 1), ("T3", 2), ("T4", 3)]
