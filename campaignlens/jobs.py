@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campaignlens.operators.joins import keep_referenced
 from campaignlens.plans import analytics, history, marts, quality, reports, staging
