@@ -289,3 +289,29 @@ l_campaign_events AS (
     load_ts
   FROM raw_campaign_events
 ),
+-- Type 2 customer history: versions of dimension customers, one per creation time.
+h_versions AS (
+  SELECT customer_id, ts AS valid_from, lower(risk_segment) AS rs, region
+  FROM (
+    SELECT *,
+      CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+           THEN TRY_CAST(created_at AS TIMESTAMP) END AS ts
+    FROM n_customers WHERE customer_id IN (SELECT customer_id FROM dim_customer))
+  WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, ts ORDER BY birth_date ASC NULLS LAST, gender ASC NULLS LAST,
+    region ASC NULLS LAST, city ASC NULLS LAST, customer_status ASC NULLS LAST, risk_segment ASC NULLS LAST,
+    income_range ASC NULLS LAST, created_at ASC NULLS LAST) = 1
+),
+h_starts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER w AS rn, lag(rs) OVER w AS prev_rs, lag(region) OVER w AS prev_region
+    FROM h_versions WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))
+  WHERE rn = 1 OR prev_rs IS DISTINCT FROM rs OR prev_region IS DISTINCT FROM region
+),
+customer_history AS (
+  SELECT customer_id, valid_from,
+    lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+    rs AS risk_segment, region,
+    lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current
+  FROM h_starts
+),
