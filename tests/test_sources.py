@@ -68,3 +68,17 @@ def test_partitioned_layout_prunes_by_day(spark):
     # Rows inside a day are ordered by customer, then merchant.
     first_day = spark.read.parquet(f"{path}/transaction_day=2026-01-01").collect()
     assert [r.customer_id for r in first_day] == ["C1", "C2"]
+
+
+def test_quality_report_text_file(spark, small_dir):
+    from campaignlens.plans.warehouse import Warehouse, write_quality_report
+    wh = Warehouse.from_directory(spark, small_dir, dt.datetime(2026, 7, 1))
+    report = wh.quality_report
+    path = tempfile.mkdtemp(prefix="report-") + "/quality_report"
+    write_quality_report(report, path)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(path, files[0]), encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    expected = [f"{r.check_name}: {r.violations}" for r in report.orderBy("check_id").collect()]
+    assert lines == expected and len(lines) == 7
