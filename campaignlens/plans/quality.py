@@ -199,58 +199,61 @@ def _unknown_reference(child: DataFrame, col: str, parent: DataFrame, parent_col
 def audit_raw_defects(raws: Mapping[str, DataFrame], as_of: dt.datetime) -> DataFrame:
     """Rows affected by each kind of planted defect in the raw extracts, plus failed casts.
 
-    Columns: defect, source, affected_rows. References are tested against the
-    ids present in the parent extract, so placeholders and unknown ids both count.
+    Columns: defect, source, affected_rows. Row-level defects of one extract are
+    counted together in a single aggregate pass over it; repeated keys use a
+    grouped count, and references are tested with anti-joins against the ids
+    present in the parent extract, so placeholders and unknown ids both count.
     """
     cust, acc, card = raws["raw_customers"], raws["raw_accounts"], raws["raw_cards"]
     txn, merch, camp, ev = (raws["raw_transactions"], raws["raw_merchants"], raws["raw_campaigns"],
                             raws["raw_campaign_events"])
-    ts = F.lit(as_of)
-    day = F.lit(as_of.date())
+    ts, day = F.lit(as_of), F.lit(as_of.date())
+    start, end = parse_date("start_date"), parse_date("end_date")
+    amount = F.when(is_plain_number("amount"), F.col("amount").try_cast("decimal(38,3)"))
+    row_checks: dict[str, list[tuple[str, Column]]] = {
+        "raw_customers": [
+            ("missing_customer_id", F.col("customer_id").isNull()),
+            ("future_customer_date", (parse_date("birth_date") > day) | (parse_timestamp("created_at") > ts))],
+        "raw_campaigns": [("invalid_campaign_dates", start.isNull() | end.isNull() | (start > end))],
+        "raw_campaign_events": [
+            ("invalid_event_type", ~F.coalesce(F.lower("event_type").isin(list(EVENT_TYPES)), F.lit(False)))],
+        "raw_transactions": [("negative_amount", amount < 0),
+                             ("future_transaction", parse_timestamp("transaction_date") > ts)],
+    }
+    parts: list[DataFrame] = []
+    for table, checks in row_checks.items():
+        counts = raws[table].groupBy().agg(
+            *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks])
+        parts += [counts.select(F.lit(name).alias("defect"), F.lit(table).alias("source"),
+                                F.col(name).cast("bigint").alias("affected_rows")) for name, _ in checks]
 
     def repeated(df: DataFrame, key: str) -> DataFrame:
         dup = find_duplicate_keys(df.filter(F.col(key).isNotNull()), [key])
         return dup.groupBy().agg(F.coalesce(F.sum("n"), F.lit(0)).alias("affected_rows"))
 
-    def rows(df: DataFrame, cond: Column | None = None) -> DataFrame:
-        base = df if cond is None else df.filter(F.coalesce(cond, F.lit(False)))
-        return base.groupBy().agg(F.count(F.lit(1)).alias("affected_rows"))
+    def orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+        return _unknown_reference(child.select(col), col, parent, parent_col).groupBy().agg(
+            F.count(F.lit(1)).alias("affected_rows"))
 
-    start, end = parse_date("start_date"), parse_date("end_date")
-    checks: list[tuple[str, str, DataFrame]] = [
+    grouped: list[tuple[str, str, DataFrame]] = [
         ("duplicate_customers", "raw_customers", repeated(cust, "customer_id")),
-        ("missing_customer_id", "raw_customers", rows(cust, F.col("customer_id").isNull())),
-        ("future_customer_date", "raw_customers",
-         rows(cust, (parse_date("birth_date") > day) | (parse_timestamp("created_at") > ts))),
-        ("account_unknown_customer", "raw_accounts",
-         rows(_unknown_reference(acc, "customer_id", cust, "customer_id"))),
-        ("card_unknown_account", "raw_cards", rows(_unknown_reference(card, "account_id", acc, "account_id"))),
         ("duplicate_merchants", "raw_merchants", repeated(merch, "merchant_id")),
-        ("invalid_campaign_dates", "raw_campaigns",
-         rows(camp, start.isNull() | end.isNull() | (start > end))),
         ("duplicate_events", "raw_campaign_events", repeated(ev, "event_id")),
-        ("event_unknown_campaign", "raw_campaign_events",
-         rows(_unknown_reference(ev, "campaign_id", camp, "campaign_id"))),
-        ("event_unknown_customer", "raw_campaign_events",
-         rows(_unknown_reference(ev, "customer_id", cust, "customer_id"))),
-        ("invalid_event_type", "raw_campaign_events",
-         rows(ev, ~F.coalesce(F.lower("event_type").isin(list(EVENT_TYPES)), F.lit(False)))),
         ("duplicate_transactions", "raw_transactions", repeated(txn, "transaction_id")),
-        ("transaction_unknown_customer", "raw_transactions",
-         rows(_unknown_reference(txn, "customer_id", cust, "customer_id"))),
-        ("transaction_unknown_card", "raw_transactions", rows(_unknown_reference(txn, "card_id", card, "card_id"))),
-        ("transaction_unknown_merchant", "raw_transactions",
-         rows(_unknown_reference(txn, "merchant_id", merch, "merchant_id"))),
-        ("negative_amount", "raw_transactions",
-         rows(txn, F.when(is_plain_number("amount"), F.col("amount").try_cast("decimal(38,3)")) < 0)),
-        ("future_transaction", "raw_transactions", rows(txn, parse_timestamp("transaction_date") > ts)),
+        ("account_unknown_customer", "raw_accounts", orphans(acc, "customer_id", cust, "customer_id")),
+        ("card_unknown_account", "raw_cards", orphans(card, "account_id", acc, "account_id")),
+        ("event_unknown_campaign", "raw_campaign_events", orphans(ev, "campaign_id", camp, "campaign_id")),
+        ("event_unknown_customer", "raw_campaign_events", orphans(ev, "customer_id", cust, "customer_id")),
+        ("transaction_unknown_customer", "raw_transactions", orphans(txn, "customer_id", cust, "customer_id")),
+        ("transaction_unknown_card", "raw_transactions", orphans(txn, "card_id", card, "card_id")),
+        ("transaction_unknown_merchant", "raw_transactions", orphans(txn, "merchant_id", merch, "merchant_id")),
     ]
-    parts = [df.select(F.lit(name).alias("defect"), F.lit(src).alias("source"),
-                       F.col("affected_rows").cast("bigint").alias("affected_rows"))
-             for name, src, df in checks]
-    casts = cast_failures(raws).select(F.concat(F.lit("failed_cast:"), F.col("column_name")).alias("defect"),
-                                       "source", F.col("failures").alias("affected_rows"))
-    out = casts
-    for p in parts:
+    parts += [df.select(F.lit(name).alias("defect"), F.lit(src).alias("source"),
+                        F.col("affected_rows").cast("bigint").alias("affected_rows"))
+              for name, src, df in grouped]
+    parts.append(cast_failures(raws).select(F.concat(F.lit("failed_cast:"), F.col("column_name")).alias("defect"),
+                                            "source", F.col("failures").alias("affected_rows")))
+    out = parts[0]
+    for p in parts[1:]:
         out = out.unionByName(p)
     return out

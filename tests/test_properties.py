@@ -55,3 +55,32 @@ def test_mart_totals_agree_with_category_split(wh):
     mart = {r.campaign_id: r.t for r in wh.campaign_conversion_corrected.groupBy("campaign_id")
             .agg(F.sum("total_3csi_amount").alias("t")).collect() if r.t != 0}
     assert per_campaign == mart
+
+
+def test_audit_counts_match_sql(spark, small_dir):
+    from campaignlens import jobs
+    from campaignlens.plans.oracles import with_cleaning_steps
+    from tests.compare import duck
+    got = {(r.defect, r.source): r.affected_rows for r in jobs.audit_raw_defects(spark, small_dir).collect()}
+    con = duck(small_dir)
+    ts = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') " \
+         "THEN TRY_CAST({c} AS TIMESTAMP) END"
+    checks = {
+        ("missing_customer_id", "raw_customers"): "SELECT count(*) FROM n_customers WHERE customer_id IS NULL",
+        ("duplicate_transactions", "raw_transactions"):
+            "SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM n_transactions WHERE transaction_id IS NOT NULL "
+            "GROUP BY transaction_id HAVING count(*) > 1)",
+        ("transaction_unknown_card", "raw_transactions"):
+            "SELECT count(*) FROM n_transactions t WHERE t.card_id IS NULL OR t.card_id NOT IN "
+            "(SELECT card_id FROM n_cards WHERE card_id IS NOT NULL)",
+        ("future_transaction", "raw_transactions"):
+            f"SELECT count(*) FROM n_transactions WHERE {ts.format(c='transaction_date')} > TIMESTAMP '2026-07-01'",
+        ("invalid_event_type", "raw_campaign_events"):
+            "SELECT count(*) FROM n_campaign_events WHERE lower(event_type) IS NULL "
+            "OR lower(event_type) NOT IN ('sent', 'opened', 'clicked')",
+    }
+    for key, sql in checks.items():
+        assert got[key] == con.execute(with_cleaning_steps(sql)).fetchall()[0][0], key
+    casts = {(r.source, r.column_name): r.failures for r in jobs.cast_failures(spark, small_dir).collect()}
+    for (source, column), n in casts.items():
+        assert got[(f"failed_cast:{column}", source)] == n
