@@ -71,6 +71,15 @@ def flag_membership(df: DataFrame, members: DataFrame, keys: Sequence[str], name
             .drop("_member"))
 
 
+def _expanded_days(periods: DataFrame, keys: Sequence[str], start_col: str, end_col: str,
+                   whole_last_day: bool) -> DataFrame:
+    start, end = F.col(start_col), F.col(end_col)
+    dated = periods.filter(start.isNotNull() & end.isNotNull() & (start <= end))
+    days = dated.select(*keys, F.explode(F.sequence(start, end)).alias("_day"), end.alias("_end"))
+    full = F.lit(True) if whole_last_day else F.col("_day") < F.col("_end")
+    return days.select(*keys, "_day", full.alias("_full_day"))
+
+
 def period_days(periods: DataFrame, keys: Sequence[str], start_col: str, end_col: str,
                 whole_last_day: bool = True) -> DataFrame:
     """The calendar days each period key covers: (keys..., ``_day``, ``_full_day``).
@@ -81,23 +90,20 @@ def period_days(periods: DataFrame, keys: Sequence[str], start_col: str, end_col
     with the same key (a repeated campaign id) cover the union of their periods,
     so each key and day appears once.
     """
-    start, end = F.col(start_col), F.col(end_col)
-    dated = periods.filter(start.isNotNull() & end.isNotNull() & (start <= end))
-    days = dated.select(*keys, F.explode(F.sequence(start, end)).alias("_day"), end.alias("_end"))
-    full = F.lit(True) if whole_last_day else F.col("_day") < F.col("_end")
-    return (days.select(*keys, "_day", full.alias("_full_day"))
+    return (_expanded_days(periods, keys, start_col, end_col, whole_last_day)
             .groupBy(*keys, "_day").agg(F.max("_full_day").alias("_full_day")))
 
 
 def day_join(facts: DataFrame, ts_col: str, days: DataFrame,
-             max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+             max_broadcast_rows: int = BROADCAST_ROW_LIMIT, small: bool | None = None) -> DataFrame:
     """Hash-join facts to a day-keyed calendar (``_day``, ``_full_day`` and key columns)
     on the calendar date of ``ts_col``; a partly covered day matches only at midnight.
 
-    The calendar is broadcast when it is proven small; otherwise both sides
-    shuffle on the day and AQE splits skewed days.
+    The calendar is broadcast when it is proven small (``small``, or else a
+    bounded row count of ``days``); otherwise both sides shuffle on the day and
+    AQE splits skewed days.
     """
-    if has_at_most(days, max_broadcast_rows):
+    if small if small is not None else has_at_most(days, max_broadcast_rows):
         days = F.broadcast(days)
     keyed = facts.withColumn("_day", F.to_date(F.col(ts_col)))
     joined = keyed.join(days, "_day", "inner")
@@ -115,7 +121,9 @@ def period_join(facts: DataFrame, ts_col: str, periods: DataFrame, keys: Sequenc
     covered calendar day and the facts are hash-joined on their own day.
     """
     days = period_days(periods, keys, start_col, end_col, whole_last_day)
-    return day_join(facts, ts_col, days, max_broadcast_rows)
+    # The expansion before de-duplication bounds the calendar's size and needs no shuffle to count.
+    small = has_at_most(_expanded_days(periods, keys, start_col, end_col, whole_last_day), max_broadcast_rows)
+    return day_join(facts, ts_col, days, max_broadcast_rows, small)
 
 
 def in_period(ts: Column, start: Column, end: Column, whole_last_day: bool = True) -> Column:
