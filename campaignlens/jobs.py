@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.operators.joins import keep_referenced
-from campaignlens.plans import analytics, history, marts, quality, reports, staging
+from campaignlens.plans import analytics, history, loading, marts, quality, reports, staging
 from campaignlens.plans.warehouse import (
     Warehouse,
     build_warehouse as _build_warehouse,
@@ -363,10 +363,9 @@ def card_usage_anomalies(spark, source_dir):
 
 
 def late_arrival_report(spark, source_dir):
-    from campaignlens.plans.loading import late_arrival_report as report
     raw = read_raw_table(spark, source_path(source_dir, "raw_transactions"), "raw_transactions",
                          keep_load_ts=True)
-    return report(raw)
+    return loading.late_arrival_report(raw)
 
 
 # --- history, layouts and the full build ----------------------------------------------

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignlens.functions.parsing import parse_date, parse_decimal, parse_rounded_int, parse_timestamp
+
 
 def project_columns(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     """Select, rename (via ``Column.alias``) and add constant columns."""
@@ -123,7 +125,6 @@ def filter_transactions(df: DataFrame, status: str | None = None, kind: str | No
 
 def cast_temporal(df: DataFrame, dates: Iterable[str] = (), timestamps: Iterable[str] = ()) -> DataFrame:
     """Type text columns as dates ('YYYY-MM-DD') or zone-less timestamps; anything else becomes null."""
-    from campaignlens.functions.parsing import parse_date, parse_timestamp
     dates, timestamps = set(dates), set(timestamps)
     return df.select(*[parse_date(c).alias(c) if c in dates else parse_timestamp(c).alias(c) if c in timestamps
                        else F.col(c) for c in df.columns])
@@ -133,7 +134,6 @@ def cast_numeric(df: DataFrame, decimals: Iterable[str] = (), integers: Iterable
                  precision: int = 18, scale: int = 3) -> DataFrame:
     """Type plain-number text as ``decimal(precision, scale)`` or as an int rounded half away
     from zero ('3.0' -> 3); anything else becomes null."""
-    from campaignlens.functions.parsing import parse_decimal, parse_rounded_int
     decimals, integers = set(decimals), set(integers)
     return df.select(*[parse_decimal(c, precision, scale).alias(c) if c in decimals
                        else parse_rounded_int(c).alias(c) if c in integers else F.col(c) for c in df.columns])
