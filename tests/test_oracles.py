@@ -50,8 +50,9 @@ def test_matches_oracle_small(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_oracle_odd(spark, data_root, name):
-    odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) \
-        else os.path.join(data_root, "odd")
-    if not os.path.isdir(odd) or name == "incremental_upsert":
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
         pytest.skip("no odd extract set")
-    _check(spark, os.path.normpath(odd), name)
+    if name == "incremental_upsert":
+        pytest.skip("replayed day by day in test_history")
+    _check(spark, odd, name)
