@@ -137,3 +137,39 @@ def cast_numeric(df: DataFrame, decimals: Iterable[str] = (), integers: Iterable
     decimals, integers = set(decimals), set(integers)
     return df.select(*[parse_decimal(c, precision, scale).alias(c) if c in decimals
                        else parse_rounded_int(c).alias(c) if c in integers else F.col(c) for c in df.columns])
+
+
+def with_neighbours(df: DataFrame, key: str, order_col: str, cols: Sequence[str],
+                    partitions: int | None = None) -> DataFrame:
+    """Add, for each row, the previous and next row of the same ``key`` in ``order_col``
+    order, as structs ``_prev`` and ``_next`` holding ``order_col`` and ``cols`` (null at
+    the ends).
+
+    Rows are range-partitioned on (key, order), so one key with a huge number of
+    rows is spread over several tasks instead of forming one window group. Each
+    range is scanned in order on its own; the rows at range boundaries take their
+    neighbour from the small table of every range's first and last rows.
+    ``order_col`` must be unique within a key.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    fields = [key, order_col, *cols]
+    row = F.struct(*[F.col(c) for c in fields])
+    ranged = (df.repartitionByRange(n, F.col(key), F.col(order_col))
+              .withColumn("_range", F.spark_partition_id()))
+    w = Window.partitionBy("_range").orderBy(key, order_col)
+    local = ranged.withColumn("_p", F.lag(row).over(w)).withColumn("_n", F.lead(row).over(w))
+    # One row per non-empty range: its first and last rows (at most ``n`` rows).
+    bounds = ranged.groupBy("_range").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    wb = Window.orderBy("_range")
+    edges = bounds.select("_range", F.lag("_last").over(wb).alias("_before"),
+                          F.lead("_first").over(wb).alias("_after"))
+    joined = local.join(F.broadcast(edges), "_range", "left")
+    prev = F.coalesce(F.col("_p"), F.col("_before"))
+    nxt = F.coalesce(F.col("_n"), F.col("_after"))
+    keep = [F.col(c) for c in df.columns]
+
+    def same_key(s: Column) -> Column:
+        return F.when(s.getField(key) == F.col(key), F.struct(*[s.getField(c).alias(c) for c in [order_col, *cols]]))
+
+    return joined.select(*keep, same_key(prev).alias("_prev"), same_key(nxt).alias("_next"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from campaignlens.functions.parsing import parse_timestamp
-from campaignlens.operators.cleaning import keep_latest
+from campaignlens.operators.cleaning import keep_latest, with_neighbours
 from campaignlens.plans import marts
 from campaignlens.plans.staging import _transaction_columns, transaction_keys_ok, transaction_valid
 from campaignlens.settings import LOAD_TS, RAW_COLUMNS
@@ -36,18 +36,17 @@ def customer_history_scd2(raw_customers: DataFrame, customers: DataFrame) -> Dat
     one_per_time = keep_latest(versions, ["customer_id", "valid_from"], others[0], descending=False,
                                tie_cols=others[1:])
     v = one_per_time.select("customer_id", "valid_from", F.lower("risk_segment").alias("risk_segment"), "region")
-    w = Window.partitionBy("customer_id").orderBy("valid_from")
-    prev_seg, prev_reg = F.lag("risk_segment").over(w), F.lag("region").over(w)
-    first = F.row_number().over(w) == 1
-    changed = v.withColumn("_start", first | ~(F.col("risk_segment").eqNullSafe(prev_seg)
-                                               & F.col("region").eqNullSafe(prev_reg)))
-    starts = changed.filter("_start").drop("_start")
-    closed = starts.withColumn("valid_to", F.lead("valid_from").over(w))
-    return closed.select("customer_id", "valid_from", "valid_to", "risk_segment", "region",
-                         F.col("valid_to").isNull().alias("is_current"))
-
-
-# --- incremental fact maintenance ---------------------------------------------------
+    # Neighbouring versions come from a range-partitioned ordered scan, so a
+    # customer with very many versions is not gathered into one window group.
+    n = with_neighbours(v, "customer_id", "valid_from", ["risk_segment", "region"])
+    prev = F.col("_prev")
+    starts = n.filter(prev.isNull() | ~(F.col("risk_segment").eqNullSafe(prev.getField("risk_segment"))
+                                         & F.col("region").eqNullSafe(prev.getField("region"))))
+    closed = with_neighbours(starts.drop("_prev", "_next"), "customer_id", "valid_from", [])
+    valid_to = F.col("_next").getField("valid_from")
+    return closed.select("customer_id", "valid_from", valid_to.alias("valid_to"), "risk_segment", "region",
+                         valid_to.isNull().alias("is_current"))
+
 
 def _typed_state(rows: DataFrame) -> DataFrame:
     """Key-filtered, typed transaction versions (before validation)."""

@@ -132,3 +132,18 @@ def test_building_blocks(spark):
     assert got == [("X", "T1"), ("Y", None), ("Z", None)]
     flags = event_flags(t, ["customer_id"], {"refunded": F.col("transaction_type") == "refund"}).collect()
     assert [(r.customer_id, r.refunded) for r in flags] == [("C1", 1)]
+
+
+def test_neighbours_match_a_window_across_ranges(spark):
+    from pyspark.sql import Window
+    from campaignlens.operators.cleaning import with_neighbours
+    rows = [("hot", i, i % 3) for i in range(2000)] + [(f"k{i}", j, j) for i in range(50) for j in range(3)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = {(r.k, r.t): (r._prev.t if r._prev else None, r._prev.v if r._prev else None,
+                        r._next.t if r._next else None)
+           for r in with_neighbours(df, "k", "t", ["v"], partitions=16).collect()}
+    w = Window.partitionBy("k").orderBy("t")
+    want = {(r.k, r.t): (r.pt, r.pv, r.nt) for r in df.select(
+        "k", "t", F.lag("t").over(w).alias("pt"), F.lag("v").over(w).alias("pv"),
+        F.lead("t").over(w).alias("nt")).collect()}
+    assert got == want
