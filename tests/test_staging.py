@@ -141,3 +141,10 @@ def test_staging_is_idempotent(spark, small_dir):
     as_raw = once.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS["raw_customers"]])
     twice = staging.stg_customers(as_raw, AS_OF)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_reject_ranking_is_limited_before_the_shuffle(spark, small_dir):
+    from campaignlens.sources.raw import read_raw_table
+    r = read_raw_table(spark, f"{small_dir}/raw_transactions.parquet", "raw_transactions")
+    plan = staging.transaction_rejects(r, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
