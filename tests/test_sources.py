@@ -82,3 +82,40 @@ def test_quality_report_text_file(spark, small_dir):
         lines = f.read().splitlines()
     expected = [f"{r.check_name}: {r.violations}" for r in report.orderBy("check_id").collect()]
     assert lines == expected and len(lines) == 7
+
+
+class _Conf:
+    def __init__(self, value):
+        self.value = value
+
+    def get(self, key, default=None):
+        return self.value if key == "spark.checkpoint.dir" and self.value else default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master, self.dir = master, None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = path
+
+
+class _Session:
+    def __init__(self, value, master):
+        self.conf, self.sparkContext = _Conf(value), _Context(master)
+
+
+def test_work_dir_follows_the_session_setting():
+    import pytest as _pytest
+
+    from campaignlens.sources.tables import fresh_path, work_dir
+    assert work_dir(_Session("hdfs://shared/ckpt/", "yarn")) == "hdfs://shared/ckpt"
+    assert fresh_path(_Session("hdfs://shared/ckpt", "yarn"), "x").startswith("hdfs://shared/ckpt/campaignlens/x-")
+    local = _Session(None, "local[2]")
+    base = work_dir(local)
+    assert os.path.isdir(base) and local.sparkContext.getCheckpointDir() == base
+    with _pytest.raises(RuntimeError):
+        work_dir(_Session(None, "yarn"))
