@@ -315,3 +315,17 @@ customer_history AS (
     lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current
   FROM h_starts
 ),
+-- Customers linked through cards they use (cleaned transactions) or own (cleaned cards).
+card_links AS (
+  SELECT DISTINCT customer_id, card_id FROM (
+    SELECT customer_id, card_id FROM stg_transactions UNION ALL SELECT customer_id, card_id FROM stg_cards)
+),
+card_reach AS (
+  WITH RECURSIVE reach(customer_id, label) AS (
+    SELECT DISTINCT customer_id, customer_id FROM card_links
+    UNION
+    SELECT b.customer_id, r.label
+    FROM reach r JOIN card_links a ON a.customer_id = r.customer_id JOIN card_links b ON b.card_id = a.card_id
+  )
+  SELECT * FROM reach
+),
