@@ -5,7 +5,7 @@ window of ``length`` words, the one with the smallest hash. Two equal windows
 have the same anchor, so a window can only repeat where its anchor is shared by
 several documents. From each shared anchor the match is extended to both sides,
 up to every window that the anchor stands for, and each extended window is
-looked up among those of all documents. Windows that repeat and touch or overlap
+compared with those that other documents hold around the same anchor. Windows that repeat and touch or overlap
 form one maximal repeat; its words are removed.
 """
 
@@ -48,11 +48,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                .groupBy("anchor").agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
                .filter("lowest < highest"))
     shared = broadcast_bitmap(anchors, "anchor")
-    extended = texts.mapInArrow(_extend(length, shared),
-                                "window long, tail int, id long, version long, at int, repeats boolean")
-    first = F.min("id").over(Window.partitionBy("window", "tail"))
-    repeats = (extended.withColumn("first", first).filter("repeats or first < id")
-               .groupBy("id", "version").agg(F.collect_list("at").alias("windows")))
+    runs = texts.mapInArrow(_extend(length, shared), "anchor long, id long, version long, at int, settled boolean, "
+                                                     "windows array<long>")
+    first = F.min("id").over(Window.partitionBy("anchor", "window"))
+    repeats = (runs.repartition("anchor")
+               .select("anchor", "id", "version", "at", "settled", F.posexplode("windows").alias("step", "window"))
+               .withColumn("first", first).filter("settled or first < id")
+               .groupBy("id", "version").agg(F.collect_list(F.expr("at + step")).alias("windows")))
     cut = rows.join(repeats, ["id", "version"], "left").withColumn("cut", _cutter(length)("text", "windows"))
     return unpack(cut, **{text_col: F.when(F.col("text").isNotNull(), F.col("cut.text")),
                           "n_words": F.col("cut.n_words"), "n_removed": F.col("cut.n_removed")})
@@ -87,36 +89,42 @@ def _anchors(length: int) -> Callable[[Batches], Batches]:
 
 
 def _extend(length: int, shared) -> Callable[[Batches], Batches]:
-    """The windows of shared anchors, each with 96 bits of hash.
+    """The hashes of the windows that each shared anchor stands for, one row a run of windows.
 
-    A window that a smaller id holds within the same block is settled at once
-    and gets a key of its own, so that a passage that very many documents share
-    sends one row a block to the task that compares it.
+    A window that a smaller id holds within the same block is settled at once:
+    its run goes without hashes and under a key of its own, so that a passage that
+    very many documents share sends few rows to the task that compares it.
     """
     def run(batches: Batches) -> Batches:
         bitmap = shared.value
         for batch in batches:
             ids, versions = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for block in blocks(batch.column(2)):
-                hashes, anchor, inside = _seeds(block, length)
-                at = np.flatnonzero(inside & marked(bitmap, anchor)) if len(anchor) else np.zeros(0, np.int64)
+                hashes, anchors, inside = _seeds(block, length)
+                at = np.flatnonzero(inside & marked(bitmap, anchors)) if len(anchors) else np.zeros(0, np.int64)
                 if not len(at):
                     continue
-                window = windows(hashes, length)[at]
-                tail = windows(hashes, length, 0xA24BAED4963EE407)[at].astype(np.uint32).view(np.int32)
-                row = block.row_of_word[at]
+                anchor, window, row = anchors[at], windows(hashes, length)[at], block.row_of_word[at]
                 holder = ids[block.rows][row]
-                order = np.lexsort((holder, tail, window))
-                w, t, h = window[order], tail[order], holder[order]
-                group = np.flatnonzero(np.r_[True, (w[1:] != w[:-1]) | (t[1:] != t[:-1])])
+                order = np.lexsort((holder, window))
+                w, h = window[order], holder[order]
+                group = np.flatnonzero(np.r_[True, w[1:] != w[:-1]])
                 lowest = np.repeat(h[group], np.diff(np.r_[group, len(h)]))
                 settled = np.zeros(len(at), dtype=bool)
                 settled[order] = h > lowest
-                own = mix(holder.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + at.astype(np.uint64))
+                starts = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (anchor[1:] != anchor[:-1])
+                                              | (row[1:] != row[:-1]) | (settled[1:] != settled[:-1])])
+                sizes, done = np.diff(np.r_[starts, len(at)]), settled[starts]
+                own = mix(holder[starts].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                          + at[starts].astype(np.uint64))
+                hashed = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32),
+                                                  pa.array(np.where(settled, np.uint64(0), window).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.where(settled, own, window).view(np.int64)), pa.array(tail), pa.array(holder),
-                     pa.array(versions[block.rows][row]), pa.array((at - block.first[row]).astype(np.int32)),
-                     pa.array(settled)], ["window", "tail", "id", "version", "at", "repeats"])
+                    [pa.array(np.where(done, own, anchor[starts]).view(np.int64)), pa.array(holder[starts]),
+                     pa.array(versions[block.rows][row[starts]]),
+                     pa.array((at[starts] - block.first[row[starts]]).astype(np.int32)),
+                     pa.array(done), hashed],
+                    ["anchor", "id", "version", "at", "settled", "windows"])
     return run
 
 
