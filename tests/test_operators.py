@@ -147,3 +147,15 @@ def test_neighbours_match_a_window_across_ranges(spark):
         "k", "t", F.lag("t").over(w).alias("pt"), F.lag("v").over(w).alias("pv"),
         F.lead("t").over(w).alias("nt")).collect()}
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    from campaignlens.operators.graph import bipartite_components, connected_components
+
+    chain = [(f"c{i:03}", f"card{j}") for i in range(300) for j in (i, i + 1)]
+    chain += [("z1", "own"), ("z2", None), (None, "own")]
+    got = bipartite_components(spark.createDataFrame(chain[::-1], "customer string, card string"), "customer", "card")
+    labels = {r.customer: r.component for r in got.collect()}
+    assert labels == {f"c{i:03}": "c000" for i in range(300)} | {"z1": "z1"}
+    none = connected_components(spark.createDataFrame([(1, 1), (None, 2)], "a long, b long"), "a", "b")
+    assert none.collect() == []
