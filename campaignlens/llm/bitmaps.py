@@ -8,9 +8,11 @@ was sized for) costs speed and never changes a result.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 BITS = 26
 
@@ -35,3 +37,11 @@ def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bits = len(bitmap).bit_length() + 5
     at = hashes >> np.uint64(64 - bits)
     return (bitmap[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def may_hold(bitmap: Broadcast):
+    """A column function that tells whether a 64-bit hash may be in the set."""
+    @F.arrow_udf(BooleanType())
+    def test(hashes: pa.Array) -> pa.Array:
+        return pa.array(marked(bitmap.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+    return test

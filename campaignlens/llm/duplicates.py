@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
+from campaignlens.llm.bitmaps import broadcast_bitmap, may_hold
 from campaignlens.llm.columns import pack, unpack
 from campaignlens.llm.darts import COORDINATES, NO_DART, shingles, signatures
 from campaignlens.llm.words import blocks, mix
@@ -114,7 +115,8 @@ def similar_texts(texts: DataFrame, signed: DataFrame, threshold: float, rounds:
         tried = pairs.select("a", "b") if tried is None else tried.unionAll(pairs.select("a", "b"))
         likely = pairs.filter("likely").select("a", "b")
         needed = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        known = store(texts.join(needed, "key", "left_semi").dropDuplicates(["key"]))
+        wanted = may_hold(broadcast_bitmap(needed, "key"))
+        known = store(texts.filter(wanted("key")).dropDuplicates(["key"]))
         text = lambda side: known.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}"))
         links = store(likely.join(text("a"), "a").join(text("b"), "b")
                       .filter(text_similarity("text_a", "text_b") >= threshold).select("a", "b"))
