@@ -8,18 +8,26 @@ parser checks the shape with a regular expression first.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A fixed zone-less time. ``F.lit`` of a datetime has a zone, so comparing it with
+    zone-less columns would depend on the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_date(col: Column | str) -> Column:
     """'YYYY-MM-DD' naming a real day, as a date; else null."""
     c = _col(col)

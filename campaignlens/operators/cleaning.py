@@ -8,7 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlens.functions.parsing import parse_date, parse_decimal, parse_rounded_int, parse_timestamp
+from campaignlens.functions.parsing import parse_date, parse_decimal, parse_rounded_int, parse_timestamp, timestamp_literal
+from campaignlens.sources.tables import fresh_path, materialize_table
 
 
 def project_columns(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
@@ -55,9 +56,9 @@ def keep_accepted_values(df: DataFrame, domains: dict[str, Iterable[str]]) -> Da
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
-def drop_future_rows(df: DataFrame, col: str, as_of: dt.datetime | dt.date) -> DataFrame:
+def drop_future_rows(df: DataFrame, col: str, as_of: dt.datetime) -> DataFrame:
     """Drop rows with a null value in ``col`` or one later than ``as_of``."""
-    return df.filter(F.col(col).isNotNull() & (F.col(col) <= F.lit(as_of)))
+    return df.filter(F.col(col).isNotNull() & (F.col(col) <= timestamp_literal(as_of)))
 
 
 def keep_valid_periods(df: DataFrame, start: str, end: str) -> DataFrame:
@@ -70,7 +71,7 @@ def filter_period(df: DataFrame, col: str, start: dt.date, end: dt.date) -> Data
     """Keep timestamps from ``start`` 00:00:00 to ``end`` 00:00:00, both included."""
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
-    return df.filter(F.col(col).between(F.lit(lo), F.lit(hi)))
+    return df.filter(F.col(col).between(timestamp_literal(lo), timestamp_literal(hi)))
 
 
 def normalize_case(df: DataFrame, lower: Iterable[str] = (), upper: Iterable[str] = ()) -> DataFrame:
@@ -155,8 +156,10 @@ def with_neighbours(df: DataFrame, key: str, order_col: str, cols: Sequence[str]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     fields = [key, order_col, *cols]
     row = F.struct(*[F.col(c) for c in fields])
-    ranged = (df.repartitionByRange(n, F.col(key), F.col(order_col))
-              .withColumn("_range", F.spark_partition_id()))
+    # Stored once: range limits are sampled anew whenever the plan runs, and both
+    # the scan and the boundary table below must see the same ranges.
+    ranged = materialize_table(df.repartitionByRange(n, F.col(key), F.col(order_col))
+                               .withColumn("_range", F.spark_partition_id()), fresh_path(spark, "ranges"))
     w = Window.partitionBy("_range").orderBy(key, order_col)
     local = ranged.withColumn("_p", F.lag(row).over(w)).withColumn("_n", F.lead(row).over(w))
     # One row per non-empty range: its first and last rows (at most ``n`` rows).

@@ -3,12 +3,11 @@ warehouse tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.operators.approximate import approx_distinct, approx_quantiles, heavy_hitters
 from campaignlens.operators.graph import bipartite_components
-from campaignlens.operators.joins import broadcast_if_bounded
 from campaignlens.operators.learning import kmeans_segments, logistic_scores
 from campaignlens.operators.sampling import bernoulli_sample, uniform_from_key
 from campaignlens.settings import MAIN_CAMPAIGN
@@ -131,23 +130,31 @@ def transaction_anomaly_flags(txns: DataFrame, z_limit: float = 4.0, min_history
     """Fact transactions unusual for their customer or merchant.
 
     Flags: ``amount_vs_customer`` and ``amount_vs_merchant`` when the amount is
-    more than ``z_limit`` standard deviations from that customer's or merchant's
-    mean; ``instalment_jump`` when a customer whose other payments average at
+    more than ``z_limit`` standard deviations from the mean of that customer's or
+    merchant's other amounts (at least ``min_history`` or ``min_merchant_rows``); ``instalment_jump`` when a customer whose other payments average at
     most 1.5 instalments pays in 6 or more; ``negative_amount``. Statistics are
     plain grouped aggregates (mergeable, so hot merchants and heavy card users are
-    combined inside each task); merchant statistics are broadcast after a size check.
+    combined inside each task).
     """
     t = txns.select("transaction_id", "customer_id", "merchant_id", "transaction_date", "amount",
                     "installments", F.col("amount").cast("double").alias("_a"))
     cust = t.groupBy("customer_id").agg(
-        F.count("_a").alias("_cn"), F.avg("_a").alias("_cm"), F.stddev_samp("_a").alias("_cs"),
+        F.count("_a").alias("_cn"), F.sum("_a").alias("_cs"), F.sum(F.col("_a") * F.col("_a")).alias("_cq"),
         F.sum("installments").alias("_csum"), F.count("installments").alias("_ccnt"))
     merch = t.groupBy("merchant_id").agg(
-        F.count("_a").alias("_mn"), F.avg("_a").alias("_mm"), F.stddev_samp("_a").alias("_ms"))
-    j = t.join(cust, "customer_id", "left").join(broadcast_if_bounded(merch), "merchant_id", "left")
-    zc = F.when((F.col("_cn") >= min_history) & (F.col("_cs") > 0), (F.col("_a") - F.col("_cm")) / F.col("_cs"))
-    zm = F.when((F.col("_mn") >= min_merchant_rows) & (F.col("_ms") > 0),
-                (F.col("_a") - F.col("_mm")) / F.col("_ms"))
+        F.count("_a").alias("_mn"), F.sum("_a").alias("_ms"), F.sum(F.col("_a") * F.col("_a")).alias("_mq"))
+    j = t.join(cust, "customer_id", "left").join(merch, "merchant_id", "left")
+
+    def against_others(count: str, total: str, squares: str, least: int) -> Column:
+        others = F.col(count) - 1
+        mean = (F.col(total) - F.col("_a")) / others
+        variance = (F.col(squares) - F.col("_a") * F.col("_a") - others * mean * mean) / (others - 1)
+        # Equal amounts leave a rounding error instead of 0.
+        spread = F.when(variance > 1e-9 * mean * mean, F.sqrt(variance))
+        return F.when((others >= least) & F.col("_a").isNotNull(), (F.col("_a") - mean) / spread)
+
+    zc = against_others("_cn", "_cs", "_cq", min_history)
+    zm = against_others("_mn", "_ms", "_mq", min_merchant_rows)
     flags = F.array_compact(F.array(
         F.when(F.abs(zc) > z_limit, F.lit("amount_vs_customer")),
         F.when(F.abs(zm) > z_limit, F.lit("amount_vs_merchant")),

@@ -8,13 +8,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from campaignlens.functions.parsing import parse_timestamp
 from campaignlens.operators.cleaning import keep_latest, with_neighbours
 from campaignlens.plans import marts
 from campaignlens.plans.staging import _transaction_columns, transaction_keys_ok, transaction_valid
 from campaignlens.settings import LOAD_TS, RAW_COLUMNS
+from campaignlens.sources.tables import read_if_stored
 
 log = logging.getLogger(__name__)
 
@@ -92,10 +92,7 @@ def _committed_days(spark: SparkSession, root: str, state_schema) -> DataFrame |
     data files. A write that failed midway leaves only hidden temporary files behind and
     is not listed."""
     schema = T.StructType(list(state_schema.fields) + [T.StructField("load_day", T.DateType())])
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/state")
-    except AnalysisException:
-        return None
+    return read_if_stored(spark, f"{root}/state", schema)
 
 
 def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataFrame,

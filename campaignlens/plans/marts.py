@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.arithmetic import ratio_or_zero
-from campaignlens.functions.parsing import parse_decimal, parse_rounded_int
+from campaignlens.functions.parsing import parse_decimal, parse_rounded_int, timestamp_literal
 from campaignlens.operators.aggregates import any_flag
 from campaignlens.operators.joins import enrich_with_dimension, period_join
 from campaignlens.settings import CAMPAIGN_INSTALLMENTS, INTERACTION_TYPES, MAIN_CAMPAIGN
@@ -183,7 +183,7 @@ def qualifying_purchases(txns: DataFrame, installments: int = CAMPAIGN_INSTALLME
 
 def dated_events(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Events with a known date no later than ``as_of``."""
-    return events.filter(F.col("event_date").isNotNull() & (F.col("event_date") <= F.lit(as_of)))
+    return events.filter(F.col("event_date").isNotNull() & (F.col("event_date") <= timestamp_literal(as_of)))
 
 
 def campaign_transactions(txns: DataFrame, campaigns: DataFrame,

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.functions.parsing import is_plain_number, parse_date, parse_timestamp
+from campaignlens.functions.parsing import is_plain_number, parse_date, parse_timestamp, timestamp_literal
 from campaignlens.operators.aggregates import count_matching, find_duplicate_keys
 from campaignlens.operators.joins import find_orphans
 from campaignlens.settings import (
@@ -55,7 +55,7 @@ def check_negative_amounts(fact: DataFrame) -> DataFrame:
 
 def check_future_transactions(fact: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One row: fact transactions dated after ``as_of``."""
-    return count_matching(fact, F.col("transaction_date") > F.lit(as_of))
+    return count_matching(fact, F.col("transaction_date") > timestamp_literal(as_of))
 
 
 def check_duplicate_events(fact: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def quality_report(dim_customers: DataFrame, fact_txns: DataFrame, fact_events:
     fact_counts = fact_txns.groupBy().agg(
         F.count_if(F.col("customer_id").isNull()).alias("c2"),
         F.count_if(F.coalesce(F.col("amount") < 0, F.lit(False))).alias("c4"),
-        F.count_if(F.coalesce(F.col("transaction_date") > F.lit(as_of), F.lit(False))).alias("c5"))
+        F.count_if(F.coalesce(F.col("transaction_date") > timestamp_literal(as_of), F.lit(False))).alias("c5"))
     parts = [
         _count_rows(check_unique_customers(dim_customers)).select(F.lit(1).alias("check_id"), "violations"),
         fact_counts.select(F.lit(2).alias("check_id"), F.col("c2").alias("violations")),
@@ -207,7 +207,7 @@ def audit_raw_defects(raws: Mapping[str, DataFrame], as_of: dt.datetime) -> Data
     cust, acc, card = raws["raw_customers"], raws["raw_accounts"], raws["raw_cards"]
     txn, merch, camp, ev = (raws["raw_transactions"], raws["raw_merchants"], raws["raw_campaigns"],
                             raws["raw_campaign_events"])
-    ts, day = F.lit(as_of), F.lit(as_of.date())
+    ts, day = timestamp_literal(as_of), F.lit(as_of.date())
     start, end = parse_date("start_date"), parse_date("end_date")
     amount = F.when(is_plain_number("amount"), F.col("amount").try_cast("decimal(38,3)"))
     row_checks: dict[str, list[tuple[str, Column]]] = {

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions.arithmetic import hours_between, percentage
-from campaignlens.functions.parsing import parse_decimal
+from campaignlens.functions.parsing import parse_decimal, timestamp_literal
 from campaignlens.operators.aggregates import spend_summary, top_k
 from campaignlens.operators.joins import period_join
 from campaignlens.plans.marts import dated_events, qualifying_purchases
@@ -82,7 +82,7 @@ def top_merchants(txns: DataFrame, merchants: DataFrame, start: dt.date, end: dt
     """Merchant names with the most approved ``installments``-instalment spend from
     ``start`` 00:00:00 to ``end`` 00:00:00 inclusive, any type; same names merge."""
     lo, hi = dt.datetime.combine(start, dt.time()), dt.datetime.combine(end, dt.time())
-    rows = txns.filter(F.col("transaction_date").between(F.lit(lo), F.lit(hi))
+    rows = txns.filter(F.col("transaction_date").between(timestamp_literal(lo), timestamp_literal(hi))
                        & (F.col("installments") == installments)
                        & (F.col("transaction_status") == "approved"))
     named = rows.join(merchants.select("merchant_id", "merchant_name"), "merchant_id", "inner")

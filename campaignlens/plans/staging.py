@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.functions.parsing import parse_date, parse_timestamp
+from campaignlens.functions.parsing import parse_date, parse_timestamp, timestamp_literal
 from campaignlens.operators.aggregates import expand_counts
 from campaignlens.operators.cleaning import keep_latest, latest_first, rank_versions, real_id
 from campaignlens.settings import (
@@ -87,7 +87,7 @@ def transaction_keys_ok() -> Column:
 
 def transaction_valid(as_of: dt.datetime) -> Column:
     """Test of a typed transaction version: past date, known status and type."""
-    return (F.col("transaction_date").isNotNull() & (F.col("transaction_date") <= F.lit(_as_ts(as_of)))
+    return (F.col("transaction_date").isNotNull() & (F.col("transaction_date") <= timestamp_literal(_as_ts(as_of)))
             & F.col("transaction_status").isin(list(TRANSACTION_STATUSES))
             & F.col("transaction_type").isin(list(TRANSACTION_TYPES)))
 
@@ -223,7 +223,7 @@ def transaction_rejects(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
                           & real_id("merchant_id", MERCHANT_SENTINEL)), F.lit("bad_reference")))
     d = F.col("_v_transaction_date")
     version_reason = (F.when(d.isNull(), F.lit("bad_date"))
-                      .when(d > F.lit(_as_ts(as_of)), F.lit("future_date"))
+                      .when(d > timestamp_literal(_as_ts(as_of)), F.lit("future_date"))
                       .when(~F.coalesce(F.col("_v_transaction_status").isin(list(TRANSACTION_STATUSES)),
                                         F.lit(False)), F.lit("unknown_status"))
                       .when(~F.coalesce(F.col("_v_transaction_type").isin(list(TRANSACTION_TYPES)),

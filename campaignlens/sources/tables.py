@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,19 @@ def materialize_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    Any other failure to read is raised: a storage error is not an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_partitioned(df: DataFrame, path: str, ts_col: str, day_col: str,
                       cluster_cols: list[str], unique_col: str | None = None) -> DataFrame:
     """Store ``df`` with one folder per calendar day of ``ts_col``, rows ordered by
@@ -66,7 +80,7 @@ def write_partitioned(df: DataFrame, path: str, ts_col: str, day_col: str,
     keys = [day_col, *cluster_cols] + ([unique_col] if unique_col else [])
     ordered = (with_day.repartitionByRange(*[F.col(c) for c in keys])
                .sortWithinPartitions(*keys))
-    ordered.write.mode("overwrite").partitionBy(day_col).parquet(path)
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(path)
     stored = spark.read.parquet(path)
     # Partition discovery infers the day folder type; restore the declared type.
     return stored.withColumn(day_col, F.col(day_col).cast("date")).select(*with_day.columns)
@@ -90,7 +104,7 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.option("header", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("dateFormat", "yyyy-MM-dd")
-            .option("enforceSchema", False)
+            .option("enforceSchema", False).option("multiLine", True)
             .schema(schema).csv(path))
 
 

@@ -116,16 +116,20 @@ def test_anomaly_flags_match_brute_force(spark, source):
     df = pd.DataFrame(rows, columns=["transaction_id", "customer_id", "merchant_id", "a", "installments"])
     got = {r.transaction_id: set(r.flags) for r in jobs.transaction_anomaly_flags(spark, source).collect()}
     cust = df.groupby("customer_id", dropna=False)
-    df["cn"], df["cm"], df["cs"] = cust["a"].transform("count"), cust["a"].transform("mean"), cust["a"].transform("std")
-    merch = df.groupby("merchant_id", dropna=False)
-    df["mn"], df["mm"], df["ms"] = merch["a"].transform("count"), merch["a"].transform("mean"), merch["a"].transform("std")
+    df["a2"], groups = df["a"] ** 2, {}
+    for name, key in (("c", "customer_id"), ("m", "merchant_id")):
+        group = df.groupby(key, dropna=False)
+        n = group["a"].transform("count") - 1
+        mean = (group["a"].transform("sum") - df["a"]) / n
+        spread = ((group["a2"].transform("sum") - df["a2"] - n * mean ** 2) / (n - 1)).clip(lower=0) ** 0.5
+        df[name + "n"], df[name + "z"] = n, ((df["a"] - mean) / spread.where(spread > 1e-4 * mean.abs())).abs()
     df["isum"], df["icnt"] = cust["installments"].transform("sum"), cust["installments"].transform("count")
     flagged = set()
     for r in df.itertuples():
         f = set()
-        if r.cn >= 5 and r.cs > 0 and abs(r.a - r.cm) / r.cs > 4.000001:
+        if r.cn >= 5 and r.cz > 4:
             f.add("amount_vs_customer")
-        if r.mn >= 20 and r.ms > 0 and abs(r.a - r.mm) / r.ms > 4.000001:
+        if r.mn >= 20 and r.mz > 4:
             f.add("amount_vs_merchant")
         if r.icnt > 5 and pd.notna(r.installments) and r.installments >= 6 \
                 and (r.isum - r.installments) / (r.icnt - 1) <= 1.5:
@@ -134,5 +138,15 @@ def test_anomaly_flags_match_brute_force(spark, source):
             f.add("negative_amount")
         if f:
             flagged.add(r.transaction_id)
-            assert got.get(r.transaction_id, set()) >= f - {"amount_vs_customer", "amount_vs_merchant"}
-    assert flagged <= set(got)
+            assert got.get(r.transaction_id) == f
+    assert flagged == set(got)
+
+
+def test_one_extreme_amount_among_few_is_flagged(spark):
+    from campaignlens.plans.analytics import transaction_anomaly_flags
+    amounts = [100, 110, 90, 105, 95, 100, 102, 98, 100, 5000]
+    rows = [(str(i), "c", f"m{i}", None, float(a), 1) for i, a in enumerate(amounts)]
+    txns = spark.createDataFrame(rows, "transaction_id string, customer_id string, merchant_id string, "
+                                       "transaction_date timestamp_ntz, amount double, installments int")
+    assert [(r.transaction_id, r.flags) for r in transaction_anomaly_flags(txns).collect()] == \
+        [("9", ["amount_vs_customer"])]
