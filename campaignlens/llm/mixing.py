@@ -106,6 +106,12 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def letter_quality(text: str = "text") -> Column:
+    """A sampling quality from the text alone: 1 for plain prose, less with more digits and symbols."""
+    marks = F.regexp_count(F.col(text), F.lit("[^\\p{L}\\p{M}\\s]")) / F.greatest(F.length(text), F.lit(1))
+    return F.coalesce(F.greatest(1 - 3 * marks, F.lit(0.1)), F.lit(0.1))
+
+
 def label_quality(labels: DataFrame) -> DataFrame:
     """One sampling quality per labelled document: 1 if it was ever judged good, else 0.25."""
     return (labels.filter("doc_id is not null").groupBy(F.col("doc_id").alias("labelled_id"))

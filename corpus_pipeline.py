@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.llm.duplicates import drop_near_duplicates
 from campaignlens.llm.leaks import drop_leaks
-from campaignlens.llm.mixing import label_quality, mix_sources, word_count
+from campaignlens.llm.mixing import letter_quality, mix_sources, word_count
 from campaignlens.llm.quality import drop_poor_text, trusted_documents
 from campaignlens.llm.repeats import drop_repeated_passages
 from campaignlens.sources.tables import fresh_path, materialize_table
@@ -40,9 +40,7 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix of sources: each document as often as it is taken, numbered by ``epoch``."""
-    judged = label_quality(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    joined = docs.join(judged, docs["doc_id"] == judged["labelled_id"], "left")
-    mixed = mix_sources(joined, word_count(), F.coalesce("judged", F.lit(0.5))).filter("copies > 0")
+    mixed = mix_sources(docs, word_count(), letter_quality()).filter("copies > 0")
     return mixed.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns, "epoch")
 
 
