@@ -86,7 +86,7 @@ def _learn(batches: Batches) -> Batches:
                 wrong[np.arange(len(truth)), truth] -= 1
                 slope = np.zeros_like(weights)
                 for f in step:
-                    order = np.argsort(f, kind="stable")
+                    order = np.argsort(f.astype(np.uint16), kind="stable")  # short keys are sorted by radix
                     ranked = f[order]
                     starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
                     slope[ranked[starts]] += np.add.reduceat(wrong[order], starts, axis=0)
