@@ -6,7 +6,6 @@ import random
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from campaignlens.llm.darts import signatures
 from campaignlens.llm.duplicates import drop_near_duplicates, duplicate_classes, text_similarity
