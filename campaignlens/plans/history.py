@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from campaignlens.functions.parsing import parse_timestamp
 from campaignlens.operators.cleaning import keep_latest, with_neighbours
+from campaignlens.operators.versions import VersionLog
 from campaignlens.plans import marts
 from campaignlens.plans.staging import _transaction_columns, transaction_keys_ok, transaction_valid
 from campaignlens.settings import LOAD_TS, RAW_COLUMNS
-from campaignlens.sources.tables import read_if_stored
+from campaignlens.sources.tables import materialize_partitions
 
-log = logging.getLogger(__name__)
+# Load day of the rows that carry no load time: before every real one.
+UNKNOWN_LOAD_DAY = dt.date(1900, 1, 1)
 
 
 def customer_history_scd2(raw_customers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -48,27 +49,6 @@ def customer_history_scd2(raw_customers: DataFrame, customers: DataFrame) -> Dat
                          valid_to.isNull().alias("is_current"))
 
 
-def _typed_state(rows: DataFrame) -> DataFrame:
-    """Key-filtered, typed transaction versions (before validation)."""
-    return rows.filter(transaction_keys_ok()).select(*_transaction_columns())
-
-
-def merge_versions(state: DataFrame, batch: DataFrame, broadcast_batch: bool) -> DataFrame:
-    """Fold a batch of typed versions into the newest-version-per-id state.
-
-    With ``broadcast_batch`` (a batch proven small), the batch's ids are
-    broadcast: state rows of other ids pass through a map-side anti-join, and only
-    the touched ids' old versions and the batch are shuffled and re-ranked, so
-    the large state is never shuffled. Otherwise all versions are re-ranked.
-    """
-    if not broadcast_batch:
-        return keep_latest(state.unionByName(batch), ["transaction_id"], "transaction_date")
-    touched = F.broadcast(batch.select("transaction_id").distinct())
-    untouched = state.join(touched, "transaction_id", "left_anti")
-    candidates = state.join(touched, "transaction_id", "left_semi").unionByName(batch)
-    return untouched.unionByName(keep_latest(candidates, ["transaction_id"], "transaction_date"))
-
-
 def fact_from_state(state: DataFrame, customers: DataFrame, merchants: DataFrame,
                     as_of: dt.datetime) -> DataFrame:
     """The transaction fact implied by a newest-version state: validate, then build the fact."""
@@ -79,73 +59,49 @@ def stage_load_batches(raw_transactions: DataFrame, path: str) -> DataFrame:
     """Land the key-filtered, typed versions partitioned by load day (one folder per batch).
 
     This is the form in which a daily extract arrives; each batch is then read
-    with partition pruning instead of scanning the whole extract.
+    with partition pruning instead of scanning the whole extract. Rows without a
+    load time count as loaded on ``UNKNOWN_LOAD_DAY``. Rebalancing gathers small
+    days in few files and splits a large day over several tasks.
     """
-    (raw_transactions.filter(transaction_keys_ok())
-     .select(*_transaction_columns(), F.to_date(F.col(LOAD_TS)).alias("load_day"))
-     .repartition("load_day").write.mode("overwrite").partitionBy("load_day").parquet(path))
-    return raw_transactions.sparkSession.read.parquet(path)
-
-
-def _committed_days(spark: SparkSession, root: str, state_schema) -> DataFrame | None:
-    """Load days whose snapshot was committed: folders ``root/state/load_day=<day>`` holding
-    data files. A write that failed midway leaves only hidden temporary files behind and
-    is not listed."""
-    schema = T.StructType(list(state_schema.fields) + [T.StructField("load_day", T.DateType())])
-    return read_if_stored(spark, f"{root}/state", schema)
+    load_day = F.coalesce(F.to_date(LOAD_TS), F.lit(UNKNOWN_LOAD_DAY))
+    typed = raw_transactions.filter(transaction_keys_ok()).select(*_transaction_columns(), load_day.alias("load_day"))
+    return materialize_partitions(typed.hint("rebalance", "load_day"), path, "load_day")
 
 
 def incremental_upsert(spark: SparkSession, batches: DataFrame, customers: DataFrame,
                        merchants: DataFrame, root: str, as_of: dt.datetime,
-                       stop_after: int | None = None, max_broadcast_rows: int = 1_000_000,
-                       shuffle_state_below: int = 10_000_000) -> DataFrame:
+                       stop_after: int | None = None, compact_every: int = 50) -> DataFrame:
     """Maintain the transaction fact by folding in one load day at a time.
 
     ``batches`` holds typed, key-filtered transaction versions with a
     ``load_day`` column (see :func:`stage_load_batches`). Each load day is one
-    batch: it is merged into the newest-unvalidated-version-per-id state and the
-    new state is written as its own snapshot, ``root/state/load_day=<day>``. The
-    snapshot's write job is the batch's commit: its files appear only when the
-    job commits. A rerun lists the committed snapshots and resumes after the
-    latest one, so a day is never applied twice. ``stop_after`` ends the run
-    after that many batches (to stop and resume). Once the state may hold more
-    than ``shuffle_state_below`` rows (bounded by the versions staged so far), a
-    day with at most ``max_broadcast_rows`` versions is merged without shuffling
-    the state (:func:`merge_versions`); a smaller state is simply re-ranked,
-    which is cheaper than the extra broadcast stage.
+    committed batch of a :class:`~campaignlens.operators.versions.VersionLog` under
+    ``root``: it writes only the day's newest versions, never the whole state. A
+    rerun resumes at the first day after the last committed one, so a day is
+    never applied twice and a half-written day is written again. ``stop_after``
+    ends the run after that many batches (to stop and resume).
 
     Validation is applied when the fact is read from a state, so a newest
     version that fails validation removes its transaction and never lets an
     older version back. Returns the fact of the last committed state, which
-    equals the fact computed from all rows loaded so far.
+    equals the fact computed from all rows loaded so far;
+    :func:`fact_on_load_day` returns that of an earlier day.
     """
-    state_schema = batches.drop("load_day").schema
-    # One small row per calendar day of loading, with its number of versions.
-    sizes = {r[0]: r[1] for r in batches.groupBy("load_day").count().collect() if r[0] is not None}
-    days = sorted(sizes)
-    committed = _committed_days(spark, root, state_schema)
-    done_day = None
-    if committed is not None:
-        last = committed.select(F.max("load_day")).collect()
-        done_day = last[0][0] if last else None
-    state = (spark.read.schema(state_schema).parquet(f"{root}/state/load_day={done_day.isoformat()}")
-             if done_day is not None else None)
-    applied = 0
-    staged_so_far = 0
-    for day in days:
-        staged_so_far += sizes[day]
-        if done_day is not None and day <= done_day:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        batch = batches.filter(F.col("load_day") == F.lit(day)).drop("load_day")
-        merged = (keep_latest(batch, ["transaction_id"], "transaction_date") if state is None
-                  else merge_versions(state, batch, sizes[day] <= max_broadcast_rows
-                                      and staged_so_far > shuffle_state_below))
-        path = f"{root}/state/load_day={day.isoformat()}"
-        merged.write.mode("overwrite").parquet(path)
-        state = spark.read.schema(state_schema).parquet(path)
-        applied += 1
-    if state is None:
-        state = spark.createDataFrame([], state_schema)
-    return fact_from_state(state, customers, merchants, as_of)
+    log = _transaction_log(spark, batches.drop("load_day").schema, root, compact_every)
+    # One value per calendar day of loading.
+    days = sorted(r[0] for r in batches.select("load_day").distinct().collect())
+    pending = [day for day in days if log.last_batch is None or day.toordinal() > log.last_batch]
+    for day in pending[:stop_after]:
+        log.append(day.toordinal(), batches.filter(F.col("load_day") == F.lit(day)).drop("load_day"))
+    return fact_from_state(log.snapshot(), customers, merchants, as_of)
+
+
+def fact_on_load_day(spark: SparkSession, batches: DataFrame, customers: DataFrame, merchants: DataFrame,
+                     root: str, as_of: dt.datetime, day: dt.date) -> DataFrame:
+    """The fact as :func:`incremental_upsert` published it after load day ``day``."""
+    log = _transaction_log(spark, batches.drop("load_day").schema, root)
+    return fact_from_state(log.snapshot(before=day.toordinal() + 1), customers, merchants, as_of)
+
+
+def _transaction_log(spark: SparkSession, schema: StructType, root: str, compact_every: int = 50) -> VersionLog:
+    return VersionLog(spark, f"{root}/versions", "transaction_id", "transaction_date", schema, compact_every)

@@ -53,6 +53,13 @@ def materialize_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_partitions(df: DataFrame, path: str, *folders: str) -> DataFrame:
+    """Replace the Parquet table at ``path``, one folder per value of ``folders``, and return it."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(path)
+    # A declared schema keeps the folder columns' types, also in an empty table.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was ever written there.
 

@@ -58,25 +58,30 @@ def test_incremental_upsert_equals_rebuild_after_stop_and_resume(spark):
     merchants = spark.createDataFrame([], "merchant_id string, merchant_category string")
     root = tempfile.mkdtemp(prefix="incremental-")
     batches = history.stage_load_batches(r, os.path.join(root, "incoming"))
-    history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF, stop_after=2,
-                               shuffle_state_below=0)
-    assert len(os.listdir(os.path.join(root, "state"))) == 2
-    out = history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF, shuffle_state_below=0)
-    assert len(os.listdir(os.path.join(root, "state"))) == 4
+    run = lambda **kw: history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF,
+                                                  compact_every=2, **kw)
+    run(stop_after=2)
+    # A day that stopped while it was written: files, but no commit record.
+    half = batches.drop("load_day").limit(1).withColumn("transaction_id", F.lit("HALF"))
+    half.write.parquet(os.path.join(root, "versions", "deltas", str(dt.date(2026, 1, 3).toordinal())))
+    out = run()
+    deltas = [spark.read.parquet(os.path.join(root, "versions", "deltas", str(dt.date(2026, 1, day).toordinal()))).count()
+              for day in (1, 2, 3, 4)]
+    assert deltas == [2, 1, 1, 2]
+    second = history.fact_on_load_day(spark, batches, customers, merchants, root, AS_OF, dt.date(2026, 1, 2))
+    assert sorted((x.transaction_id, int(x.amount)) for x in second.collect()) == [("T1", 20), ("T2", 10)]
     rebuild = marts.fact_transaction(staging.stg_transactions(r.drop("load_ts"), AS_OF), customers, merchants)
     assert out.exceptAll(rebuild).count() == 0 and rebuild.exceptAll(out).count() == 0
     assert sorted(x.transaction_id for x in out.collect()) == ["T1", "T3"]
     assert out.filter(F.col("transaction_id") == "T1").collect()[0].amount == 20
 
 
-def test_merge_paths_agree(spark):
-    d = dt.datetime
-    state = spark.createDataFrame([("T1", d(2026, 1, 1)), ("T2", d(2026, 1, 1)), ("T3", d(2026, 1, 2))],
-                                  "transaction_id string, transaction_date timestamp_ntz")
-    batch = spark.createDataFrame([("T1", d(2026, 1, 5)), ("T3", d(2025, 1, 1)), ("T4", d(2026, 1, 3))],
-                                  "transaction_id string, transaction_date timestamp_ntz")
-    a = history.merge_versions(state, batch, True)
-    b = history.merge_versions(state, batch, False)
-    assert sorted(a.collect()) == sorted(b.collect())
-    assert sorted((r.transaction_id, r.transaction_date.day) for r in a.collect()) == \
-        [("T1", 5), ("T2", 1), ("T3", 2), ("T4", 3)]
+def test_incremental_upsert_without_rows_or_load_times(spark):
+    row = dict(customer_id="C", card_id="K", merchant_id="M", transaction_id="T1", amount="10", installments="1",
+               transaction_date="2026-01-01 10:00:00", transaction_status="approved", transaction_type="purchase")
+    customers = spark.createDataFrame([], "customer_id string, risk_segment string")
+    merchants = spark.createDataFrame([], "merchant_id string, merchant_category string")
+    for rows in ([], [row]):
+        root = tempfile.mkdtemp(prefix="incremental-")
+        batches = history.stage_load_batches(raw(spark, "raw_transactions", rows, load_ts=True), f"{root}/incoming")
+        assert history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF).count() == len(rows)
