@@ -1,5 +1,5 @@
 """Ready-to-run jobs: each takes a Spark session and the folder holding the raw
-extracts (``<table>.parquet``) and returns its result as a DataFrame.
+extracts (``<table>.parquet`` or ``<table>.csv``) and returns its result as a DataFrame.
 
 The extracts describe activity up to mid-2026, so jobs run as of
 ``RUN_AS_OF`` (2026-07-01 00:00:00), fixed once for every model of a job.
@@ -23,7 +23,7 @@ from campaignlens.plans.warehouse import (
     write_quality_report,
 )
 from campaignlens.settings import MAIN_CAMPAIGN, RAW_TABLES
-from campaignlens.sources.raw import load_raw_sources, read_raw_table, source_path, source_row_counts
+from campaignlens.sources.raw import load_raw_sources, read_extract, source_row_counts
 from campaignlens.sources.tables import fresh_path, materialize_table, write_partitioned
 
 RUN_AS_OF = dt.datetime(2026, 7, 1)
@@ -38,7 +38,7 @@ def _wh(spark: SparkSession, source_dir: str, *tables: str) -> Warehouse:
 
 def read_raw_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw customer extract as text with null tokens nulled."""
-    return read_raw_table(spark, source_path(source_dir, "raw_customers"), "raw_customers")
+    return read_extract(spark, source_dir, "raw_customers")
 
 
 def load_raw_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -422,8 +422,7 @@ def card_usage_anomalies(spark, source_dir):
 
 def late_arrival_report(spark, source_dir):
     """Rows loaded, late rows and worst lateness per load day."""
-    raw = read_raw_table(spark, source_path(source_dir, "raw_transactions"), "raw_transactions",
-                         keep_load_ts=True)
+    raw = read_extract(spark, source_dir, "raw_transactions", keep_load_ts=True)
     return loading.late_arrival_report(raw)
 
 
@@ -451,8 +450,7 @@ def write_partitioned_events(spark, source_dir):
 def incremental_upsert(spark, source_dir):
     """Transaction fact maintained one load day at a time; equals a full rebuild."""
     wh = _wh(spark, source_dir, "raw_customers", "raw_merchants")
-    raw = read_raw_table(spark, source_path(source_dir, "raw_transactions"), "raw_transactions",
-                         keep_load_ts=True)
+    raw = read_extract(spark, source_dir, "raw_transactions", keep_load_ts=True)
     root = fresh_path(spark, "fact_transaction_incremental")
     batches = history.stage_load_batches(raw, f"{root}/incoming")
     return history.incremental_upsert(spark, batches, wh.dim_customer, wh.dim_merchant, root, RUN_AS_OF)
@@ -467,9 +465,9 @@ def export_final_tables(spark, source_dir):
     return export_tables(tables, f"{root}/csv")
 
 
-def build_warehouse(spark, source_dir):
-    """Full refresh: cleaning, stored tables, CSV exports and the quality report."""
-    return _build_warehouse(spark, source_dir, fresh_path(spark, "warehouse"), RUN_AS_OF, MAIN_CAMPAIGN)
+def build_warehouse(spark, source_dir, as_of=RUN_AS_OF, campaign=MAIN_CAMPAIGN):
+    """Full refresh at a run time: cleaning, stored tables, CSV exports and the quality report."""
+    return _build_warehouse(spark, source_dir, fresh_path(spark, "warehouse"), as_of, campaign)
 
 
 # --- approximate dashboards, samples, groups and models --------------------------------
@@ -509,7 +507,7 @@ def conversion_propensity(spark, source_dir):
     """Conversion likelihood of each customer the main campaign addressed."""
     wh = _wh(spark, source_dir, *_MART_SOURCES)
     return analytics.conversion_propensity(wh.campaign_conversion_corrected, wh.transactions,
-                                           wh.dim_customer, wh.dim_campaign)
+                                           wh.dim_customer, wh.customer_history, wh.dim_campaign)
 
 
 def transaction_anomaly_flags(spark, source_dir):

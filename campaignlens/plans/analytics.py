@@ -11,6 +11,7 @@ from campaignlens.operators.graph import bipartite_components
 from campaignlens.operators.learning import kmeans_segments, logistic_scores
 from campaignlens.operators.sampling import bernoulli_sample, uniform_from_key
 from campaignlens.settings import MAIN_CAMPAIGN
+from campaignlens.sources.tables import fresh_path, materialize_table
 
 
 def approx_daily_reach(stg_events: DataFrame) -> DataFrame:
@@ -62,15 +63,16 @@ def customer_segments(profile: DataFrame, k: int = 4, seed: int = 7) -> DataFram
         F.log1p(F.col("total_amount").cast("double")).alias("f_spend"),
         F.log1p(F.col("purchases").cast("double")).alias("f_frequency"),
         F.col("recency_days").cast("double").alias("f_recency"))
+    feats = materialize_table(feats, fresh_path(feats.sparkSession, "segments"))
     seg = kmeans_segments(feats, ["f_spend", "f_frequency", "f_recency"], k, seed)
     return seg.select("customer_id", "recency_days", "purchases", "total_amount", "segment")
 
 
-def propensity_features(txns: DataFrame, customers: DataFrame, campaigns: DataFrame,
+def propensity_features(txns: DataFrame, customers: DataFrame, history: DataFrame, campaigns: DataFrame,
                         campaign_id: str, lookback_days: int = 90) -> DataFrame:
     """Per customer, behaviour in the ``lookback_days`` before the campaign starts:
     purchases, spend, instalment purchases, distinct merchants, days since the last
-    purchase, age and risk segment indicators."""
+    purchase, age, and the risk segment that ``history`` (type 2) gives for that start."""
     start = (campaigns.filter(F.col("campaign_id") == F.lit(campaign_id))
              .groupBy().agg(F.min("start_date").alias("s")))
     start_day = start.select("s").scalar()
@@ -85,8 +87,9 @@ def propensity_features(txns: DataFrame, customers: DataFrame, campaigns: DataFr
         F.count_if(F.col("installments") == 3).cast("double").alias("f_three_instalment_purchases"),
         F.count_distinct("merchant_id").cast("double").alias("f_merchants"),
         F.max("transaction_date").alias("_last"))
-    c = customers.select("customer_id", "birth_date", "risk_segment")
-    out = c.join(behaviour, "customer_id", "left")
+    segments = history.filter((F.col("valid_from") <= hi) & (F.col("valid_to").isNull() | (F.col("valid_to") > hi)))
+    out = (customers.select("customer_id", "birth_date").join(behaviour, "customer_id", "left")
+           .join(segments.select("customer_id", "risk_segment"), "customer_id", "left"))
     days_since = F.datediff(start_day, F.to_date("_last")).cast("double")
     age = (F.datediff(start_day, F.col("birth_date")).cast("double") / 365.25)
     feats = out.select(
@@ -105,8 +108,8 @@ PROPENSITY_FEATURES = ["f_purchases", "f_log_spend", "f_instalment_purchases", "
                        "f_risk_high", "f_risk_very_high"]
 
 
-def conversion_propensity(corrected: DataFrame, txns: DataFrame, customers: DataFrame, campaigns: DataFrame,
-                          campaign_id: str = MAIN_CAMPAIGN, holdout: float = 0.2, seed: int = 11) -> DataFrame:
+def conversion_propensity(corrected: DataFrame, txns: DataFrame, customers: DataFrame, history: DataFrame,
+                          campaigns: DataFrame, campaign_id: str = MAIN_CAMPAIGN, holdout: float = 0.2, seed: int = 11) -> DataFrame:
     """Score every customer the campaign addressed for likelihood to convert.
 
     A logistic regression is trained on the converted flags of the campaign's
@@ -116,10 +119,12 @@ def conversion_propensity(corrected: DataFrame, txns: DataFrame, customers: Data
     """
     cohort = corrected.filter(F.col("campaign_id") == F.lit(campaign_id)).select(
         "campaign_id", "customer_id", F.col("is_converted").cast("double").alias("label"))
-    feats = propensity_features(txns, customers, campaigns, campaign_id)
+    feats = propensity_features(txns, customers, history, campaigns, campaign_id)
     data = cohort.join(feats, "customer_id", "left").na.fill(0.0, PROPENSITY_FEATURES)
     data = data.withColumn("sample", F.when(uniform_from_key("customer_id", seed) < holdout, "holdout")
                            .otherwise("train"))
+    # Scaling, fitting and scoring each read the rows again.
+    data = materialize_table(data, fresh_path(data.sparkSession, "propensity"))
     scored = logistic_scores(data.filter(F.col("sample") == "train"), data, PROPENSITY_FEATURES, "label")
     return scored.select("campaign_id", "customer_id", F.col("propensity").cast("double").alias("propensity"),
                          F.col("label").cast("int").alias("is_converted"), "sample")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,15 +180,17 @@ def cast_failures(raws: Mapping[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for table in dict.fromkeys(t for t, _, _ in CAST_RULES):
-        rules = [(c, k) for t, c, k in CAST_RULES if t == table]
-        counts = raws[table].groupBy().agg(*[F.count_if(_fails(c, k)).alias(c) for c, k in rules])
-        for c, _ in rules:
-            parts.append(counts.select(F.lit(table).alias("source"), F.lit(c).alias("column_name"),
-                                       F.col(c).cast("bigint").alias("failures")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        checks = [(c, _fails(c, k)) for t, c, k in CAST_RULES if t == table]
+        parts.append(_count_each(raws[table], checks).select(
+            F.lit(table).alias("source"), F.col("name").alias("column_name"), F.col("n").alias("failures")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _count_each(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
+    """One row (name, n) per check: the rows that meet it, all counted in one pass."""
+    counts = df.groupBy().agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks])
+    pairs = [part for name, _ in checks for part in (F.lit(name), F.col(name))]
+    return counts.select(F.stack(F.lit(len(checks)), *pairs).alias("name", "n"))
 
 
 def _unknown_reference(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
@@ -222,10 +225,8 @@ def audit_raw_defects(raws: Mapping[str, DataFrame], as_of: dt.datetime) -> Data
     }
     parts: list[DataFrame] = []
     for table, checks in row_checks.items():
-        counts = raws[table].groupBy().agg(
-            *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks])
-        parts += [counts.select(F.lit(name).alias("defect"), F.lit(table).alias("source"),
-                                F.col(name).cast("bigint").alias("affected_rows")) for name, _ in checks]
+        parts.append(_count_each(raws[table], checks).select(
+            F.col("name").alias("defect"), F.lit(table).alias("source"), F.col("n").alias("affected_rows")))
 
     def repeated(df: DataFrame, key: str) -> DataFrame:
         dup = find_duplicate_keys(df.filter(F.col(key).isNotNull()), [key])

@@ -33,6 +33,7 @@ from campaignlens.settings import (
     TRANSACTION_STATUSES,
     TRANSACTION_TYPES,
 )
+from campaignlens.sources.tables import fresh_path, materialize_table
 
 
 def _as_date(as_of: dt.datetime | dt.date) -> dt.date:
@@ -178,39 +179,37 @@ def _rejects(raw: DataFrame, table: str, key: str, order_col: str, typed: list[C
     """Raw rows cleaning does not keep, with the first failing reason.
 
     Exact repeats are first collapsed to one row with their number of copies
-    (partial aggregation, so a hot group of copies is reduced inside each task,
-    and the extract is scanned once).
-    The version each key keeps is found as in the staging model (latest typed
-    value, then the other typed columns), with the raw text as a final
-    tie-break; it is a ``row_number() = 1`` filter, which Spark limits before the
-    shuffle. The other versions are found by an anti-join with the kept ones,
-    and copies are expanded back to rows in bounded chunks.
+    (partial aggregation, so a hot group of copies is reduced inside each task)
+    and stored, so the extract itself is scanned once. The version each key keeps
+    is found as in the staging model (latest typed value, then the other typed
+    columns), with the raw text as a final tie-break; it is a ``row_number() = 1``
+    filter, which Spark limits before the shuffle. Joined back by key, it tells
+    the superseded rows; copies are expanded back to rows at the end.
     """
+    spark = raw.sparkSession
     raw_cols = list(RAW_COLUMNS[table])
-    copies = (raw.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
-              .withColumn("reason", key_reason))
-    failed = copies.filter(F.col("reason").isNotNull())
-    copies = copies.filter(F.col("reason").isNull()).drop("reason")
+    copies = materialize_table(
+        raw.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_key_reason", key_reason),
+        fresh_path(spark, "copies"))
     typed_names = [f"_v_{c}" for c in raw_cols]
-    versions = copies.select(*raw_cols, "_copies", *[t.alias(n) for t, n in zip(typed, typed_names)])
+    versions = (copies.filter(F.col("_key_reason").isNull())
+                .select(*raw_cols, *[t.alias(n) for t, n in zip(typed, typed_names)]))
     order = latest_first(f"_v_{order_col}",
                          tie_cols=[n for n in typed_names if n not in (f"_v_{key}", f"_v_{order_col}")]
                          + [c for c in raw_cols if c != key])
-    kept = (rank_versions(versions, [key], order, "_rank").filter(F.col("_rank") == 1).drop("_rank"))
-    same_row = [F.col(f"_k_{c}").eqNullSafe(F.col(c)) for c in raw_cols]
-    kept_keys = kept.select(*[F.col(c).alias(f"_k_{c}") for c in raw_cols])
-    cond = F.col(key) == F.col(f"_k_{key}")
-    for c in same_row:
-        cond = cond & c
-    others = versions.join(kept_keys, cond, "left_anti")
-    superseded = (others.select(*raw_cols, "_copies")
-                  .unionByName(kept.filter(F.col("_copies") > 1)
-                               .select(*raw_cols, (F.col("_copies") - 1).alias("_copies")))
-                  .withColumn("reason", F.lit("superseded")))
-    kept_rejected = (kept.withColumn("reason", version_reason).filter(F.col("reason").isNotNull())
-                     .select(*raw_cols, F.lit(1).cast("long").alias("_copies"), "reason"))
-    rejected = failed.select(*raw_cols, "_copies", "reason").unionByName(superseded).unionByName(kept_rejected)
-    return expand_counts(rejected, "_copies").select(*raw_cols, "reason")
+    kept = (rank_versions(versions, [key], order, "_rank").filter(F.col("_rank") == 1)
+            .select(key, F.struct(*[c for c in raw_cols if c != key]).alias("_kept"),
+                    version_reason.alias("_version_reason")))
+    is_kept = F.struct(*[c for c in raw_cols if c != key]).eqNullSafe(F.col("_kept"))
+    part = lambda reason, n: F.struct(reason.alias("reason"), n.cast("long").alias("_copies"))
+    whole_group = F.coalesce(F.col("_key_reason"), F.when(~is_kept, F.lit("superseded")))
+    reasons = (F.when(whole_group.isNotNull(), F.array(part(whole_group, F.col("_copies"))))
+               .otherwise(F.array(part(F.lit("superseded"), F.col("_copies") - 1),
+                                  part(F.col("_version_reason"), F.lit(1)))))
+    rejected = (copies.join(kept, key, "left").select(*raw_cols, F.explode(reasons).alias("_part"))
+                .select(*raw_cols, "_part.*").filter(F.col("reason").isNotNull() & (F.col("_copies") > 0)))
+    stored = materialize_table(rejected, fresh_path(spark, "rejected-copies"))
+    return expand_counts(stored, "_copies").select(*raw_cols, "reason")
 
 
 def transaction_rejects(raw: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from campaignlens.settings import LOAD_TS, NULL_TOKENS, RAW_COLUMNS
 
@@ -73,7 +73,8 @@ def read_raw_table(spark: SparkSession, path: str, table: str,
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str | None = None,
-                 tokens: Iterable[str] = NULL_TOKENS, multi_line: bool = False) -> DataFrame:
+                 tokens: Iterable[str] = NULL_TOKENS, multi_line: bool = False,
+                 keep_load_ts: bool = False) -> DataFrame:
     """Read a headed CSV extract with every column as text, then null its tokens.
 
     Columns are bound by header name, never by position. ``multi_line`` allows
@@ -84,12 +85,21 @@ def read_raw_csv(spark: SparkSession, path: str, table: str | None = None,
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     if table is not None:
-        return select_raw(df, table)
+        if keep_load_ts and LOAD_TS in df.columns:
+            df = df.withColumn(LOAD_TS, F.col(LOAD_TS).try_cast("timestamp_ntz"))
+        return select_raw(df, table, keep_load_ts)
     return apply_null_tokens(df, df.columns, tokens)
 
 
-def source_path(source_dir: str, table: str) -> str:
-    return f"{source_dir.rstrip('/')}/{table}.parquet"
+def read_extract(spark: SparkSession, source_dir: str, table: str, keep_load_ts: bool = False) -> DataFrame:
+    """Read ``<table>.parquet`` of a folder of extracts, or else ``<table>.csv``."""
+    path = f"{source_dir.rstrip('/')}/{table}"
+    try:
+        return read_raw_table(spark, f"{path}.parquet", table, keep_load_ts)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_raw_csv(spark, f"{path}.csv", table, keep_load_ts=keep_load_ts)
 
 
 def load_raw_sources(spark: SparkSession, source_dir: str,
@@ -102,9 +112,9 @@ def load_raw_sources(spark: SparkSession, source_dir: str,
     loaded: dict[str, DataFrame] = {}
     for table in tables:
         try:
-            df = read_raw_table(spark, source_path(source_dir, table), table, keep_load_ts)
+            df = read_extract(spark, source_dir, table, keep_load_ts)
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             log.warning("raw source %s is missing in %s; skipped", table, source_dir)
             continue

@@ -43,8 +43,6 @@ def _check(spark, source_dir: str, name: str):
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_oracle_small(spark, small_dir, name):
-    if name == "incremental_upsert":
-        pytest.skip("replayed day by day in test_history")
     _check(spark, small_dir, name)
 
 
