@@ -186,11 +186,10 @@ def _rejects(raw: DataFrame, table: str, key: str, order_col: str, typed: list[C
     filter, which Spark limits before the shuffle. Joined back by key, it tells
     the superseded rows; copies are expanded back to rows at the end.
     """
-    spark = raw.sparkSession
     raw_cols = list(RAW_COLUMNS[table])
     copies = materialize_table(
         raw.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_key_reason", key_reason),
-        fresh_path(spark, "copies"))
+        fresh_path(raw.sparkSession, "copies"))
     typed_names = [f"_v_{c}" for c in raw_cols]
     versions = (copies.filter(F.col("_key_reason").isNull())
                 .select(*raw_cols, *[t.alias(n) for t, n in zip(typed, typed_names)]))
@@ -208,8 +207,7 @@ def _rejects(raw: DataFrame, table: str, key: str, order_col: str, typed: list[C
                                   part(F.col("_version_reason"), F.lit(1)))))
     rejected = (copies.join(kept, key, "left").select(*raw_cols, F.explode(reasons).alias("_part"))
                 .select(*raw_cols, "_part.*").filter(F.col("reason").isNotNull() & (F.col("_copies") > 0)))
-    stored = materialize_table(rejected, fresh_path(spark, "rejected-copies"))
-    return expand_counts(stored, "_copies").select(*raw_cols, "reason")
+    return expand_counts(rejected, "_copies").select(*raw_cols, "reason")
 
 
 def transaction_rejects(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
