@@ -14,10 +14,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.operators.joins import keep_referenced
-from campaignlens.plans import analytics, history, loading, marts, quality, reports, staging
+from campaignlens.plans import (
+    analytics,
+    contacts,
+    history,
+    loading,
+    marts,
+    outcomes,
+    progress,
+    quality,
+    reports,
+    staging,
+)
 from campaignlens.plans.warehouse import (
     Warehouse,
     build_warehouse as _build_warehouse,
+    campaign_customer_report as _campaign_customer_report,
     export_tables,
     store_final_tables,
     write_quality_report,
@@ -470,6 +482,12 @@ def build_warehouse(spark, source_dir, as_of=RUN_AS_OF, campaign=MAIN_CAMPAIGN):
     return _build_warehouse(spark, source_dir, fresh_path(spark, "warehouse"), as_of, campaign)
 
 
+def campaign_customer_report(spark, source_dir, campaign=MAIN_CAMPAIGN, as_of=RUN_AS_OF):
+    """Full run over a folder of extracts at a run time: one campaign's customers with region,
+    city, risk segment and conversion."""
+    return _campaign_customer_report(spark, source_dir, fresh_path(spark, "campaign_report"), campaign, as_of)
+
+
 # --- approximate dashboards, samples, groups and models --------------------------------
 
 def approx_daily_reach(spark, source_dir):
@@ -524,3 +542,51 @@ def conversion_by_campaign_segment(spark, source_dir):
     """Conversion per campaign and customer risk segment."""
     wh = _wh(spark, source_dir, *_MART_SOURCES)
     return reports.conversion_by_campaign_segment(wh.campaign_conversion_corrected, wh.dim_customer)
+
+
+# --- contacts and what follows them -----------------------------------------------------
+
+def contact_pressure(spark, source_dir):
+    """Reaction to campaign messages by the number of messages shortly before."""
+    return contacts.contact_pressure(_wh(spark, source_dir, "raw_campaign_events").stg_campaign_events, RUN_AS_OF)
+
+
+def last_touch_attribution(spark, source_dir):
+    """Each purchase credited to the customer's last campaign contact before it."""
+    wh = _wh(spark, source_dir, "raw_transactions", "raw_campaign_events")
+    return contacts.last_touch_attribution(wh.approved_transactions, wh.stg_campaign_events, RUN_AS_OF)
+
+
+def campaign_target_fit(spark, source_dir):
+    """Per campaign, reached customers with and without a card of its target product."""
+    wh = _wh(spark, source_dir, *_MART_SOURCES, "raw_cards")
+    return contacts.campaign_target_fit(wh.campaign_conversion_corrected, wh.stg_campaign_events, wh.stg_cards,
+                                        wh.dim_campaign, RUN_AS_OF)
+
+
+def campaign_repeat_purchase(spark, source_dir):
+    """Share of each campaign's converted customers who buy again after it ends."""
+    wh = _wh(spark, source_dir, *_MART_SOURCES)
+    return outcomes.campaign_repeat_purchase(wh.campaign_conversion_corrected, wh.approved_transactions,
+                                             wh.dim_campaign, RUN_AS_OF)
+
+
+def merchant_campaign_uplift(spark, source_dir):
+    """Growth of reached customers' daily spend during each campaign, per merchant category."""
+    wh = _wh(spark, source_dir, *_MART_SOURCES)
+    return outcomes.merchant_campaign_uplift(wh.campaign_conversion_corrected, wh.transactions, wh.dim_campaign,
+                                             RUN_AS_OF)
+
+
+def card_activation_lag(spark, source_dir):
+    """Days from card creation to first use, per card type and month of creation."""
+    wh = _wh(spark, source_dir, "raw_cards", "raw_transactions")
+    return outcomes.card_activation_lag(wh.stg_cards, wh.approved_transactions)
+
+
+def campaign_daily_progress(spark, source_dir):
+    """What each morning's run would have reported per campaign."""
+    events, txns = (read_extract(spark, source_dir, t, keep_load_ts=True)
+                    for t in ("raw_campaign_events", "raw_transactions"))
+    return progress.campaign_daily_progress(events, txns, _wh(spark, source_dir, "raw_campaigns").dim_campaign,
+                                            RUN_AS_OF)

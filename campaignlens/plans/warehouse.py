@@ -282,3 +282,26 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
                                     stored["fact_campaign_event"], as_of)
     write_quality_report(report, f"{out_dir}/quality_report")
     return _count_tables(spark, stored)
+
+
+def campaign_customer_report(spark: SparkSession, source_dir: str, out_dir: str, campaign: str,
+                             as_of: dt.datetime) -> DataFrame:
+    """Run every model over a folder of extracts and report one campaign's customers.
+
+    All seven extracts are cleaned and the dimensions, facts and conversion marts stored
+    under ``out_dir``. The report is the campaign's part of the corrected mart, each
+    customer with region, city and risk segment (null when missing from the dimension).
+    Under a repeated campaign id a purchase in any of its periods counts once.
+    """
+    wh = Warehouse.from_directory(spark, source_dir, as_of, main_campaign=campaign)
+    run_concurrently({name: (lambda name=name: materialize_table(getattr(wh, name), f"{out_dir}/{name}"))
+                      for name in ("stg_accounts", "stg_cards")})
+    stored = store_final_tables(wh, out_dir, require_unique_campaigns=False)
+    corrected = materialize_table(
+        marts.campaign_conversion_corrected(stored["fact_campaign_event"], stored["fact_transaction"],
+                                            stored["dim_campaign"], as_of, wh.installments),
+        f"{out_dir}/campaign_conversion_corrected")
+    profile = stored["dim_customer"].select("customer_id", "region", "city", "risk_segment")
+    return (corrected.filter(F.col("campaign_id") == campaign).join(profile, "customer_id", "left")
+            .select("customer_id", "region", "city", "risk_segment", "is_interacted", "is_converted",
+                    "total_3csi_amount", "total_3csi_transactions", "avg_ticket_3csi"))

@@ -77,11 +77,12 @@ def read_raw_csv(spark: SparkSession, path: str, table: str | None = None,
                  keep_load_ts: bool = False) -> DataFrame:
     """Read a headed CSV extract with every column as text, then null its tokens.
 
-    Columns are bound by header name, never by position. ``multi_line`` allows
-    quoted line breaks but stops a file from being split across tasks.
+    Columns are bound by header name, never by position; files of one extract whose
+    headers differ fail the read. ``multi_line`` allows quoted line breaks but stops a
+    file from being split across tasks.
     """
     df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("escape", '"').option("multiLine", multi_line)
+          .option("escape", '"').option("multiLine", multi_line).option("enforceSchema", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     if table is not None:
@@ -92,14 +93,18 @@ def read_raw_csv(spark: SparkSession, path: str, table: str | None = None,
 
 
 def read_extract(spark: SparkSession, source_dir: str, table: str, keep_load_ts: bool = False) -> DataFrame:
-    """Read ``<table>.parquet`` of a folder of extracts, or else ``<table>.csv``."""
+    """Read ``<table>.parquet`` of a folder of extracts, or else ``<table>.csv``.
+
+    CSV values may hold quoted line breaks, so one task reads each CSV file: deliver a
+    large extract as a folder of several files.
+    """
     path = f"{source_dir.rstrip('/')}/{table}"
     try:
         return read_raw_table(spark, f"{path}.parquet", table, keep_load_ts)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return read_raw_csv(spark, f"{path}.csv", table, keep_load_ts=keep_load_ts)
+        return read_raw_csv(spark, f"{path}.csv", table, multi_line=True, keep_load_ts=keep_load_ts)
 
 
 def load_raw_sources(spark: SparkSession, source_dir: str,
