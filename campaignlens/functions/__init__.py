@@ -13,9 +13,8 @@ from campaignlens.functions.parsing import (
     parse_timestamp,
     timestamp_literal,
 )
-from campaignlens.functions.text import null_tokens_to_null
 
 __all__ = [
     "hours_between", "percentage", "ratio_or_zero", "is_plain_number", "parse_date",
-    "parse_decimal", "parse_rounded_int", "parse_timestamp", "timestamp_literal", "null_tokens_to_null",
+    "parse_decimal", "parse_rounded_int", "parse_timestamp", "timestamp_literal",
 ]

@@ -32,8 +32,3 @@ def wall_seconds(ts: Column) -> Column:
     clock alone: the session time zone and its clock changes play no part."""
     return (F.unix_date(ts.cast("date")).cast("bigint") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
             + F.second(ts))
-
-
-def safe_percentage(numerator: Column, denominator: Column) -> Column:
-    """Alias of :func:`percentage`: a ``SAFE_DIVIDE``-style rate times 100."""
-    return percentage(numerator, denominator)

@@ -8,12 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_cohort(df: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
-    """Distinct key combinations among rows meeting ``condition``."""
-    rows = df if condition is None else df.filter(condition)
-    return rows.select(*keys).distinct()
-
-
 def any_flag(condition: Column) -> Column:
     """Aggregate: 1 if any row in the group meets ``condition``, else 0."""
     return F.max(F.when(condition, F.lit(1)).otherwise(F.lit(0)))

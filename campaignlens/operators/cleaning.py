@@ -12,21 +12,6 @@ from campaignlens.functions.parsing import parse_date, parse_decimal, parse_roun
 from campaignlens.sources.tables import fresh_path, materialize_table
 
 
-def project_columns(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """Select, rename (via ``Column.alias``) and add constant columns."""
-    return df.select(*columns)
-
-
-def drop_missing(df: DataFrame, cols: Iterable[str], empty: bool = False) -> DataFrame:
-    """Drop rows lacking a value in any of ``cols``; with ``empty`` also reject ''."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-        if empty:
-            cond = cond & (F.col(c) != "")
-    return df.filter(cond)
-
-
 def real_id(col: str, sentinel: str | None = None) -> Column:
     """True for a present id that is not the entity's placeholder (exact match)."""
     cond = F.col(col).isNotNull()
@@ -43,11 +28,6 @@ def drop_sentinel_keys(df: DataFrame, sentinels: dict[str, str]) -> DataFrame:
     return df.filter(cond)
 
 
-def drop_id_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Drop rows whose id starts with ``prefix`` (test records); null ids also drop."""
-    return df.filter(~F.col(col).startswith(prefix))
-
-
 def keep_accepted_values(df: DataFrame, domains: dict[str, Iterable[str]]) -> DataFrame:
     """Keep rows whose columns take one of their listed values; null fails."""
     cond = F.lit(True)

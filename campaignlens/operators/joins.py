@@ -41,12 +41,6 @@ def enrich_with_dimension(fact: DataFrame, dim: DataFrame, key: str,
     return joined.drop("_dim_key")
 
 
-def join_dimension(df: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
-    """Inner equi-join; rows without a dimension match disappear."""
-    side = dim.select(key, *attrs)
-    return df.join(side, key, "inner")
-
-
 def find_orphans(child: DataFrame, parent: DataFrame, key: str,
                  parent_key: str | None = None) -> DataFrame:
     """Child rows whose key matches no parent key; a null key is an orphan."""
@@ -63,14 +57,6 @@ def keep_referenced(child: DataFrame, parent: DataFrame, key: str,
     return child.join(keys, child[key] == keys["_parent_key"], "left_semi")
 
 
-def flag_membership(df: DataFrame, members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add an int column ``name``: 1 when the row's keys occur in ``members``, else 0."""
-    marks = members.select(*keys).distinct().withColumn("_member", F.lit(1))
-    return (df.join(marks, list(keys), "left")
-            .withColumn(name, F.coalesce(F.col("_member"), F.lit(0)))
-            .drop("_member"))
-
-
 def _expanded_days(periods: DataFrame, keys: Sequence[str], start_col: str, end_col: str,
                    whole_last_day: bool) -> DataFrame:
     start, end = F.col(start_col), F.col(end_col)
@@ -134,22 +120,6 @@ def in_period(ts: Column, start: Column, end: Column, whole_last_day: bool = Tru
     return (ts >= lo) & (ts <= end.cast("timestamp_ntz"))
 
 
-def match_campaign_periods(txns: DataFrame, campaigns: DataFrame, whole_last_day: bool = False) -> DataFrame:
-    """Each transaction paired with every campaign whose period holds it (adds campaign_id).
-
-    By default the period ends at the end date's 00:00:00, as a timestamp
-    compared with a date does; ``whole_last_day`` includes the whole last day.
-    """
-    return period_join(txns, "transaction_date", campaigns, ["campaign_id"], "start_date", "end_date",
-                       whole_last_day=whole_last_day)
-
-
-def attach_cohort_events(cohort: DataFrame, events: DataFrame,
-                         keys: Sequence[str] = ("campaign_id", "customer_id")) -> DataFrame:
-    """One-to-many left join of a (campaign, customer) cohort to its events."""
-    return cohort.join(events, list(keys), "left")
-
-
 def lookup_campaign_period(cohort: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add each row's campaign start_date and end_date (null when the campaign is unknown)."""
     return cohort.join(campaigns.select("campaign_id", "start_date", "end_date"), "campaign_id", "left")

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.arithmetic import ratio_or_zero
-from campaignlens.functions.parsing import parse_decimal, parse_rounded_int, timestamp_literal
 from campaignlens.operators.aggregates import any_flag
+from campaignlens.operators.cleaning import cast_numeric, drop_future_rows, filter_transactions
 from campaignlens.operators.joins import enrich_with_dimension, period_join
-from campaignlens.settings import CAMPAIGN_INSTALLMENTS, INTERACTION_TYPES, MAIN_CAMPAIGN
+from campaignlens.settings import CAMPAIGN_INSTALLMENTS, INTERACTION_TYPES, MAIN_CAMPAIGN, RAW_COLUMNS
 
 CUSTOMER_COLUMNS = ["customer_id", "created_at", "birth_date", "gender", "region", "city",
                     "customer_status", "risk_segment", "income_range"]
@@ -64,11 +64,8 @@ def approved_transactions(stg: DataFrame, merchants: DataFrame | None = None) ->
     the customer's segment use it and skip a shuffle of all transactions on the
     customer key.
     """
-    approved = stg.filter(F.col("transaction_status") == "approved").select(
-        "transaction_id", "customer_id", "card_id", "merchant_id", "transaction_date",
-        parse_decimal("amount").alias("amount"), "currency",
-        parse_rounded_int("installments").alias("installments"),
-        "transaction_status", "transaction_type")
+    approved = cast_numeric(filter_transactions(stg, status="approved").select(*RAW_COLUMNS["raw_transactions"]),
+                            decimals=["amount"], integers=["installments"])
     if merchants is None:
         return approved
     return enrich_with_dimension(approved, merchants, "merchant_id",
@@ -183,7 +180,7 @@ def qualifying_purchases(txns: DataFrame, installments: int = CAMPAIGN_INSTALLME
 
 def dated_events(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Events with a known date no later than ``as_of``."""
-    return events.filter(F.col("event_date").isNotNull() & (F.col("event_date") <= timestamp_literal(as_of)))
+    return drop_future_rows(events, "event_date", as_of)
 
 
 def campaign_transactions(txns: DataFrame, campaigns: DataFrame,

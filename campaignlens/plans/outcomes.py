@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions.arithmetic import wall_seconds
 from campaignlens.functions.parsing import timestamp_literal
+from campaignlens.operators.aggregates import conditional_sum
 from campaignlens.operators.joins import day_join, period_join
 from campaignlens.plans.reports import purchases
 
@@ -59,7 +60,7 @@ def merchant_campaign_uplift(corrected: DataFrame, txns: DataFrame, campaigns: D
     during = F.col("during")
 
     def amount(side) -> F.Column:
-        return F.coalesce(F.sum(F.when(side, F.col("amount"))), F.lit(0)).cast("decimal(38,3)")
+        return conditional_sum(F.col("amount"), side).cast("decimal(38,3)")
 
     spend = (day_join(bought, "transaction_date", calendar.withColumn("_full_day", F.lit(True)))
              .join(corrected.select("campaign_id", "customer_id"), ["campaign_id", "customer_id"], "left_semi")
@@ -99,7 +100,7 @@ def card_activation_lag(cards: DataFrame, txns: DataFrame) -> DataFrame:
 
     lower, upper = F.floor((F.col("used") + 1) / 2), F.floor(F.col("used") / 2) + 1
     first_month = txns.select(F.trunc(F.min("transaction_date"), "month")).scalar()
-    activated = F.coalesce(F.sum(F.when(F.col("lag").isNotNull(), F.col("n"))), F.lit(0))
+    activated = conditional_sum(F.col("n"), F.col("lag").isNotNull())
     return (ranked.groupBy(*group)
             .agg(F.sum("n").alias("cards"), activated.alias("activated"),
                  F.sum(F.col("lag") * F.col("n")).alias("total"), lag_at(lower).alias("lo"), lag_at(upper).alias("hi"))

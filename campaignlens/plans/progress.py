@@ -13,8 +13,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlens.functions.parsing import parse_decimal, parse_rounded_int
-from campaignlens.operators.cleaning import keep_latest, latest_first, rank_versions
+from campaignlens.operators.cleaning import (
+    cast_numeric,
+    filter_transactions,
+    keep_latest,
+    latest_first,
+    rank_versions,
+)
 from campaignlens.operators.joins import period_join
 from campaignlens.plans.marts import dated_events, qualifying_purchases
 from campaignlens.plans.staging import (
@@ -79,9 +84,8 @@ def campaign_daily_progress(raw_events: DataFrame, raw_txns: DataFrame, campaign
                           .select(*_event_columns(), since), "event_id", "event_date")
     txns = newest_spans(raw_txns.filter(transaction_keys_ok() & F.col(LOAD_TS).isNotNull())
                         .select(*_transaction_columns(), since), "transaction_id", "transaction_date")
-    approved = (txns.filter(transaction_valid(as_of) & (F.col("transaction_status") == "approved"))
-                .withColumn("amount", parse_decimal("amount"))
-                .withColumn("installments", parse_rounded_int("installments")))
+    approved = cast_numeric(filter_transactions(txns.filter(transaction_valid(as_of)), status="approved"),
+                            decimals=["amount"], integers=["installments"])
     bought = period_join(qualifying_purchases(approved, installments)
                          .select("customer_id", "transaction_date", "amount", "since", "until"),
                          "transaction_date", campaigns, ["campaign_id"], "start_date", "end_date")

@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions.arithmetic import hours_between, percentage
-from campaignlens.functions.parsing import parse_decimal, timestamp_literal
-from campaignlens.operators.aggregates import spend_summary, top_k
+from campaignlens.functions.parsing import parse_decimal
+from campaignlens.operators.aggregates import conditional_distinct_count, spend_summary, top_k
+from campaignlens.operators.cleaning import filter_period, filter_transactions
 from campaignlens.operators.joins import period_join
 from campaignlens.plans.marts import dated_events, qualifying_purchases
 from campaignlens.settings import CAMPAIGN_INSTALLMENTS, MAIN_CAMPAIGN
 
 
 def _distinct_if(flag: str) -> Column:
-    return F.count_distinct(F.when(F.col(flag) == 1, F.col("customer_id")))
+    return conditional_distinct_count(F.col("customer_id"), F.col(flag) == 1)
 
 
 def _campaign_rows(mart: DataFrame, campaign_id: str) -> DataFrame:
@@ -81,10 +82,8 @@ def top_merchants(txns: DataFrame, merchants: DataFrame, start: dt.date, end: dt
                   installments: int = CAMPAIGN_INSTALLMENTS, k: int = 10) -> DataFrame:
     """Merchant names with the most approved ``installments``-instalment spend from
     ``start`` 00:00:00 to ``end`` 00:00:00 inclusive, any type; same names merge."""
-    lo, hi = dt.datetime.combine(start, dt.time()), dt.datetime.combine(end, dt.time())
-    rows = txns.filter(F.col("transaction_date").between(timestamp_literal(lo), timestamp_literal(hi))
-                       & (F.col("installments") == installments)
-                       & (F.col("transaction_status") == "approved"))
+    rows = filter_transactions(filter_period(txns, "transaction_date", start, end), status="approved",
+                               installments=installments)
     named = rows.join(merchants.select("merchant_id", "merchant_name"), "merchant_id", "inner")
     summary = spend_summary(named, ["merchant_name"])
     return top_k(summary, "total_amount", k, ["merchant_name"])

@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions.parsing import parse_date, parse_timestamp, timestamp_literal
 from campaignlens.operators.aggregates import expand_counts
-from campaignlens.operators.cleaning import keep_latest, latest_first, rank_versions, real_id
+from campaignlens.operators.cleaning import (
+    cast_temporal,
+    drop_sentinel_keys,
+    keep_accepted_values,
+    keep_latest,
+    keep_valid_periods,
+    latest_first,
+    normalize_case,
+    rank_versions,
+    real_id,
+)
 from campaignlens.settings import (
     ACCOUNT_SENTINEL,
     ACCOUNT_STATUSES,
@@ -111,7 +121,7 @@ def stg_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
 
     A future ``created_at`` is kept; status and creation time are not validated.
     """
-    keyed = raw.filter(real_id("customer_id", CUSTOMER_SENTINEL))
+    keyed = drop_sentinel_keys(raw, {"customer_id": CUSTOMER_SENTINEL})
     latest = keep_latest(keyed.select(*_customer_columns()), ["customer_id"], "created_at")
     return latest.filter(F.col("birth_date").isNotNull()
                          & (F.col("birth_date") <= F.lit(_as_date(as_of))))
@@ -119,17 +129,17 @@ def stg_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def stg_accounts(raw: DataFrame) -> DataFrame:
     """Latest version per account with a real owner; dropped unless its status is known."""
-    keyed = raw.filter(real_id("account_id", ACCOUNT_SENTINEL) & real_id("customer_id", CUSTOMER_SENTINEL))
+    keyed = drop_sentinel_keys(raw, {"account_id": ACCOUNT_SENTINEL, "customer_id": CUSTOMER_SENTINEL})
     latest = keep_latest(keyed.select(*_account_columns()), ["account_id"], "created_at")
-    return latest.filter(F.col("status").isin(list(ACCOUNT_STATUSES)))
+    return keep_accepted_values(latest, {"status": ACCOUNT_STATUSES})
 
 
 def stg_cards(raw: DataFrame) -> DataFrame:
     """Latest version per card with real customer and account; dropped unless its status is known."""
-    keyed = raw.filter(real_id("card_id", CARD_SENTINEL) & real_id("customer_id", CUSTOMER_SENTINEL)
-                       & real_id("account_id", ACCOUNT_SENTINEL))
+    keyed = drop_sentinel_keys(raw, {"card_id": CARD_SENTINEL, "customer_id": CUSTOMER_SENTINEL,
+                                     "account_id": ACCOUNT_SENTINEL})
     latest = keep_latest(keyed.select(*_card_columns()), ["card_id"], "created_at")
-    return latest.filter(F.col("status").isin(list(CARD_STATUSES)))
+    return keep_accepted_values(latest, {"status": CARD_STATUSES})
 
 
 def stg_transactions(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -145,7 +155,7 @@ def stg_transactions(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def stg_merchants(raw: DataFrame) -> DataFrame:
     """One row per merchant id: the greatest name (code-point order, null names last)."""
-    keyed = raw.filter(real_id("merchant_id", MERCHANT_SENTINEL))
+    keyed = drop_sentinel_keys(raw, {"merchant_id": MERCHANT_SENTINEL})
     typed = keyed.select("merchant_id", "merchant_name",
                          F.lower("merchant_category").alias("merchant_category"), "region", "city")
     return keep_latest(typed, ["merchant_id"], "merchant_name")
@@ -153,13 +163,10 @@ def stg_merchants(raw: DataFrame) -> DataFrame:
 
 def stg_campaigns(raw: DataFrame) -> DataFrame:
     """Campaigns with a real id and ordered, parseable dates. Not deduplicated."""
-    typed = raw.filter(real_id("campaign_id", CAMPAIGN_SENTINEL)).select(
-        "campaign_id", "campaign_name", parse_date("start_date").alias("start_date"),
-        parse_date("end_date").alias("end_date"),
-        F.lower("campaign_type").alias("campaign_type"),
-        F.lower("target_product").alias("target_product"))
-    return typed.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                        & (F.col("start_date") <= F.col("end_date")))
+    keyed = drop_sentinel_keys(raw, {"campaign_id": CAMPAIGN_SENTINEL}).select(*RAW_COLUMNS["raw_campaigns"])
+    typed = cast_temporal(normalize_case(keyed, lower=["campaign_type", "target_product"]),
+                          dates=["start_date", "end_date"])
+    return keep_valid_periods(typed, "start_date", "end_date")
 
 
 def stg_campaign_events(raw: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignlens.settings import LOAD_TS, NULL_TOKENS, RAW_COLUMNS
+from campaignlens.sources.tables import publish_view
 
 log = logging.getLogger(__name__)
 
@@ -123,8 +124,7 @@ def load_raw_sources(spark: SparkSession, source_dir: str,
                 raise
             log.warning("raw source %s is missing in %s; skipped", table, source_dir)
             continue
-        df.createOrReplaceTempView(table)
-        loaded[table] = df
+        loaded[table] = publish_view(df, table)
     return loaded
 
 

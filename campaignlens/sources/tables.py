@@ -40,13 +40,6 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/campaignlens/{name}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable directory to write to."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{work_dir(spark)}/campaignlens/checkpoints")
-
-
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the stored table."""
     df.write.mode("overwrite").parquet(path)
@@ -126,6 +119,6 @@ def write_text_report(report: DataFrame, path: str, order_col: str, line: F.Colu
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a cleaned table to SQL under ``name`` without storing it."""
+    """Expose a table to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
     return df
