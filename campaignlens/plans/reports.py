@@ -59,8 +59,9 @@ def conversion_by_attribute(mart: DataFrame, customers: DataFrame, attribute: st
     dimension drop out and a null attribute is its own group. Best rate first."""
     rows = _campaign_rows(mart, campaign_id).join(customers.select("customer_id", attribute),
                                                  "customer_id", "inner")
-    grouped = rows.groupBy(attribute).agg(_distinct_if("is_impacted").alias("impacted"),
-                                          _distinct_if("is_converted").alias("converted"))
+    # The mart has one row per customer of a campaign, so sums count distinct customers.
+    grouped = rows.groupBy(attribute).agg(F.sum("is_impacted").cast("bigint").alias("impacted"),
+                                          F.sum("is_converted").cast("bigint").alias("converted"))
     out = grouped.select(attribute, "impacted", "converted",
                          percentage(F.col("converted"), F.col("impacted")).alias("conversion_rate"))
     return out.orderBy(F.col("conversion_rate").desc_nulls_last(), F.col(attribute).asc_nulls_last())
