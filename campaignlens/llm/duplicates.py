@@ -2,14 +2,18 @@
 
 Similarity is the weighted Jaccard similarity of five-word runs, weighted by how
 often a text repeats them. Equal texts count as one. Texts that agree in all
-coordinates of a band share a bucket. A bucket is never expanded into pairs: its
-most central text (the one that meets most others over all its buckets) is
-compared with the rest, and later rounds do the same for those that are still
-apart.
+coordinates of a band share a bucket. First a bucket's most central text (the one
+that meets most others over all its buckets) is compared with the rest, and later
+rounds do the same for those that are still apart; that joins large groups of
+copies without forming their pairs. Then every text outside the central text's
+class is compared with all texts of its bucket that are not in its own class, so
+no candidate is left out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +30,8 @@ from campaignlens.sources.tables import fresh_path, materialize_table
 BANDS, BAND_ROWS = 25, 5
 #: Pairs whose sketches promise less are not compared: four standard errors below the threshold.
 SKETCH_MARGIN = 0.15
+#: Texts of a bucket that are compared in one piece of work.
+PART_TEXTS = 256
 SIGNATURE = StructType([StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType())])
 
 
@@ -55,12 +61,50 @@ def signature_of(texts: pa.Array) -> pa.Array:
          pa.compute.if_else(gone, nothing.cast(pa.binary()), bytes_.cast(pa.binary()))], ["bands", "sketch"])
 
 
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
+
+
+def _estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    same = (a == b).mean(axis=-1)
+    return (same - 1 / 256) / (1 - 1 / 256)
+
+
 @F.arrow_udf(DoubleType())
 def sketched_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     """Column function: similarity as the sketches estimate it."""
-    as_bytes = lambda x: np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
-    same = (as_bytes(a) == as_bytes(b)).mean(axis=1)
-    return pa.array((same - 1 / 256) / (1 - 1 / 256))
+    return pa.array(_estimate(_sketches(a), _sketches(b)))
+
+
+def _likely_pairs(least: float):
+    """Pairs of a guest and another text of the same part and another class whose sketches promise ``least``.
+
+    Reads rows of (band, part, guest, key, component, sketch), sorted by band and part.
+    """
+    def pairs_of(part: pa.Table) -> Iterator[pa.RecordBatch]:
+        guest, keys, classes = (part.column(c).to_numpy() for c in ("guest", "key", "component"))
+        sketches = _sketches(part.column("sketch"))
+        hosts = np.flatnonzero(~guest)
+        for at in np.flatnonzero(guest):
+            others = hosts[classes[hosts] != classes[at]]
+            found = keys[others[_estimate(sketches[others], sketches[at]) >= least]]
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, keys[at])),
+                                                  pa.array(np.maximum(found, keys[at]))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            band, part = rows.column("band").to_numpy(), rows.column("part").to_numpy()
+            starts = np.r_[0, np.flatnonzero((band[1:] != band[:-1]) | (part[1:] != part[:-1])) + 1]
+            for start, end in zip(starts[:-1], starts[1:]):
+                yield from pairs_of(rows.slice(start, end - start))
+            held = rows.slice(starts[-1])  # the last part may go on in the next batch
+        if held is not None:
+            yield from pairs_of(held)
+    return run
 
 
 @F.arrow_udf(DoubleType())
@@ -96,37 +140,55 @@ def similar_texts(texts: DataFrame, signed: DataFrame, threshold: float, rounds:
     """
     spark = signed.sparkSession
     store = lambda df: materialize_table(df, fresh_path(spark, "duplicates"))
+    sketch = lambda side: signed.select(F.col("key").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    least = threshold - SKETCH_MARGIN
+
+    def links_of(likely: DataFrame) -> DataFrame:
+        needed = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        wanted = may_hold(broadcast_bitmap(needed, "key"))
+        known = store(texts.filter(wanted("key")).dropDuplicates(["key"]))
+        text = lambda side: known.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}"))
+        return store(likely.join(text("a"), "a").join(text("b"), "b")
+                     .filter(text_similarity("text_a", "text_b") >= threshold).select("a", "b"))
+
     members = signed.select("key", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = store(members.join(crowded, "band"))
     centrality = members.groupBy("key").agg(F.sum("n").alias("meets"))
-    members = store(members.join(centrality, "key").select("band", "key", "meets"))
+    members = store(members.join(centrality, "key").select("band", "key", "meets", "n"))
     found, tried, apart = None, None, members.withColumn("component", F.col("key"))
     for _ in range(rounds):
         leaders = apart.groupBy("band").agg(F.max(F.struct("meets", "key", "component")).alias("lead"))
         pairs = (apart.join(leaders, "band").filter("component != lead.component")
-                 .select(F.col("lead.key").alias("a"), F.col("key").alias("b")).distinct())
+                 .select(F.least("lead.key", "key").alias("a"), F.greatest("lead.key", "key").alias("b")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        sketch = lambda side: signed.select(F.col("key").alias(side), F.col("sketch").alias(f"sketch_{side}"))
         pairs = store(pairs.join(sketch("a"), "a").join(sketch("b"), "b")
-                      .select("a", "b", (sketched_similarity("sketch_a", "sketch_b")
-                                         >= threshold - SKETCH_MARGIN).alias("likely")))
+                      .select("a", "b", (sketched_similarity("sketch_a", "sketch_b") >= least).alias("likely")))
         tried = pairs.select("a", "b") if tried is None else tried.unionAll(pairs.select("a", "b"))
-        likely = pairs.filter("likely").select("a", "b")
-        needed = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        wanted = may_hold(broadcast_bitmap(needed, "key"))
-        known = store(texts.filter(wanted("key")).dropDuplicates(["key"]))
-        text = lambda side: known.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}"))
-        links = store(likely.join(text("a"), "a").join(text("b"), "b")
-                      .filter(text_similarity("text_a", "text_b") >= threshold).select("a", "b"))
+        links = links_of(pairs.filter("likely").select("a", "b"))
         found = links if found is None else found.unionAll(links)
         labels = store(connected_components(found, "a", "b"))
         # Texts that joined the leader's class need no further round in this bucket.
-        apart = (members.join(labels, members["key"] == labels["node"], "left")
-                 .select("band", "key", "meets", F.coalesce("component", "key").alias("component")))
-        led = apart.groupBy("band").agg(F.max(F.struct("meets", "key", "component")).alias("lead"))
-        apart = apart.join(led, "band").filter("component != lead.component").drop("lead")
+        classes = (members.join(labels, members["key"] == labels["node"], "left")
+                   .select("band", "key", "meets", "n", F.coalesce("component", "key").alias("component")))
+        led = classes.groupBy("band").agg(F.max(F.struct("meets", "key", "component")).alias("lead"))
+        apart = classes.join(led, "band").filter("component != lead.component").drop("lead")
+    # Each text of a bucket is in one part; those outside the leader's class are guests in all parts.
+    # Buckets of two were compared whole.
+    outside = store(apart.filter("n > 2").select("band", "key", "component", "n"))
+    parts = F.ceil(F.col("n") / PART_TEXTS).cast("int")
+    hosts = (classes.join(outside.select("band").distinct(), "band", "left_semi")
+             .select("band", F.pmod(F.xxhash64("key"), parts).cast("int").alias("part"), F.lit(False).alias("guest"),
+                     "key", "component"))
+    guests = outside.select("band", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+                            F.lit(True).alias("guest"), "key", "component")
+    rest = (hosts.unionAll(guests).join(signed.select("key", "sketch"), "key")
+            .select("band", "part", "guest", "key", "component", "sketch")
+            .repartition("band", "part").sortWithinPartitions("band", "part")
+            .mapInArrow(_likely_pairs(least), "a long, b long").distinct())
+    found = found.unionAll(links_of(store(rest.join(tried, ["a", "b"], "left_anti"))))
+    labels = store(connected_components(found, "a", "b"))
     return labels
 
 

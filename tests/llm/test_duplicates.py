@@ -80,3 +80,18 @@ def test_one_of_each_class_stays(spark):
     assert got.columns == docs.columns
     assert sorted(str(tuple(r)) for r in got.collect()) == sorted(map(str, [rows[1], *rows[4:]]))
     assert drop_near_duplicates(docs.filter("false")).collect() == []
+
+
+def test_crowded_buckets_match_brute_force(spark):
+    """Pairs whose buckets are full of texts with the same boilerplate."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    shared, texts = [word() for _ in range(300)], {}
+    for i in range(0, 200, 2):
+        pair = [word() for _ in range(7)]
+        for j in (i, i + 1):
+            texts[j] = " ".join(shared + pair + [word() for _ in range(32)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert similarity(texts[0], texts[1]) > 0.8 > similarity(texts[0], texts[2])
+    got = {r.id: r.class_id for r in duplicate_classes(docs).collect()}
+    assert got == {i: i - i % 2 for i in texts}
