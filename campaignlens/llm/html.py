@@ -1,19 +1,23 @@
 """Main text of web pages by scoring the element tree.
 
 A page is cut into blocks of text between block-level tags. Elements that never
-hold article text (menus, forms, scripts, ...) go with all that is in them, by
-tag name, role or class words. Each remaining block passes points for its length
+hold article text (menus, scripts, ...) go with all that is in them, by tag name,
+role or class. Forms and elements with a telling word inside a class name
+(``has-sidebar``) go too, unless they wrap the article or most of the page's
+text. Each remaining block passes points for its length
 and its commas to the elements around it, fewer with each level, and an
 element's points are discounted by the share of its text that lies in links. The
-best element is the container; siblings with text that is not mostly links
-belong to it, and so does everything else in the article or main element around
-it.
+best element is in the article or main element around it, which counts whole.
+Without one, the article is what surrounds all elements that score well, less
+the parts that are mostly links.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +42,7 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
 SCOPES = {"html", "body", "table", "td", "th", "ul", "ol", "dl", "div", "section", "article", "main"}
 #: Elements that hold no article text.
-JUNK_TAGS = {"head", "script", "style", "title", "noscript", "template", "nav", "header", "footer", "aside", "form",
+JUNK_TAGS = {"head", "script", "style", "title", "noscript", "template", "nav", "header", "footer", "aside",
              "button", "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu", "audio", "video"}
 JUNK_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 #: Words in a class or id that mark an element as not part of the article.
@@ -54,27 +58,40 @@ WHOLE = {"html", "body", "article", "main"}
 class Element:
     """An element of the page: where it hangs, whether it is junk, and what its text earns."""
 
-    __slots__ = ("name", "parent", "junk", "points", "chars", "link_chars")
+    __slots__ = ("name", "parent", "junk", "doubtful", "points", "chars", "link_chars")
 
-    def __init__(self, name: str, parent: Element | None, junk: bool):
-        self.name, self.parent, self.junk = name, parent, junk
+    def __init__(self, name: str, parent: Element | None, junk: bool, doubtful: bool = False):
+        self.name, self.parent, self.junk, self.doubtful = name, parent, junk, doubtful
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
+    def host(self) -> Element:
+        """The element that a block in this one gives its points to."""
+        return self.parent if self.name == "p" and self.parent else self
 
-def _is_junk(name: str, attrs: str) -> bool:
+    def chain(self) -> Iterator[Element]:
+        """The element and all around it, from the inside out."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
+
+def _is_junk(name: str, attrs: str) -> tuple[bool, bool]:
+    """Whether an element is junk, and whether it is unless it wraps the article."""
     if name in JUNK_TAGS:
-        return True
+        return True, False
     if not attrs.strip():
-        return False
+        return False, name == "form"
     given = {k.lower(): html.unescape(v.strip("\"'")).lower() for k, v in ATTRIBUTE.findall(attrs)}
-    if name not in WHOLE and not JUNK_WORDS.isdisjoint(
-            WORDS.findall(given.get("class", "") + " " + given.get("id", ""))):
-        return True
-    return ("hidden" in given or given.get("aria-hidden") == "true" or given.get("role") in JUNK_ROLES
+    names = "" if name in WHOLE else given.get("class", "") + " " + given.get("id", "")
+    partly = not JUNK_WORDS.isdisjoint(WORDS.findall(names))
+    junk = (not JUNK_WORDS.isdisjoint(names.split()) or partly and name in INLINE
+            or "hidden" in given or given.get("aria-hidden") == "true" or given.get("role") in JUNK_ROLES
             or "display:none" in given.get("style", "").replace(" ", ""))
+    return junk, partly or name == "form"
 
 
 def _blocks(page: str) -> list[tuple[str, int, Element]]:
@@ -135,18 +152,38 @@ def _blocks(page: str) -> list[tuple[str, int, Element]]:
                 if stack[i].name in SCOPES:
                     break
         if not tag["attrs"].endswith("/") or name not in INLINE:
-            stack.append(Element(name, stack[-1], stack[-1].junk or _is_junk(name, tag["attrs"])))
+            junk, doubtful = _is_junk(name, tag["attrs"])
+            stack.append(Element(name, stack[-1], stack[-1].junk or junk, doubtful))
     add(page[at:])
     flush()
     return found
 
 
+def _without_doubtful(found: list[tuple[str, int, Element]]) -> list[tuple[str, int, Element]]:
+    """The blocks outside doubtful elements, except those that wrap the article or most of the text."""
+    held, articles = Counter(), {"main": set(), "article": set()}
+    for text, _, element in found:
+        for around in element.chain():
+            if around.doubtful:
+                held[around] += len(text)
+            if around.name in articles:
+                articles[around.name].add(around)
+    if not held:
+        return found
+    total = sum(len(text) for text, _, _ in found)
+    wraps = {e for e, n in held.items() if 2 * n > total}
+    for only in articles.values():
+        if len(only) == 1:  # several are often teasers of other pages
+            wraps.update(next(iter(only)).chain())
+    return [block for block in found if all(e in wraps or not e.doubtful for e in block[2].chain())]
+
+
 def main_text(page: str | None) -> str:
     """The page's article: one line per block, without anything around it."""
-    found = _blocks(page or "")
+    found = _without_doubtful(_blocks(page or ""))
     for text, linked, element in found:
         points, level = 1 + text.count(",") + min(len(text) / 100, 3), 0
-        around = element.parent if element.name == "p" and element.parent else element
+        around = element.host()
         while around is not None:
             around.points += points / (1, 2, 6)[level] if level < 3 else 0
             around.chars += len(text)
@@ -165,7 +202,11 @@ def main_text(page: str | None) -> str:
     while outer is not None:
         whole = outer if outer.name in ("article", "main") else whole
         outer = outer.parent
-    container = whole or best.parent or best
+    container = whole
+    if whole is None:
+        good = {host for _, _, element in found if 4 * (host := element.host()).score() >= best.score()}
+        holds = Counter(around for element in good for around in element.chain())
+        container = next((e for e in (best.parent or best).chain() if holds[e] == len(good)), best)
 
     def inside(element: Element) -> bool:
         child = None

@@ -22,6 +22,13 @@ AROUND = ('<!DOCTYPE html><html><head><title>t</title><style>p{}</style><script>
     ("<article><p>x<form><input>no</form><p>1 < 2 &lt;b&gt; y</article>", "x\n1 < 2 <b> y"),
     ("<main><table><tr><td>a<td>b<tr><td>c</table></main>", "a\nb\nc"),
     ("<article><p>With <a href='x>y'>a link</a>, in text.</p></article>", "With a link, in text."),
+    ("<div class='content has-sidebar'><article><p>One, two.</p></article></div>", "One, two."),
+    ("<div id='page' class='header-fixed'><div><p>Some text, with commas, and more.</p></div></div>",
+     "Some text, with commas, and more."),
+    ("<form action='/'><div class='post'><p>In a form, as a whole.</p><form><p>no</form></div></form>",
+     "In a form, as a whole."),
+    ("<div><div><div><p>First part, with text.</p></div></div><div><div><p>Second part, with more.</p></div></div>"
+     "<div class='site-footer'><p>Imprint</p></div></div>", "First part, with text.\nSecond part, with more."),
     ("", ""),
 ])
 def test_article_only(body, text):
