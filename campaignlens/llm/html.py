@@ -1,10 +1,10 @@
 """Main text of web pages by scoring the element tree.
 
 A page is cut into blocks of text between block-level tags. Elements that never
-hold article text (menus, scripts, ...) go with all that is in them, by tag name,
-role or class. Forms and elements with a telling word inside a class name
-(``has-sidebar``) go too, unless they wrap the article or most of the page's
-text. Each remaining block passes points for its length
+hold article text (menus, scripts, comments, ...) go with all that is in them, by
+tag name, role or class. Elements with another telling class (``widget``) go too,
+unless they wrap the article; forms and elements with a telling word inside a
+class name (``has-sidebar``) also stay if they wrap most of the page's text. Each remaining block passes points for its length
 and its commas to the elements around it, fewer with each level, and an
 element's points are discounted by the share of its text that lies in links. The
 best element is in the article or main element around it, which counts whole.
@@ -52,16 +52,20 @@ JUNK_WORDS = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "adv
               "notice", "notices", "notification", "pager", "pagination", "popup", "promo", "promotion", "related",
               "replies", "reply", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor",
               "sponsored", "subscribe", "toolbar", "widget"}
+#: Those that no wrapper of an article has as its class.
+JUNK_CLASSES = {"ad", "ads", "adsense", "advert", "advertisement", "advertising", "adverts", "breadcrumb",
+                "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "menu", "nav",
+                "navbar", "navigation", "replies", "reply", "respond"}
 WHOLE = {"html", "body", "article", "main"}
 
 
 class Element:
     """An element of the page: where it hangs, whether it is junk, and what its text earns."""
 
-    __slots__ = ("name", "parent", "junk", "doubtful", "points", "chars", "link_chars")
+    __slots__ = ("name", "parent", "junk", "doubtful", "telling", "points", "chars", "link_chars")
 
-    def __init__(self, name: str, parent: Element | None, junk: bool, doubtful: bool = False):
-        self.name, self.parent, self.junk, self.doubtful = name, parent, junk, doubtful
+    def __init__(self, name: str, parent: Element | None, junk: bool, doubtful: bool = False, telling: bool = False):
+        self.name, self.parent, self.junk, self.doubtful, self.telling = name, parent, junk, doubtful, telling
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
     def score(self) -> float:
@@ -79,19 +83,19 @@ class Element:
             element = element.parent
 
 
-def _is_junk(name: str, attrs: str) -> tuple[bool, bool]:
-    """Whether an element is junk, and whether it is unless it wraps the article."""
+def _is_junk(name: str, attrs: str) -> tuple[bool, bool, bool]:
+    """Whether an element is junk, whether it is unless it wraps the article, and whether a whole class says so."""
     if name in JUNK_TAGS:
-        return True, False
+        return True, False, False
     if not attrs.strip():
-        return False, name == "form"
+        return False, name == "form", False
     given = {k.lower(): html.unescape(v.strip("\"'")).lower() for k, v in ATTRIBUTE.findall(attrs)}
     names = "" if name in WHOLE else given.get("class", "") + " " + given.get("id", "")
     partly = not JUNK_WORDS.isdisjoint(WORDS.findall(names))
-    junk = (not JUNK_WORDS.isdisjoint(names.split()) or partly and name in INLINE
+    junk = (not JUNK_CLASSES.isdisjoint(names.split()) or partly and name in INLINE
             or "hidden" in given or given.get("aria-hidden") == "true" or given.get("role") in JUNK_ROLES
             or "display:none" in given.get("style", "").replace(" ", ""))
-    return junk, partly or name == "form"
+    return junk, partly or name == "form", not JUNK_WORDS.isdisjoint(names.split())
 
 
 def _blocks(page: str) -> list[tuple[str, int, Element]]:
@@ -152,8 +156,8 @@ def _blocks(page: str) -> list[tuple[str, int, Element]]:
                 if stack[i].name in SCOPES:
                     break
         if not tag["attrs"].endswith("/") or name not in INLINE:
-            junk, doubtful = _is_junk(name, tag["attrs"])
-            stack.append(Element(name, stack[-1], stack[-1].junk or junk, doubtful))
+            junk, *doubts = _is_junk(name, tag["attrs"])
+            stack.append(Element(name, stack[-1], stack[-1].junk or junk, *doubts))
     add(page[at:])
     flush()
     return found
@@ -171,7 +175,8 @@ def _without_doubtful(found: list[tuple[str, int, Element]]) -> list[tuple[str,
     if not held:
         return found
     total = sum(len(text) for text, _, _ in found)
-    wraps = {e for e, n in held.items() if 2 * n > total}
+    marked = any(articles.values())
+    wraps = {e for e, n in held.items() if 2 * n > total and not (marked and e.telling)}
     for only in articles.values():
         if len(only) == 1:  # several are often teasers of other pages
             wraps.update(next(iter(only)).chain())

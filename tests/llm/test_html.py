@@ -29,6 +29,13 @@ AROUND = ('<!DOCTYPE html><html><head><title>t</title><style>p{}</style><script>
      "In a form, as a whole."),
     ("<div><div><div><p>First part, with text.</p></div></div><div><div><p>Second part, with more.</p></div></div>"
      "<div class='site-footer'><p>Imprint</p></div></div>", "First part, with text.\nSecond part, with more."),
+    ("<div class='widget'><article><p>One, two.</p></article></div>", "One, two."),
+    ("<div id='page' class='header'><div class='social'><main><p>One, two.</p></main></div></div>", "One, two."),
+    ("<div class='widget'><p>Some text, with commas, and more of it than anything else here.</p></div>",
+     "Some text, with commas, and more of it than anything else here."),
+    ("<article><p>One.</p><div class='notice'><p>A notice, longer than all of the text in the article.</p></div></article>",
+     "One."),
+    ("<div class='menu'><article><p>One, two.</p></article></div><p>Other text.</p>", "Other text."),
     ("", ""),
 ])
 def test_article_only(body, text):
