@@ -1,8 +1,9 @@
 """Benchmark questions in training documents, also with other numbers, names or units.
 
-Texts are reduced to templates: numbers, names (capitalised words inside a
-sentence) and units after numbers become typed placeholders, all else is folded
-to lower-case words without punctuation. Documents and benchmark items are hash
+Texts are reduced to templates: numbers, names (capitalised words) and units
+after numbers become typed placeholders, all else is folded to lower-case words
+without punctuation. A capitalised word that opens a sentence may be a name or
+not, so a window that holds one has a template of either kind. Documents and benchmark items are hash
 joined on windows of their templates, and on windows of their plain words. A
 template match counts only if its slots are consistent: equal values in one text
 stand where equal values stand in the other, within each window.
@@ -23,6 +24,8 @@ from campaignlens.llm.words import BYTE_KEYS, TextBlock, _Powers, blocks, fits,
 
 WINDOW_WORDS = 13
 SHORTEST_ITEM = 5
+#: A template of a window needs this many words beside its slots, or lists of numbers would match each other.
+LEAST_PLAIN = 4
 #: Words of units; they are placeholders only right after a number.
 UNITS = """% percent mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg gram grams kilograms oz lb
 lbs pound pounds ton tons tonne tonnes ml l litre litres liter liters gallon gallons s sec second seconds min minute
@@ -40,8 +43,10 @@ _STOP = np.zeros(256, dtype=bool)
 _STOP[list(b".!?:\n\r")] = True
 
 
-def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, slot kinds (0 none, 1 number, 2 name, 3 unit) and first word of each text.
+def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, slot kinds (0 none, 1 number, 2 name, 3 unit), possible names and first word of each text.
+
+    A possible name is a capitalised word that opens a sentence; its kind is 0.
 
     Words without letters or digits are left out.
     """
@@ -60,7 +65,7 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     real = real[solid[at[real]] < block.ends[real]]
     first = np.searchsorted(real, block.first)
     if not len(real):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), first
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool), first
     heads = solid[at[real]]
     up, down = _Powers.upto(len(data))
     hashes = mix(np.add.reduceat(keys * up[:len(data)], heads) * down[heads])
@@ -71,7 +76,7 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kind = np.where(_DIGIT[data[heads]], 1, np.where(capital[heads] & ~opens, 2, 0))
     after_number = np.r_[False, kind[:-1] == 1]
     kind[(kind == 0) & after_number & np.isin(hashes, _UNIT_HASHES)] = 3
-    return hashes, kind, first
+    return hashes, kind, (kind == 0) & capital[heads] & opens, first
 
 
 def _hashes_of(words: list[str]) -> np.ndarray:
@@ -97,21 +102,27 @@ def _window_rows(lengths: list[int] | None, bitmap=None) -> Callable[[Batches],
         for batch in batches:
             ids, keys = batch.column(0), batch.column(1)
             for block in blocks(batch.column(2)):
-                hashes, kind, first = _tokens(block)
+                hashes, kind, maybe, first = _tokens(block)
                 row_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 sizes = np.diff(first)
-                template = np.where(kind > 0, _SLOTS[kind - 1], hashes)
-                slots = np.r_[0, np.cumsum(kind > 0)]
+                # As it stands, with sure names as slots, and with possible names as slots too.
+                readings = [np.zeros_like(kind), kind, np.where(maybe, 2, kind)]
+                opened = np.r_[0, np.cumsum(maybe)]
                 for length in lengths or range(SHORTEST_ITEM, WINDOW_WORDS + 1):
                     inside = fits(first, length)
                     if lengths is None and length < WINDOW_WORDS:
                         inside &= sizes[row_of[:len(inside)]] == length
                     if not inside.any():
                         continue
-                    held = slots[length:] - slots[:-length]
-                    for reworded in (False, True):
-                        found = windows(template if reworded else hashes, length) + np.uint64(reworded)
-                        good = inside & (held > 0) & (2 * held <= length) if reworded else inside
+                    for reading, slot in enumerate(readings):
+                        reworded, good = reading > 0, inside
+                        found = windows(np.where(slot > 0, _SLOTS[slot - 1], hashes), length) + np.uint64(reworded)
+                        if reworded:
+                            held = np.r_[0, np.cumsum(slot > 0)]
+                            held = held[length:] - held[:-length]
+                            good = inside & (held > 0) & (length - held >= min(LEAST_PLAIN, length // 2))
+                        if reading == 2:
+                            good = good & (opened[length:] > opened[:-length])
                         if bitmap is not None:
                             good = good & marked(bitmap.value, found)
                         at = np.flatnonzero(good)
@@ -119,8 +130,7 @@ def _window_rows(lengths: list[int] | None, bitmap=None) -> Callable[[Batches],
                             continue
                         rows = pa.array(row_of[at] + block.first_row)
                         span = at[:, None] + np.arange(length)
-                        is_slot = kind[span] > 0
-                        is_slot &= reworded
+                        is_slot = slot[span] > 0
                         values = pa.ListArray.from_arrays(np.r_[0, np.cumsum(is_slot.sum(axis=1))].astype(np.int32),
                                                           pa.array(hashes[span][is_slot].view(np.int64)))
                         yield pa.RecordBatch.from_arrays(
