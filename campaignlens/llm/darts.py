@@ -18,7 +18,7 @@ import numpy as np
 
 from campaignlens.llm.words import TextBlock, fits, mix, windows
 
-COORDINATE_BITS = 7
+COORDINATE_BITS = 8
 COORDINATES = 1 << COORDINATE_BITS
 NO_DART = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -44,7 +44,7 @@ def _counts_of_darts(width: int) -> np.ndarray:
 
 
 def signatures(rows: np.ndarray, elements: np.ndarray, n_rows: int) -> np.ndarray:
-    """One signature of 128 coordinates per document; an element weighs as often as it occurs.
+    """One signature of 256 coordinates per document; an element weighs as often as it occurs.
 
     ``rows`` says which document each occurrence is in. A document without
     elements has the value ``NO_DART`` in every coordinate.

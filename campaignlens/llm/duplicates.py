@@ -27,9 +27,12 @@ from campaignlens.llm.words import blocks, mix
 from campaignlens.operators.graph import connected_components
 from campaignlens.sources.tables import fresh_path, materialize_table
 
-BANDS, BAND_ROWS = 25, 5
+#: Texts share a band with a probability of 99.7 % at a similarity of 0.8, and of 42 % at 0.6.
+BANDS, BAND_ROWS = 32, 8
 #: Pairs whose sketches promise less are not compared: four standard errors below the threshold.
-SKETCH_MARGIN = 0.15
+SKETCH_MARGIN = 0.1
+#: Bytes of text that are hashed at a time.
+BLOCK_BYTES = 1 << 19
 #: Texts of a bucket that are compared in one piece of work.
 PART_TEXTS = 256
 SIGNATURE = StructType([StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType())])
@@ -39,7 +42,7 @@ SIGNATURE = StructType([StructField("bands", ArrayType(LongType())), StructField
 def signature_of(texts: pa.Array) -> pa.Array:
     """Column function: the band keys of each text and one byte of each coordinate; null without words."""
     bands, sketches, empty = [], [], []
-    for block in blocks(texts):
+    for block in blocks(texts, BLOCK_BYTES):
         n = len(block.bounds) - 1
         found = signatures(*shingles(block), n)
         empty.append(found[:, 0] == NO_DART)
@@ -114,7 +117,7 @@ def text_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     for at in range(0, len(a), 256):
         sides = []
         for side in (a[at:at + 256], b[at:at + 256]):
-            parts = [(rows + block.first_row, runs) for block in blocks(side) for rows, runs in [shingles(block)]]
+            parts = [(rows + block.first_row, runs) for block in blocks(side, BLOCK_BYTES) for rows, runs in [shingles(block)]]
             sides.append([np.concatenate(x) for x in zip(*parts)])
         rows, runs = (np.concatenate([sides[0][i], sides[1][i]]) for i in (0, 1))
         left = np.arange(len(rows)) < len(sides[0][0])
