@@ -29,8 +29,8 @@ from campaignlens.sources.tables import fresh_path, materialize_table
 
 #: Texts share a band with a probability of 99.7 % at a similarity of 0.8, and of 42 % at 0.6.
 BANDS, BAND_ROWS = 32, 8
-#: Pairs whose sketches promise less are not compared: four standard errors below the threshold.
-SKETCH_MARGIN = 0.1
+#: Pairs whose sketches promise less are not compared: three standard errors below the threshold.
+SKETCH_MARGIN = 0.075
 #: Bytes of text that are hashed at a time.
 BLOCK_BYTES = 1 << 19
 #: Texts of a bucket that are compared in one piece of work.
