@@ -18,6 +18,7 @@ from campaignlens.plans import (
     analytics,
     contacts,
     history,
+    journeys,
     loading,
     marts,
     outcomes,
@@ -590,3 +591,29 @@ def campaign_daily_progress(spark, source_dir):
                     for t in ("raw_campaign_events", "raw_transactions"))
     return progress.campaign_daily_progress(events, txns, _wh(spark, source_dir, "raw_campaigns").dim_campaign,
                                             RUN_AS_OF)
+
+
+# --- journeys through a campaign ----------------------------------------------------------
+
+def _qualifying(wh: Warehouse) -> DataFrame:
+    """The corrected mart's qualifying purchases, one per campaign whose period holds it."""
+    return marts.campaign_transactions(wh.approved_transactions, wh.dim_campaign, wh.installments)
+
+
+def customer_journeys(spark, source_dir):
+    """Every campaign message followed from sent to opened, clicked and bought."""
+    wh = _wh(spark, source_dir, *_MART_SOURCES)
+    return journeys.customer_journeys(wh.stg_campaign_events, _qualifying(wh), RUN_AS_OF)
+
+
+def conversion_over_time(spark, source_dir):
+    """Share of reached customers converted within n days of the first message."""
+    wh = _wh(spark, source_dir, *_MART_SOURCES)
+    return journeys.conversion_over_time(wh.stg_campaign_events, _qualifying(wh), wh.dim_campaign, RUN_AS_OF)
+
+
+def channel_removal_effect(spark, source_dir):
+    """Conversions that each campaign would lose without one of its contact channels."""
+    wh = _wh(spark, source_dir, *_MART_SOURCES)
+    return journeys.channel_removal_effect(wh.campaign_conversion_corrected, wh.stg_campaign_events, _qualifying(wh),
+                                           RUN_AS_OF)
