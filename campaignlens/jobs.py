@@ -21,9 +21,11 @@ from campaignlens.plans import (
     journeys,
     loading,
     marts,
+    merchants,
     outcomes,
     progress,
     quality,
+    reach,
     reports,
     staging,
 )
@@ -40,6 +42,8 @@ from campaignlens.sources.raw import load_raw_sources, read_extract, source_row_
 from campaignlens.sources.tables import fresh_path, materialize_table, write_partitioned
 
 RUN_AS_OF = dt.datetime(2026, 7, 1)
+LAST_DAY = dt.date(2026, 6, 30)
+OFFERS_AS_OF = dt.datetime(2026, 6, 1)
 MAIN_PERIOD = (dt.date(2026, 5, 5), dt.date(2026, 5, 25))
 
 
@@ -617,3 +621,34 @@ def channel_removal_effect(spark, source_dir):
     wh = _wh(spark, source_dir, *_MART_SOURCES)
     return journeys.channel_removal_effect(wh.campaign_conversion_corrected, wh.stg_campaign_events, _qualifying(wh),
                                            RUN_AS_OF)
+
+
+def rolling_reach(spark, source_dir):
+    """Approximate customers reached in the 28 days up to each date, from stored daily summaries."""
+    events = _wh(spark, source_dir, "raw_campaign_events").stg_campaign_events
+    summaries = materialize_table(reach.reach_summaries(events, RUN_AS_OF), fresh_path(spark, "reach-summaries"))
+    return reach.rolling_reach(summaries, RUN_AS_OF.date())
+
+
+# --- merchants ------------------------------------------------------------------------------
+
+def merchant_identity_links(spark, source_dir):
+    """Pairs of merchant ids that may be the same shop."""
+    return merchants.merchant_identity_links(_wh(spark, source_dir, "raw_merchants").dim_merchant)
+
+
+def merchant_spend_shifts(spark, source_dir):
+    """Days on which a merchant's usual daily spend moved to a new level."""
+    return merchants.merchant_spend_shifts(_wh(spark, source_dir, "raw_transactions").approved_transactions, LAST_DAY)
+
+
+def next_merchants(spark, source_dir):
+    """Ten merchants that each customer is likely to use next, as known on the first of June."""
+    wh = Warehouse.from_directory(spark, source_dir, OFFERS_AS_OF, tables=("raw_transactions", "raw_merchants"))
+    return merchants.next_merchants(wh.approved_transactions, wh.dim_merchant)
+
+
+def instalment_receivables(spark, source_dir):
+    """What customers still owe on instalment purchases at each month's end."""
+    txns = _wh(spark, source_dir, "raw_transactions").approved_transactions
+    return outcomes.instalment_receivables(txns, LAST_DAY.replace(day=1))

@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignlens.sources.tables import fresh_path, materialize_table
+
 
 def kmeans_segments(df: DataFrame, features: Sequence[str], k: int, seed: int = 7,
                     name: str = "segment") -> DataFrame:
@@ -53,3 +55,19 @@ def auc(scored: DataFrame, score_col: str, label: str) -> float:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol=label,
                                               metricName="areaUnderROC")
     return evaluator.evaluate(scored.withColumn(label, F.col(label).cast("double")))
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store ``rows`` with a whole number from 0 up, without gaps, as the int column ``name``.
+
+    Rows are numbered within their partition and moved up by the sizes of the
+    partitions before it, so nothing is sorted or gathered.
+    """
+    at = F.monotonically_increasing_id()
+    stored = materialize_table(rows.select("*", F.shiftright(at, 33).alias("_part"), at.alias("_at")),
+                               fresh_path(rows.sparkSession, "numbered"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy("_part").agg(F.count("*").alias("_n"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    number = F.col("_start") + F.col("_at") - F.shiftleft(F.col("_part"), 33)
+    return stored.join(F.broadcast(starts), "_part").select(*rows.columns, number.cast("int").alias(name))

@@ -109,3 +109,25 @@ def card_activation_lag(cards: DataFrame, txns: DataFrame) -> DataFrame:
                     ((F.col("lo") / F.lit(86_400.0) + F.col("hi") / F.lit(86_400.0)) / 2)
                     .alias("median_lag_days"),
                     F.coalesce(F.col("created_month") >= first_month, F.lit(False)).alias("fully_observed")))
+
+
+def instalment_receivables(txns: DataFrame, last_month: dt.date) -> DataFrame:
+    """What customers still owe on instalment purchases at the end of each month, per number of instalments.
+
+    A purchase is repaid in equal parts in the months after its own. Purchases are summed
+    by month first; only these sums are spread over the months that they are repaid in.
+    """
+    n, month, bought = F.col("installments"), F.col("month"), F.col("bought_month")
+    made = (purchases(txns).filter(n >= 2)
+            .groupBy(F.trunc("transaction_date", "month").alias("bought_month"), "installments")
+            .agg(F.sum("amount").cast("decimal(38,3)").alias("amount")).filter(bought <= F.lit(last_month)))
+    open_months = F.least(F.add_months(bought, F.least(n, F.lit(12_000))), F.lit(last_month))
+    spread = made.withColumn("month", F.explode(F.sequence(bought, open_months, F.expr("interval 1 month"))))
+    paid = F.months_between(month, bought).cast("int")
+    amount, none = F.col("amount").cast("decimal(28,3)"), F.lit(0).cast("decimal(28,3)")
+    # Divided after summing whole amounts, so the order of the rows plays no part.
+    share = lambda total: total.cast("double") / n
+    return spread.groupBy("month", "installments").agg(
+        F.sum(F.when(month == bought, amount).otherwise(none)).cast("decimal(38,3)").alias("new_amount"),
+        share(F.sum(F.when(month > bought, amount).otherwise(none))).alias("due_amount"),
+        share(F.sum(amount * (n - paid))).alias("owed_amount"))
