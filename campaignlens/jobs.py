@@ -48,7 +48,7 @@ MAIN_PERIOD = (dt.date(2026, 5, 5), dt.date(2026, 5, 25))
 
 
 def _wh(spark: SparkSession, source_dir: str, *tables: str) -> Warehouse:
-    return Warehouse.from_directory(spark, source_dir, RUN_AS_OF, tables=tables or None)
+    return Warehouse.from_directory(spark, source_dir, RUN_AS_OF, tables=tables or RAW_TABLES)
 
 
 # --- sources ------------------------------------------------------------------------
@@ -478,7 +478,7 @@ def export_final_tables(spark, source_dir):
     wh = _wh(spark, source_dir, "raw_customers", "raw_transactions", "raw_merchants", "raw_campaigns",
              "raw_campaign_events")
     root = fresh_path(spark, "export")
-    tables = store_final_tables(wh, f"{root}/tables", require_unique_campaigns=False)
+    tables = store_final_tables(wh, f"{root}/tables")
     return export_tables(tables, f"{root}/csv")
 
 

@@ -193,23 +193,59 @@ def _count_each(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
     return counts.select(F.stack(F.lit(len(checks)), *pairs).alias("name", "n"))
 
 
-def _unknown_reference(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose reference is null or matches no id of the parent extract."""
-    return find_orphans(child, parent.select(parent_col).filter(F.col(parent_col).isNotNull()).distinct(),
-                        col, parent_col)
+#: Checks of keys and references: defect, extract, column, kind of id. Without a defect the column only makes ids known.
+ID_RULES: tuple[tuple[str | None, str, str, str], ...] = (
+    ("duplicate_customers", "raw_customers", "customer_id", "customer"),
+    ("duplicate_merchants", "raw_merchants", "merchant_id", "merchant"),
+    ("duplicate_events", "raw_campaign_events", "event_id", "event"),
+    ("duplicate_transactions", "raw_transactions", "transaction_id", "transaction"),
+    (None, "raw_accounts", "account_id", "account"),
+    (None, "raw_cards", "card_id", "card"),
+    (None, "raw_campaigns", "campaign_id", "campaign"),
+)
+REFERENCE_RULES: tuple[tuple[str, str, str, str], ...] = (
+    ("account_unknown_customer", "raw_accounts", "customer_id", "customer"),
+    ("card_unknown_account", "raw_cards", "account_id", "account"),
+    ("event_unknown_campaign", "raw_campaign_events", "campaign_id", "campaign"),
+    ("event_unknown_customer", "raw_campaign_events", "customer_id", "customer"),
+    ("transaction_unknown_customer", "raw_transactions", "customer_id", "customer"),
+    ("transaction_unknown_card", "raw_transactions", "card_id", "card"),
+    ("transaction_unknown_merchant", "raw_transactions", "merchant_id", "merchant"),
+)
+
+
+def _id_defects(raws: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows (defect, source, affected_rows) with repeated keys or references that match no key.
+
+    Each extract is read once: its ids are counted by kind, value and use, and a
+    value's counts from all extracts meet in one group, without any join.
+    """
+    rules = [*((d, t, c, kind, True) for d, t, c, kind in ID_RULES),
+             *((d, t, c, kind, False) for d, t, c, kind in REFERENCE_RULES)]
+    uses = []
+    for table in dict.fromkeys(t for _, t, *_ in rules):
+        ids = [F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value"), F.lit("key" if own else d).alias("use"))
+               for d, t, c, kind, own in rules if t == table]
+        uses.append(raws[table].select(F.inline(F.array(*ids))))
+    used = lambda use: F.count_if(F.col("use") == use)
+    counts = reduce(DataFrame.unionByName, uses).groupBy("kind", "value").agg(
+        used("key").alias("key"), *[used(d).alias(d) for d, *_ in REFERENCE_RULES])
+    known = F.col("value").isNotNull() & (F.col("key") > 0)
+    totals = [F.sum(F.when((F.col("kind") == kind) & F.col("value").isNotNull() & (F.col("key") > 1), F.col("key"))
+                    if own else F.when(~known, F.col(d))) for d, _, _, kind, own in rules if d]
+    found = [(d, t) for d, t, *_ in rules if d]
+    summed = counts.groupBy().agg(*[F.coalesce(n, F.lit(0)).alias(d) for n, (d, _) in zip(totals, found)])
+    return summed.select(F.stack(F.lit(len(found)), *[x for d, t in found for x in (F.lit(d), F.lit(t), F.col(d))])
+                         .alias("defect", "source", "affected_rows"))
 
 
 def audit_raw_defects(raws: Mapping[str, DataFrame], as_of: dt.datetime) -> DataFrame:
     """Rows affected by each kind of planted defect in the raw extracts, plus failed casts.
 
-    Columns: defect, source, affected_rows. Row-level defects of one extract are
-    counted together in a single aggregate pass over it; repeated keys use a
-    grouped count, and references are tested with anti-joins against the ids
-    present in the parent extract, so placeholders and unknown ids both count.
+    Columns: defect, source, affected_rows. Each extract is read twice: once for all
+    tests of single rows, casts included, and once for its keys and references.
+    Placeholders and unknown ids both count as unknown references.
     """
-    cust, acc, card = raws["raw_customers"], raws["raw_accounts"], raws["raw_cards"]
-    txn, merch, camp, ev = (raws["raw_transactions"], raws["raw_merchants"], raws["raw_campaigns"],
-                            raws["raw_campaign_events"])
     ts, day = timestamp_literal(as_of), F.lit(as_of.date())
     start, end = parse_date("start_date"), parse_date("end_date")
     amount = F.when(is_plain_number("amount"), F.col("amount").try_cast("decimal(38,3)"))
@@ -223,38 +259,9 @@ def audit_raw_defects(raws: Mapping[str, DataFrame], as_of: dt.datetime) -> Data
         "raw_transactions": [("negative_amount", amount < 0),
                              ("future_transaction", parse_timestamp("transaction_date") > ts)],
     }
-    parts: list[DataFrame] = []
-    for table, checks in row_checks.items():
-        parts.append(_count_each(raws[table], checks).select(
-            F.col("name").alias("defect"), F.lit(table).alias("source"), F.col("n").alias("affected_rows")))
-
-    def repeated(df: DataFrame, key: str) -> DataFrame:
-        dup = find_duplicate_keys(df.filter(F.col(key).isNotNull()), [key])
-        return dup.groupBy().agg(F.coalesce(F.sum("n"), F.lit(0)).alias("affected_rows"))
-
-    def orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-        return _unknown_reference(child.select(col), col, parent, parent_col).groupBy().agg(
-            F.count(F.lit(1)).alias("affected_rows"))
-
-    grouped: list[tuple[str, str, DataFrame]] = [
-        ("duplicate_customers", "raw_customers", repeated(cust, "customer_id")),
-        ("duplicate_merchants", "raw_merchants", repeated(merch, "merchant_id")),
-        ("duplicate_events", "raw_campaign_events", repeated(ev, "event_id")),
-        ("duplicate_transactions", "raw_transactions", repeated(txn, "transaction_id")),
-        ("account_unknown_customer", "raw_accounts", orphans(acc, "customer_id", cust, "customer_id")),
-        ("card_unknown_account", "raw_cards", orphans(card, "account_id", acc, "account_id")),
-        ("event_unknown_campaign", "raw_campaign_events", orphans(ev, "campaign_id", camp, "campaign_id")),
-        ("event_unknown_customer", "raw_campaign_events", orphans(ev, "customer_id", cust, "customer_id")),
-        ("transaction_unknown_customer", "raw_transactions", orphans(txn, "customer_id", cust, "customer_id")),
-        ("transaction_unknown_card", "raw_transactions", orphans(txn, "card_id", card, "card_id")),
-        ("transaction_unknown_merchant", "raw_transactions", orphans(txn, "merchant_id", merch, "merchant_id")),
-    ]
-    parts += [df.select(F.lit(name).alias("defect"), F.lit(src).alias("source"),
-                        F.col("affected_rows").cast("bigint").alias("affected_rows"))
-              for name, src, df in grouped]
-    parts.append(cast_failures(raws).select(F.concat(F.lit("failed_cast:"), F.col("column_name")).alias("defect"),
-                                            "source", F.col("failures").alias("affected_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for table, col, kind in CAST_RULES:
+        row_checks.setdefault(table, []).append((f"failed_cast:{col}", _fails(col, kind)))
+    parts = [_count_each(raws[table], checks).select(F.col("name").alias("defect"), F.lit(table).alias("source"),
+                                                     F.col("n").alias("affected_rows"))
+             for table, checks in row_checks.items()]
+    return reduce(DataFrame.unionByName, [*parts, _id_defects(raws)])

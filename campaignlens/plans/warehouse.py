@@ -13,6 +13,7 @@ CSV and writes the quality report.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.plans import marts, quality, reports, staging
 from campaignlens.plans.history import customer_history_scd2
-from campaignlens.settings import CAMPAIGN_INSTALLMENTS, FINAL_TABLES, MAIN_CAMPAIGN
+from campaignlens.settings import CAMPAIGN_INSTALLMENTS, FINAL_TABLES, MAIN_CAMPAIGN, RAW_TABLES
 from campaignlens.sources.raw import load_raw_sources
 from campaignlens.sources.tables import (
     export_csv,
@@ -31,6 +32,8 @@ from campaignlens.sources.tables import (
     write_text_report,
 )
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Lazily built models over a set of raw extracts (null-token rule applied)."""
@@ -45,9 +48,9 @@ class Warehouse:
 
     @classmethod
     def from_directory(cls, spark: SparkSession, source_dir: str, as_of: dt.datetime,
-                       tables: tuple[str, ...] | None = None, **kw) -> Warehouse:
-        """Read the raw extracts (``<name>.parquet``) found in ``source_dir``."""
-        raws = load_raw_sources(spark, source_dir, tables) if tables else load_raw_sources(spark, source_dir)
+                       tables: tuple[str, ...] = RAW_TABLES, multi_line: bool = True, **kw) -> Warehouse:
+        """Read the raw extracts found in ``source_dir`` (see ``sources.raw.read_extract``)."""
+        raws = load_raw_sources(spark, source_dir, tables, multi_line=multi_line)
         return cls(spark, raws, as_of, **kw)
 
     def raw(self, name: str) -> DataFrame:
@@ -155,12 +158,17 @@ class Warehouse:
         return {name: getattr(self, name) for name in FINAL_TABLES}
 
 
-def fail_on_repeated_campaigns(campaigns: DataFrame) -> None:
-    """Raise when a campaign id occurs more than once; the mart would multiply its events."""
-    repeated = campaigns.groupBy("campaign_id").count().filter(F.col("count") > 1).limit(5).collect()
-    if repeated:
-        ids = ", ".join(str(r["campaign_id"]) for r in repeated)
-        raise ValueError(f"campaign ids repeated in dim_campaign: {ids}")
+def report_repeated_campaigns(campaigns: DataFrame, path: str) -> DataFrame:
+    """Store (``campaign_id``, ``calendar_rows``) of ids that the calendar holds more than once, and log them.
+
+    The event fact repeats the events of such a campaign, and its mart multiplies spend by them.
+    """
+    repeated = materialize_table(campaigns.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("calendar_rows"))
+                                 .filter("calendar_rows > 1"), path)
+    ids = [r["campaign_id"] for r in repeated.orderBy("campaign_id").limit(20).collect()]
+    if ids:
+        log.warning("campaign ids repeated in dim_campaign: %s", ", ".join(ids))
+    return repeated
 
 
 def _count_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -184,15 +192,12 @@ def run_concurrently(actions: Mapping[str, Callable[[], DataFrame]], workers: in
         return {name: f.result() for name, f in futures.items()}
 
 
-def store_final_tables(wh: Warehouse, out_dir: str, require_unique_campaigns: bool = True
-                       ) -> dict[str, DataFrame]:
+def store_final_tables(wh: Warehouse, out_dir: str) -> dict[str, DataFrame]:
     """Write dimensions, facts and the mart under ``out_dir``, each replacing its old copy.
 
     Later tables are built from the stored copies of earlier ones, so each model
     is computed once and a lost executor never re-runs the staging lineage.
-    With ``require_unique_campaigns`` a repeated campaign id stops the build
-    before the mart, whose events it would multiply. Tables of the same level
-    are written concurrently.
+    Tables of the same level are written concurrently.
     """
     dims = run_concurrently({
         name: (lambda name=name: materialize_table(getattr(wh, name), f"{out_dir}/{name}"))
@@ -206,8 +211,6 @@ def store_final_tables(wh: Warehouse, out_dir: str, require_unique_campaigns: bo
             f"{out_dir}/fact_campaign_event"),
     })
     stored = {**dims, **facts}
-    if require_unique_campaigns:
-        fail_on_repeated_campaigns(stored["dim_campaign"])
     stored["mart_campaign_conversion"] = materialize_table(
         marts.mart_campaign_conversion(stored["fact_campaign_event"], stored["fact_transaction"],
                                        stored["dim_campaign"], wh.main_campaign, wh.installments),
@@ -267,7 +270,8 @@ def write_quality_report(report: DataFrame, path: str) -> None:
 def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: dt.datetime,
                     main_campaign: str = MAIN_CAMPAIGN) -> DataFrame:
     """Full refresh: read the seven raw extracts, clean all of them, store the six final
-    tables, export them as CSV, run the checks and write the quality report.
+    tables, export them as CSV, report campaign ids that the calendar repeats, run the checks
+    and write the quality report.
 
     Returns (table_name, row_count) of the stored tables.
     """
@@ -277,6 +281,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
     run_concurrently({name: (lambda name=name: materialize_table(getattr(wh, name), f"{out_dir}/{name}"))
                       for name in ("stg_accounts", "stg_cards")})
     stored = store_final_tables(wh, out_dir)
+    report_repeated_campaigns(stored["dim_campaign"], f"{out_dir}/repeated_campaigns")
     export_tables(stored, f"{out_dir}/exports")
     report = quality.quality_report(stored["dim_customer"], stored["fact_transaction"],
                                     stored["fact_campaign_event"], as_of)
@@ -296,7 +301,7 @@ def campaign_customer_report(spark: SparkSession, source_dir: str, out_dir: str,
     wh = Warehouse.from_directory(spark, source_dir, as_of, main_campaign=campaign)
     run_concurrently({name: (lambda name=name: materialize_table(getattr(wh, name), f"{out_dir}/{name}"))
                       for name in ("stg_accounts", "stg_cards")})
-    stored = store_final_tables(wh, out_dir, require_unique_campaigns=False)
+    stored = store_final_tables(wh, out_dir)
     corrected = materialize_table(
         marts.campaign_conversion_corrected(stored["fact_campaign_event"], stored["fact_transaction"],
                                             stored["dim_campaign"], as_of, wh.installments),

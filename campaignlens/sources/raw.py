@@ -93,11 +93,12 @@ def read_raw_csv(spark: SparkSession, path: str, table: str | None = None,
     return apply_null_tokens(df, df.columns, tokens)
 
 
-def read_extract(spark: SparkSession, source_dir: str, table: str, keep_load_ts: bool = False) -> DataFrame:
+def read_extract(spark: SparkSession, source_dir: str, table: str, keep_load_ts: bool = False,
+                 multi_line: bool = True) -> DataFrame:
     """Read ``<table>.parquet`` of a folder of extracts, or else ``<table>.csv``.
 
-    CSV values may hold quoted line breaks, so one task reads each CSV file: deliver a
-    large extract as a folder of several files.
+    CSV values may hold quoted line breaks, so one task reads each CSV file. If no value
+    does, turn ``multi_line`` off: a large file is then split over many tasks.
     """
     path = f"{source_dir.rstrip('/')}/{table}"
     try:
@@ -105,20 +106,21 @@ def read_extract(spark: SparkSession, source_dir: str, table: str, keep_load_ts:
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return read_raw_csv(spark, f"{path}.csv", table, multi_line=True, keep_load_ts=keep_load_ts)
+        return read_raw_csv(spark, f"{path}.csv", table, multi_line=multi_line, keep_load_ts=keep_load_ts)
 
 
 def load_raw_sources(spark: SparkSession, source_dir: str,
                      tables: Iterable[str] = tuple(RAW_COLUMNS),
-                     keep_load_ts: bool = False) -> dict[str, DataFrame]:
+                     keep_load_ts: bool = False, multi_line: bool = True) -> dict[str, DataFrame]:
     """Load the named raw extracts found in ``source_dir`` and register each as a temp view.
 
-    A missing extract is skipped with a warning rather than failing the load.
+    A missing extract is skipped with a warning rather than failing the load. ``multi_line``
+    is for CSV extracts, as in :func:`read_extract`.
     """
     loaded: dict[str, DataFrame] = {}
     for table in tables:
         try:
-            df = read_extract(spark, source_dir, table, keep_load_ts)
+            df = read_extract(spark, source_dir, table, keep_load_ts, multi_line)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise

@@ -20,18 +20,7 @@ for _name in ORACLES:
         JOBS[_name] = getattr(jobs, _name)
 
 
-def _repeats_campaigns(source_dir: str) -> bool:
-    con = duck(source_dir)
-    dup = con.execute("WITH " + oracle_queries()["dim_campaign"].split("WITH", 1)[1].rsplit("SELECT * FROM", 1)[0]
-                      + "SELECT count(*) - count(DISTINCT campaign_id) FROM dim_campaign").fetchall()
-    return dup[0][0] > 0
-
-
 def _check(spark, source_dir: str, name: str):
-    if name == "build_warehouse" and _repeats_campaigns(source_dir):
-        with pytest.raises(ValueError, match="repeated"):
-            JOBS[name](spark, source_dir)
-        return
     df = JOBS[name](spark, source_dir)
     expected = duck(source_dir).execute(ORACLES[name])
     cols = [d[0] for d in expected.description]

@@ -119,3 +119,19 @@ def test_work_dir_follows_the_session_setting():
     assert os.path.isdir(base) and local.sparkContext.getCheckpointDir() == base
     with _pytest.raises(RuntimeError):
         work_dir(_Session(None, "yarn"))
+
+
+def test_large_csv_extract_is_read_by_many_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "raw_merchants.csv"), "w", encoding="utf-8") as file:
+        file.write("merchant_id,merchant_name,merchant_category,region,city\n")
+        file.writelines(f"M{i},Shop {i},NA,RM,Santiago\n" for i in range(50_000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        whole, split = (load_raw_sources(spark, folder, ["raw_merchants"], multi_line=m)["raw_merchants"] for m in (True, False))
+        tasks = lambda df: df.select(F.spark_partition_id()).distinct().count()
+        assert tasks(whole) == 1 and tasks(split) > 5
+        assert split.count() == 50_000 and split.exceptAll(whole).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
