@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Struc
 from campaignlens.llm.bitmaps import broadcast_bitmap, may_hold
 from campaignlens.llm.columns import pack, unpack
 from campaignlens.llm.darts import COORDINATES, NO_DART, shingles, signatures
-from campaignlens.llm.words import blocks, mix
+from campaignlens.llm.words import blocks, mix, send_small_batches
 from campaignlens.operators.graph import connected_components
 from campaignlens.sources.tables import fresh_path, materialize_table
 
@@ -32,7 +32,7 @@ BANDS, BAND_ROWS = 32, 8
 #: Pairs whose sketches promise less are not compared: three standard errors below the threshold.
 SKETCH_MARGIN = 0.075
 #: Bytes of text that are hashed at a time.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 17
 #: Texts of a bucket that are compared in one piece of work.
 PART_TEXTS = 256
 SIGNATURE = StructType([StructField("bands", ArrayType(LongType())), StructField("sketch", BinaryType())])
@@ -204,6 +204,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without words only equal their exact copies. Rows with a null text are left out.
     """
     spark = docs.sparkSession
+    send_small_batches(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
     texts = texts.withColumn("key", F.xxhash64("text"))
     signed = texts.select("id", "key", signature_of("text").alias("signature")).select("id", "key", "signature.*")

@@ -13,8 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 2 << 20
+#: Session option for the size of the batches in which rows travel to Python, and Spark's default.
+BATCH_OPTION, BATCH_DEFAULT = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
@@ -57,6 +60,15 @@ class _Powers:
         return cls.up, cls.down
 
 
+def send_small_batches(spark: SparkSession, size: str = "4m") -> None:
+    """From now on, send texts to Python in batches of ``size`` unless the session sets another size.
+
+    Each task holds a batch several times over, in the JVM and in Python.
+    """
+    if spark.conf.get(BATCH_OPTION) == BATCH_DEFAULT:
+        spark.conf.set(BATCH_OPTION, size)
+
+
 @dataclass
 class TextBlock:
     """Some consecutive texts of a column: their bytes and where each word lies.
