@@ -26,6 +26,8 @@ WINDOW_WORDS = 13
 SHORTEST_ITEM = 5
 #: A template of a window needs this many words beside its slots, or lists of numbers would match each other.
 LEAST_PLAIN = 4
+#: Bytes of text that are read at a time.
+BLOCK_BYTES = 1 << 18
 #: Words of units; they are placeholders only right after a number.
 UNITS = """% percent mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg gram grams kilograms oz lb
 lbs pound pounds ton tons tonne tonnes ml l litre litres liter liters gallon gallons s sec second seconds min minute
@@ -101,7 +103,7 @@ def _window_rows(lengths: list[int] | None, bitmap=None) -> Callable[[Batches],
     def run(batches: Batches) -> Batches:
         for batch in batches:
             ids, keys = batch.column(0), batch.column(1)
-            for block in blocks(batch.column(2)):
+            for block in blocks(batch.column(2), BLOCK_BYTES):
                 hashes, kind, maybe, first = _tokens(block)
                 row_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 sizes = np.diff(first)

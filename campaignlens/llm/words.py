@@ -52,7 +52,7 @@ class _Powers:
     @classmethod
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, 2 * len(cls.up))
+            size = -(-n >> 16) << 16  # a little more than asked for, as every worker keeps them
             for name, base in (("up", _BASE), ("down", _INVERSE)):
                 steps = np.full(size, base, dtype=np.uint64)
                 steps[0] = 1
