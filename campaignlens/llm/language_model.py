@@ -1,19 +1,26 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 A token's probability is that of its class given the tokens before it, times that
-of the token within its class. Classes come from the last letters of a word, so
-no table of words is needed to know them. The class model is a softmax over sums
-of hashed features: the previous token, the previous two, and the second and
-third last alone (skips). Every task trains on its share of the texts with
-gradient steps; the results are averaged by the tokens behind them. Within a
-class, tokens have the add-one probabilities of their counts over all training
-texts. The counts of the words of each block of texts are joined to the block, so
-no task and not the driver ever holds the whole vocabulary.
+of the token within its class. There are 4,096 classes: 32 come from the last
+letters of a word, each cut into 128 by a hash of the word, so no table of words
+is needed to know them. The class is found in twelve choices between two halves
+of the classes that remain. Each choice is a softmax over a sum of weights of
+hashed features: the previous token, the one before it alone (a skip), and both
+together. Without weights every class has its share of the training tokens.
+
+The features are trained one after the other. Every task sums the gradient over
+its texts, which is how often each feature met the upper half less how often the
+model expected it. The sums are added up, and each weight moves to where the two
+would agree; so the result does not depend on how the texts are split over tasks.
+Within a class, tokens have the add-one probabilities of their counts over all
+training texts. The counts of the words of each block of texts are joined to the
+block, so no task and not the driver ever holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +30,16 @@ from pyspark.sql import functions as F
 from campaignlens.llm.words import BYTE_KEYS, TextBlock, blocks, mix
 from campaignlens.sources.tables import fresh_path, materialize_table
 
-CLASSES, BUCKETS, STEP_TOKENS = 32, 1 << 14, 1 << 15
-RATE = 0.3
-PARTS = 64  # the weights travel in so many pieces
+ENDINGS, CHOICES = 32, 12
+CLASSES = 1 << CHOICES
+FEATURES = 3
+#: Weights of a feature and choice: about as many as training tokens, but at most 2^18 (38 MB in all).
+LEAST_BITS, MOST_BITS = 14, 18
+#: Occurrences as expected that are added to each feature, so that those seen a few times move little.
+DAMPING = 10.0
+#: Tokens computed at a time, and tokens that a training task reads at least if there are more tasks than cores.
+STEP_TOKENS, TASK_TOKENS = 1 << 16, 1 << 28
+PIECE = 1 << 14  # sums travel in pieces of so many weights
 BLOCK_DOCS = 4096
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
@@ -46,76 +60,120 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens[at] = block.hashes(_KEYS)
     last = _LOWER[block.data[block.ends - 1]]
     second = np.where(block.ends - 2 >= block.starts, _LOWER[block.data[np.maximum(block.ends - 2, 0)]], np.uint64(0))
-    classes[at] = 1 + (mix(last * np.uint64(257) + second) % np.uint64(CLASSES - 1)).astype(np.int64)
-    return tokens, classes, first
+    classes[at] = 1 + (mix(last * np.uint64(257) + second) % np.uint64(ENDINGS - 1)).astype(np.int64)
+    return tokens, classes * (CLASSES // ENDINGS) + (tokens % np.uint64(CLASSES // ENDINGS)).astype(np.int64), first
 
 
 def _features(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The four feature buckets of every token."""
+    """A 32-bit hash of each feature of every token."""
     place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
-    back = [np.where(place >= k, np.roll(tokens, k), START) for k in (1, 2, 3)]
-    mixed = [back[0], back[0] * np.uint64(0xD6E8FEB86659FD93) + back[1], back[1] + np.uint64(1),
-             back[2] + np.uint64(2)]
-    return np.stack([(mix(m.copy()) >> np.uint64(50)).astype(np.int64) for m in mixed])
+    back, skip = (np.where(place >= k, np.roll(tokens, k), START) for k in (1, 2))
+    mixed = [back, skip + np.uint64(1), back * np.uint64(0xD6E8FEB86659FD93) + skip]
+    return np.stack([(mix(m) >> np.uint64(32)).astype(np.uint32) for m in mixed])
 
 
-def _class_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Softmax over the classes for each column of ``features``."""
-    energy = sum(weights[f] for f in features)
-    energy -= energy.max(axis=1, keepdims=True)
-    np.exp(energy, out=energy)
-    energy /= energy.sum(axis=1, keepdims=True)
-    return energy
+#: For each choice a hash of each set of classes that can remain before it.
+_SETS = [(mix(np.arange(1 << i, 2 << i, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32))
+         .astype(np.uint32) for i in range(CHOICES)]
 
 
-def _learn(batches: Batches) -> Batches:
-    """Gradient steps over a task's texts; yields its weights, times its tokens, in pieces."""
-    weights = np.zeros((BUCKETS, CLASSES), dtype=np.float32)
-    square, seen = np.full_like(weights, 1e-3), 0
+@dataclass
+class ClassModel:
+    """Chances of the classes: their shares of the training tokens, moved by the weights of features.
+
+    ``shares`` holds the log odds of the upper half for every choice and set of
+    remaining classes, ``weights`` an array of (choice, bucket) for each trained feature.
+    """
+
+    shares: list[np.ndarray]
+    weights: list[np.ndarray]
+    bits: int
+
+    @classmethod
+    def untrained(cls, mass: np.ndarray, tokens: int) -> ClassModel:
+        """The model of ``tokens`` training tokens whose classes have the given (positive) masses."""
+        halves = [mass.reshape(2 << i, -1).sum(axis=1).reshape(-1, 2) for i in range(CHOICES)]
+        return cls([np.log(h[:, 1] / h[:, 0]).astype(np.float32) for h in halves], [],
+                   min(MOST_BITS, max(LEAST_BITS, tokens.bit_length())))
+
+    def buckets(self, choice: int, feature: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        return (feature ^ _SETS[choice][classes >> (CHOICES - choice)]) & np.uint32((1 << self.bits) - 1)
+
+    def upper(self, choice: int, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The chance that a choice falls on the upper half, given the choices before it."""
+        odds = self.shares[choice][classes >> (CHOICES - choice)]
+        for weights, feature in zip(self.weights, features):
+            odds += weights[choice][self.buckets(choice, feature, classes)]
+        return 1 / (1 + np.exp(-np.clip(odds, -15, 15)))
+
+    def chances(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The chance of each token's class, given its features."""
+        found = np.ones(len(classes))
+        for at in range(0, len(classes), STEP_TOKENS):
+            step = slice(at, at + STEP_TOKENS)
+            for i in range(CHOICES):
+                upper = self.upper(i, features[:, step], classes[step])
+                found[step] *= np.where(classes[step] >> (CHOICES - 1 - i) & 1, upper, 1 - upper)
+        return found
+
+
+def _gradient(model) -> Callable[[Batches], Batches]:
+    """For each weight of the next feature, over a task's texts: times met, upper halves found and expected."""
+    def run(batches: Batches) -> Batches:
+        known = model.value
+        size, nth = 1 << known.bits, len(known.weights)
+        sums = np.zeros((3, CHOICES, size))
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                tokens, classes, first = _tokens(block)
+                features = _features(tokens, first)
+                for at in range(0, len(tokens), 2 * STEP_TOKENS):
+                    step, truth = features[:, at:at + 2 * STEP_TOKENS], classes[at:at + 2 * STEP_TOKENS]
+                    for i in range(CHOICES):
+                        upper = known.upper(i, step, truth)
+                        bucket = known.buckets(i, step[nth], truth).astype(np.int64)
+                        sums[0, i] += np.bincount(bucket, minlength=size)
+                        sums[1, i] += np.bincount(bucket, truth >> (CHOICES - 1 - i) & 1, size)
+                        sums[2, i] += np.bincount(bucket, upper, size)
+        pieces = sums.astype(np.float32).reshape(3, -1, PIECE)
+        for i in range(pieces.shape[1]):
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([pieces[:, i].tobytes()], pa.binary())],
+                                             ["piece", "sums"])
+    return run
+
+
+def _steps(batches: Batches) -> Batches:
+    """The weights of each piece, from the sums of all tasks."""
+    total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for block in blocks(batch.column(0)):
-            tokens, classes, first = _tokens(block)
-            features = _features(tokens, first)
-            at = 0
-            while at < len(tokens):
-                # Steps start small and grow, so that little text also gets many of them.
-                size = min(STEP_TOKENS, max(512, (seen + at) // 8))
-                step, truth = features[:, at:at + size], classes[at:at + size]
-                at += size
-                wrong = _class_chances(weights, step)
-                wrong[np.arange(len(truth)), truth] -= 1
-                slope = np.zeros_like(weights)
-                for f in step:
-                    order = np.argsort(f.astype(np.uint16), kind="stable")  # short keys are sorted by radix
-                    ranked = f[order]
-                    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-                    slope[ranked[starts]] += np.add.reduceat(wrong[order], starts, axis=0)
-                square += slope * slope
-                weights -= RATE * slope / np.sqrt(square)
-            seen += len(tokens)
-    if seen:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(PARTS, dtype=np.int32)), pa.array(np.full(PARTS, seen)),
-             pa.array([part.tobytes() for part in np.split(weights, PARTS)], pa.binary())], ["part", "seen", "weights"])
-
-
-def _average(table: pa.Table) -> pa.Table:
-    """One piece of the weights, averaged over tasks by their tokens."""
-    seen = table.column("seen").to_numpy()
-    total = np.zeros(BUCKETS // PARTS * CLASSES)
-    for n, piece in zip(seen, table.column("weights")):
-        total += n * np.frombuffer(piece.as_buffer(), dtype=np.float32).astype(np.float64)
-    mean = (total / seen.sum()).astype(np.float32)
-    return pa.table({"part": table.column("part")[:1], "weights": pa.array([mean.tobytes()], pa.binary())})
-
-
-def train_classes(texts: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The weights of the class model, trained on all the given texts; 2 MB whatever their number."""
-    learned = texts.select(text_col).mapInArrow(_learn, "part int, seen long, weights binary")
-    parts = learned.groupBy("part").applyInArrow(_average, "part int, weights binary").orderBy("part").collect()
-    if not parts:
-        return np.zeros((BUCKETS, CLASSES), dtype=np.float32)
-    return np.concatenate([np.frombuffer(p.weights, dtype=np.float32) for p in parts]).reshape(BUCKETS, CLASSES)
+        for piece, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total[piece] = total.get(piece, 0) + np.frombuffer(sums.as_buffer(), np.float32).astype(np.float64)
+    for piece, sums in total.items():
+        met, found, expected = sums.reshape(3, -1)
+        expected = np.clip(expected, 1e-6 * met, (1 - 1e-6) * met)
+        usual = DAMPING * np.where(met > 0, expected, 0.5) / np.maximum(met, 1)
+        upper = np.log((found + usual) / (expected + usual))
+        lower = np.log((met - found + DAMPING - usual) / (met - expected + DAMPING - usual))
+        weights = np.where(met > 0, upper - lower, 0).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([weights.tobytes()], pa.binary())],
+                                         ["piece", "weights"])
+
+
+def train_classes(texts: DataFrame, mass: np.ndarray, tokens: int, text_col: str = "text") -> ClassModel:
+    """The class model of all the given texts, which hold ``tokens`` tokens; at most 38 MB whatever their number.
+
+    ``mass`` is what each class weighs before any feature is known. Texts are read
+    once for each feature, in few tasks, as each sends sums as large as the weights.
+    """
+    context = texts.sparkSession.sparkContext
+    model = ClassModel.untrained(mass, tokens)
+    texts = texts.select(text_col).coalesce(max(context.defaultParallelism, tokens // TASK_TOKENS))
+    for _ in range(FEATURES if tokens else 0):
+        sums = texts.mapInArrow(_gradient(context.broadcast(model)), "piece int, sums binary")
+        found = sums.repartition("piece").mapInArrow(_steps, "piece int, weights binary").collect()
+        weights = b"".join(r.weights for r in sorted(found, key=lambda r: r.piece))
+        model = replace(model, weights=[*model.weights, np.frombuffer(weights, np.float32).reshape(CHOICES, -1)])
+    return model
 
 
 def _vocabulary(batches: Batches) -> Batches:
@@ -148,7 +206,7 @@ SCORES = ("id long, held_out boolean, n_tokens long, n_known long, train_tokens
           "score double")
 
 
-def _scorer(weights, n_all: int, n_words: int, by_class: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _scorer(model, n_all: int, n_words: int, by_class: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Scores the texts of a block, given the counts of the block's words."""
     def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
         words = counts.column("word").to_numpy().view(np.uint64)
@@ -160,13 +218,9 @@ def _scorer(weights, n_all: int, n_words: int, by_class: np.ndarray) -> Callable
             tokens, classes, first = _tokens(block)
             at = np.searchsorted(words, tokens)
             count = np.where(words[at] == tokens, known[at], 0)
-            features = _features(tokens, first)
-            chance = np.concatenate([
-                _class_chances(weights.value, features[:, i:i + STEP_TOKENS])[
-                    np.arange(len(classes[i:i + STEP_TOKENS])), classes[i:i + STEP_TOKENS]]
-                for i in range(0, len(tokens), STEP_TOKENS)])
+            chance = model.value.chances(_features(tokens, first), classes)
             base = np.log10((count + 1) / (n_all + n_words + 1))
-            full = np.log10(np.maximum(chance.astype(np.float64), 1e-30)) + np.log10((count + 1) / by_class[classes])
+            full = np.log10(chance * (count + 1) / by_class[classes])
             per_text = lambda x: np.add.reduceat(x, first[:-1])
             found.append((np.diff(first), per_text((count > 0).astype(np.int64)), per_text(base), per_text(full)))
         sizes, seen, base, full = map(np.concatenate, zip(*found)) if found else [np.zeros(0)] * 4
@@ -193,7 +247,6 @@ def score_texts(docs: DataFrame, held_out: Column, home: Column, id_col: str = "
     spark = docs.sparkSession
     rows = docs.select(home.cast("long").alias("home"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(id_col).cast("long").alias("id"))
-    weights = spark.sparkContext.broadcast(train_classes(rows.filter(~F.col("held_out")).select("text")))
     words = (rows.select("home", "held_out", "text")
              .mapInArrow(_vocabulary, "home long, word long, class int, n long"))
     word = Window.partitionBy("word").orderBy("home")
@@ -206,7 +259,8 @@ def score_texts(docs: DataFrame, held_out: Column, home: Column, id_col: str = "
     for r in words.filter("once").groupBy("class").agg(F.sum("total").alias("n"), F.count("*").alias("v")).collect():
         by_class[r["class"]] = r.n + r.v + 1
         n_all, n_words = n_all + r.n, n_words + r.v
-    score = _scorer(weights, n_all, n_words, by_class)
+    model = train_classes(rows.filter(~F.col("held_out")).select("text"), by_class, n_all)
+    score = _scorer(spark.sparkContext.broadcast(model), n_all, n_words, by_class)
     return (rows.groupBy("home").cogroup(words.select("home", "word", "total").groupBy("home"))
             .applyInArrow(score, SCORES))
 
