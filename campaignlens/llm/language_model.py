@@ -40,7 +40,7 @@ DAMPING = 10.0
 #: Tokens computed at a time, and tokens that a training task reads at least if there are more tasks than cores.
 STEP_TOKENS, TASK_TOKENS = 1 << 16, 1 << 28
 PIECE = 1 << 14  # sums travel in pieces of so many weights
-FINENESS = np.array([1, 1, 1024]).reshape(3, 1, 1)  # and as whole numbers, the expected halves in 1/1024
+FINENESS = np.array([1, 1, 1024]).reshape(3, 1)  # and as whole numbers, the expected halves in 1/1024
 BLOCK_DOCS = 4096
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
@@ -136,11 +136,13 @@ def _gradient(model) -> Callable[[Batches], Batches]:
                         sums[0, i] += np.bincount(bucket, minlength=size)
                         sums[1, i] += np.bincount(bucket, truth >> (CHOICES - 1 - i) & 1, size)
                         sums[2, i] += np.bincount(bucket, upper, size)
-        # Most sums are small, so whole numbers shrink to about a quarter.
-        pieces = np.rint(sums * FINENESS).astype(np.int64).reshape(3, -1, PIECE)
+        pieces = sums.reshape(3, -1, PIECE)
         for i in range(pieces.shape[1]):
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([pa.compress(pieces[:, i].tobytes(), "zstd", asbytes=True)])],
-                                             ["piece", "sums"])
+            # Most sums are small, so whole numbers shrink to about a quarter.
+            whole = np.rint(pieces[:, i] * FINENESS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i], pa.int32()), pa.array([pa.compress(whole.tobytes(), "zstd", asbytes=True)], pa.binary())],
+                ["piece", "sums"])
     return run
 
 
@@ -152,7 +154,7 @@ def _steps(batches: Batches) -> Batches:
             total[piece] = total.get(piece, 0) + np.frombuffer(
                 pa.decompress(sums.as_buffer(), 3 * 8 * PIECE, "zstd"), np.int64)
     for piece, sums in total.items():
-        met, found, expected = sums.reshape(3, -1) / FINENESS[:, :, 0]
+        met, found, expected = sums.reshape(3, -1) / FINENESS
         expected = np.clip(expected, 1e-6 * met, (1 - 1e-6) * met)
         usual = DAMPING * np.where(met > 0, expected, 0.5) / np.maximum(met, 1)
         upper = np.log((found + usual) / (expected + usual))
