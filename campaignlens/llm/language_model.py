@@ -140,9 +140,9 @@ def _gradient(model) -> Callable[[Batches], Batches]:
         for i in range(pieces.shape[1]):
             # Most sums are small, so whole numbers shrink to about a quarter.
             whole = np.rint(pieces[:, i] * FINENESS).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([i], pa.int32()), pa.array([pa.compress(whole.tobytes(), "zstd", asbytes=True)], pa.binary())],
-                ["piece", "sums"])
+            packed = pa.compress(whole.tobytes(), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([packed], pa.binary())],
+                                             ["piece", "sums"])
     return run
 
 
