@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from campaignlens.llm.duplicates import drop_near_duplicates
 from campaignlens.llm.leaks import drop_leaks
 from campaignlens.llm.mixing import letter_quality, mix_sources, word_count
-from campaignlens.llm.quality import drop_poor_text, trusted_documents, trusted_ids
+from campaignlens.llm.quality import drop_poor_text, trusted_documents
 from campaignlens.llm.repeats import drop_repeated_passages
 from campaignlens.sources.tables import fresh_path, materialize_table
 
@@ -20,7 +20,7 @@ from campaignlens.sources.tables import fresh_path, materialize_table
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like trusted text of their language."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return drop_poor_text(docs, trusted_documents(docs, labels), trusted_ids(labels))
+    return drop_poor_text(docs, trusted_documents(docs, labels))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
