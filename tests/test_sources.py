@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.plans.warehouse import export_tables, table_fingerprint
 from campaignlens.sources.raw import load_raw_sources, read_raw_csv, source_row_counts
-from campaignlens.sources.tables import read_csv_export, write_partitioned
+from campaignlens.sources.tables import export_csv, read_csv_export, write_partitioned
 
 
 def test_read_raw_csv_binds_by_header_and_nulls_tokens(spark):
@@ -135,3 +135,11 @@ def test_large_csv_extract_is_read_by_many_tasks(spark):
         assert split.count() == 50_000 and split.exceptAll(whole).isEmpty()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_large_exports_are_read_back_by_many_tasks(spark):
+    df = spark.range(10).select(F.col("id").cast("string").alias("text")).coalesce(1)
+    out = tempfile.mkdtemp(prefix="export-")
+    export_csv(df, f"{out}/t", file_rows=3)
+    assert len([x for x in os.listdir(f"{out}/t") if x.startswith("part-")]) == 4
+    assert sorted(r.text for r in read_csv_export(spark, f"{out}/t", df.schema).collect()) == [str(i) for i in range(10)]
