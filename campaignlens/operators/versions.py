@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignlens.operators.cleaning import keep_latest
-from campaignlens.sources.tables import read_if_stored
+from campaignlens.sources.tables import fresh_path, materialize_table, read_if_stored
 
 COMMIT_SCHEMA = "batch_id long, folder string, compacted boolean"
 
@@ -41,11 +44,28 @@ class VersionLog:
 
     def append(self, batch_id: int, versions: DataFrame) -> None:
         """Store and commit a batch of versions; a repeated batch replaces itself."""
-        self._deltas[batch_id] = self._store(batch_id, versions, "deltas")
+        self._commit(batch_id, self._write(batch_id, versions, "deltas"))
+
+    def append_all(self, batches: Mapping[int, DataFrame], writers: int = 8) -> None:
+        """Append batches in order. Up to ``writers`` of them are written side by side, as a
+        small batch leaves cores idle; each is committed once all before it are."""
+        pool = ThreadPoolExecutor(writers)
+        try:
+            written = {batch_id: pool.submit(self._write, batch_id, versions, "deltas")
+                       for batch_id, versions in batches.items()}
+            for batch_id, folder in written.items():
+                self._commit(batch_id, folder.result())
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+    def _commit(self, batch_id: int, folder: str) -> None:
+        self._record(batch_id, folder, compacted=False)
+        self._deltas[batch_id] = folder
         base, since = self._sources(before=batch_id)
         if len(since) + 1 >= self.compact_every:
-            folders = base + since + [self._deltas[batch_id]]
-            self._compacted[batch_id] = self._store(batch_id, self._read(folders), "compacted")
+            whole = self._write(batch_id, self._read(base + since + [folder]), "compacted")
+            self._record(batch_id, whole, compacted=True)
+            self._compacted[batch_id] = whole
 
     def snapshot(self, before: int | None = None) -> DataFrame:
         """The newest version per key over all batches, or over those before ``before``."""
@@ -53,6 +73,19 @@ class VersionLog:
         rows = self._read(base + since)
         return rows if len(base + since) == 1 else keep_latest(rows, [self.key], self.order_col)
 
+    def change(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The newest versions of the keys in a batch: with the batch, and before it."""
+        new = self._read([self._deltas[batch_id]])
+        base, since = self._sources(before=batch_id)
+        if not base + since:
+            return new, self._read([])
+        # Most keys are new, so only keys are compared with everything stored so far.
+        stored = self._read(base + since)
+        store = lambda df: materialize_table(df, fresh_path(self.spark, "versions"))
+        again = store(stored.select(self.key).join(new.select(self.key), self.key, "left_semi").distinct())
+        old = store(keep_latest(stored.join(again, self.key, "left_semi"), [self.key], self.order_col))
+        return keep_latest(new.unionByName(old), [self.key], self.order_col), old
+
     def _sources(self, before: int | None) -> tuple[list[str], list[str]]:
         wanted = lambda batch: before is None or batch < before
         # Copied first: another stream's thread may read while this one appends.
@@ -67,12 +100,14 @@ class VersionLog:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
 
-    def _store(self, batch_id: int, versions: DataFrame, kind: str) -> str:
+    def _write(self, batch_id: int, versions: DataFrame, kind: str) -> str:
         folder = f"{kind}/{batch_id}"
         newest = keep_latest(versions, [self.key], self.order_col)
         newest.write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        return folder
+
+    def _record(self, batch_id: int, folder: str, compacted: bool) -> None:
         record = self.spark.range(0, 1, 1, 1).select(
             F.lit(batch_id).cast("long").alias("batch_id"), F.lit(folder).alias("folder"),
-            F.lit(kind == "compacted").alias("compacted"))
+            F.lit(compacted).alias("compacted"))
         record.write.mode("append").parquet(f"{self.root}/commits")
-        return folder

@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from campaignlens.operators.versions import VersionLog
 from campaignlens.plans import history, marts, staging
 from campaignlens.sources.raw import read_raw_table
 from tests.helpers import raw
@@ -85,3 +87,30 @@ def test_incremental_upsert_without_rows_or_load_times(spark):
         root = tempfile.mkdtemp(prefix="incremental-")
         batches = history.stage_load_batches(raw(spark, "raw_transactions", rows, load_ts=True), f"{root}/incoming")
         assert history.incremental_upsert(spark, batches, customers, merchants, root, AS_OF).count() == len(rows)
+
+
+def test_batches_written_side_by_side_are_committed_in_order(spark):
+    """A batch that fails stops those after it, and a later log goes on from there."""
+    schema, root = "id string, at int, text string", tempfile.mkdtemp(prefix="versions-")
+    rows = lambda *found: spark.createDataFrame(found, schema)
+    log = lambda: VersionLog(spark, root, "id", "at", rows().schema, compact_every=2)
+    bad = rows(("c", 1, "x")).withColumn("text", F.raise_error(F.lit("made to fail")).cast("string"))
+    batches = {1: rows(("a", 1, "x"), ("b", 1, "x")), 2: rows(("a", 2, "y")), 3: bad, 4: rows(("b", 2, "z"))}
+    with pytest.raises(Exception, match="made to fail"):
+        log().append_all(batches)
+    assert log().last_batch == 2
+    again = log()
+    again.append_all({3: rows(("c", 1, "w")), 4: batches[4]})
+    assert sorted(map(tuple, log().snapshot().collect())) == [("a", 2, "y"), ("b", 2, "z"), ("c", 1, "w")]
+
+
+def test_change_of_a_batch_holds_its_keys_before_and_after(spark):
+    schema, root = "id string, at int, text string", tempfile.mkdtemp(prefix="versions-")
+    rows = lambda *found: spark.createDataFrame(found, schema)
+    log = VersionLog(spark, root, "id", "at", rows().schema)
+    log.append_all({1: rows(("a", 1, "x"), ("b", 5, "x"), ("d", 1, "x")),
+                    2: rows(("a", 2, "y"), ("b", 4, "late"), ("c", 1, "new"))})
+    now, before = (sorted(map(tuple, side.collect())) for side in log.change(2))
+    assert before == [("a", 1, "x"), ("b", 5, "x")]
+    assert now == [("a", 2, "y"), ("b", 5, "x"), ("c", 1, "new")]
+    assert log.change(1)[1].count() == 0
