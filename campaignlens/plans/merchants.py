@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import unicodedata
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from campaignlens.operators.learning import numbered
 from campaignlens.plans.reports import purchases
+from campaignlens.sources.tables import fresh_path, materialize_table
 
 #: Names from this length on are rare; they are compared with all names of the city that are about as long.
 LONG_NAME = 100
@@ -129,12 +131,14 @@ def next_merchants(txns: DataFrame, merchants: DataFrame, many: int = 10, rank:
 
     Alternating least squares learns from who bought where. Most customers have used few
     merchants, so their lists are drawn a little longer than needed and their own merchants
-    left out; only the few busy ones need longer lists. Merchants that nobody has used come
+    left out. Customers with more merchants get longer lists, in a few steps, as every list
+    is moved once for each block of merchants. Merchants that nobody has used come
     last, and only where others run out.
     """
     known = merchants.select("merchant_id").filter("merchant_id is not null").distinct()
     used = (txns.filter(F.col("transaction_type") == "purchase").groupBy("customer_id", "merchant_id")
             .agg(F.count("*").alias("n")).join(known, "merchant_id", "left_semi"))
+    used = materialize_table(used, fresh_path(txns.sparkSession, "used-merchants"))
     customers = numbered(used.groupBy("customer_id").agg(F.count("*").alias("has")), "user")
     shops = numbered(used.select("merchant_id").distinct(), "item")
     ratings = (used.join(customers, "customer_id").join(shops, "merchant_id")
@@ -145,10 +149,10 @@ def next_merchants(txns: DataFrame, merchants: DataFrame, many: int = 10, rank:
         return txns.sparkSession.createDataFrame([], "customer_id string, rank int, merchant_id string, score double")
     model = ALS(rank=rank, maxIter=8, regParam=0.05, alpha=5.0, implicitPrefs=True, seed=seed, userCol="user",
                 itemCol="item", ratingCol="rating").fit(ratings)
-    usual = min(most, 5 * many)
-    lists = model.recommendForUserSubset(customers.filter(F.col("has") <= usual), many + usual)
-    if most > usual:
-        lists = lists.unionAll(model.recommendForUserSubset(customers.filter(F.col("has") > usual), many + most))
+    steps = sorted({min(n, most) for n in (many // 2, many, 2 * many, 5 * many, most)})
+    lists = reduce(DataFrame.unionAll, [
+        model.recommendForUserSubset(customers.filter((F.col("has") > low) & (F.col("has") <= high)), many + high)
+        for low, high in zip([0, *steps], steps)])
     offers = (lists.select("user", F.inline("recommendations")).join(shops, "item").join(customers, "user")
               .select("customer_id", "merchant_id", F.col("rating").cast("double").alias("score"))
               .join(used, ["customer_id", "merchant_id"], "left_anti"))
