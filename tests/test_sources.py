@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.plans.warehouse import export_tables, table_fingerprint
 from campaignlens.sources.raw import load_raw_sources, read_raw_csv, source_row_counts
-from campaignlens.sources.tables import export_csv, read_csv_export, write_partitioned
+from campaignlens.sources.tables import CSV_FILE_ROWS, export_csv, read_csv_export, write_partitioned
 
 
 def test_read_raw_csv_binds_by_header_and_nulls_tokens(spark):
@@ -143,3 +143,10 @@ def test_large_exports_are_read_back_by_many_tasks(spark):
     export_csv(df, f"{out}/t", file_rows=3)
     assert len([x for x in os.listdir(f"{out}/t") if x.startswith("part-")]) == 4
     assert sorted(r.text for r in read_csv_export(spark, f"{out}/t", df.schema).collect()) == [str(i) for i in range(10)]
+
+
+def test_large_tables_are_exported_and_checked_in_several_files(spark):
+    out = tempfile.mkdtemp(prefix="export-")
+    table = spark.range(0, CSV_FILE_ROWS + 1, 1, 1)
+    assert [tuple(r) for r in export_tables({"t": table}, out).collect()] == [("t", CSV_FILE_ROWS + 1)]
+    assert len([x for x in os.listdir(f"{out}/t") if x.startswith("part-")]) == 2
