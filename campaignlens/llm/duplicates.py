@@ -7,7 +7,8 @@ that meets most others over all its buckets) is compared with the rest, and late
 rounds do the same for those that are still apart; that joins large groups of
 copies without forming their pairs. Then every text outside the central text's
 class is compared with all texts of its bucket that are not in its own class, so
-no candidate is left out.
+no candidate is left out. That comparison is exact and happens where the bucket's
+texts are; only links leave it, never candidate pairs.
 """
 
 from __future__ import annotations
@@ -79,34 +80,68 @@ def sketched_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(_estimate(_sketches(a), _sketches(b)))
 
 
-def _likely_pairs(least: float):
-    """Pairs of a guest and another text of the same part and another class whose sketches promise ``least``.
-
-    Reads rows of (band, part, guest, key, component, sketch), sorted by band and part.
+def _elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of every five-word run; a run's repeats differ, so common weight is a count of equal hashes."""
+    found = []
+    for block in blocks(texts, BLOCK_BYTES):
+        rows, runs = shingles(block)
+        order = np.lexsort((runs, rows))
+        rows, runs = rows[order], runs[order]
+        starts = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]) | (runs[1:] != runs[:-1])][:len(rows)])
+        repeat = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)]))
+        found.append((rows + block.first_row, mix(runs + repeat.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+class _Hosts:
+    """The texts of one part, found by their runs."""
+
+    def __init__(self, rows: pa.Table):
+        self.keys, self.classes = rows.column("key").to_numpy(), rows.column("component").to_numpy()
+        at, elements = _elements(rows.column("text"))
+        self.sizes = np.bincount(at, minlength=len(self.keys))
+        order = np.argsort(elements)
+        self.elements, self.at = elements[order], at[order].astype(np.int32)
+
+    def links(self, guests: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+        """One link of each guest to each other class that has a similar text."""
+        rows, elements = _elements(guests.column("text"))
+        first, last = (np.searchsorted(self.elements, elements, side) for side in ("left", "right"))
+        limits = np.searchsorted(rows, np.arange(guests.num_rows + 1))
+        a, b = [], []
+        for i, (key, own) in enumerate(zip(guests.column("key").to_numpy(), guests.column("component").to_numpy())):
+            low, n = first[limits[i]:limits[i + 1]], (last - first)[limits[i]:limits[i + 1]]
+            met = self.at[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
+            common = np.bincount(met, minlength=len(self.keys))
+            similar = common / np.maximum(self.sizes + len(n) - common, 1) >= threshold
+            hits = np.flatnonzero(similar & (self.classes != own))
+            hits = hits[np.unique(self.classes[hits], return_index=True)[1]]
+            a.append(np.full(len(hits), key))
+            b.append(self.keys[hits])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
+
+
+def _links_of_guests(threshold: float):
+    """Exact links between guests and the texts of their part that are in other classes.
+
+    Reads rows of (band, part, guest, key, component, text), sorted by band, part and
+    guest, so that a part's own texts come first. Holds these and one batch of guests.
     """
-    def pairs_of(part: pa.Table) -> Iterator[pa.RecordBatch]:
-        guest, keys, classes = (part.column(c).to_numpy() for c in ("guest", "key", "component"))
-        sketches = _sketches(part.column("sketch"))
-        hosts = np.flatnonzero(~guest)
-        for at in np.flatnonzero(guest):
-            others = hosts[classes[hosts] != classes[at]]
-            found = keys[others[_estimate(sketches[others], sketches[at]) >= least]]
-            if len(found):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, keys[at])),
-                                                  pa.array(np.maximum(found, keys[at]))], ["a", "b"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        place, held, hosts = None, [], None
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if held is None else pa.concat_tables([held, rows])
-            band, part = rows.column("band").to_numpy(), rows.column("part").to_numpy()
-            starts = np.r_[0, np.flatnonzero((band[1:] != band[:-1]) | (part[1:] != part[:-1])) + 1]
-            for start, end in zip(starts[:-1], starts[1:]):
-                yield from pairs_of(rows.slice(start, end - start))
-            held = rows.slice(starts[-1])  # the last part may go on in the next batch
-        if held is not None:
-            yield from pairs_of(held)
+            band, part, guest = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("band", "part", "guest"))
+            new = (band[1:] != band[:-1]) | (part[1:] != part[:-1]) | (guest[1:] != guest[:-1])
+            starts = np.flatnonzero(np.r_[True, new][:len(band)])
+            for start, end in zip(starts, np.r_[starts[1:], len(band)]):
+                if place != (band[start], part[start]):
+                    place, held, hosts = (band[start], part[start]), [], None
+                rows = batch.slice(start, end - start)
+                if not guest[start]:
+                    held.append(rows)
+                elif held:
+                    hosts = hosts or _Hosts(pa.Table.from_batches(held))
+                    yield hosts.links(rows, threshold)
     return run
 
 
@@ -146,10 +181,12 @@ def similar_texts(texts: DataFrame, signed: DataFrame, threshold: float, rounds:
     sketch = lambda side: signed.select(F.col("key").alias(side), F.col("sketch").alias(f"sketch_{side}"))
     least = threshold - SKETCH_MARGIN
 
+    def texts_of(keys: DataFrame) -> DataFrame:
+        wanted = may_hold(broadcast_bitmap(keys, "key"))
+        return store(texts.filter(wanted("key")).dropDuplicates(["key"]))
+
     def links_of(likely: DataFrame) -> DataFrame:
-        needed = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        wanted = may_hold(broadcast_bitmap(needed, "key"))
-        known = store(texts.filter(wanted("key")).dropDuplicates(["key"]))
+        known = texts_of(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct())
         text = lambda side: known.select(F.col("key").alias(side), F.col("text").alias(f"text_{side}"))
         return store(likely.join(text("a"), "a").join(text("b"), "b")
                      .filter(text_similarity("text_a", "text_b") >= threshold).select("a", "b"))
@@ -186,13 +223,11 @@ def similar_texts(texts: DataFrame, signed: DataFrame, threshold: float, rounds:
                      "key", "component"))
     guests = outside.select("band", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
                             F.lit(True).alias("guest"), "key", "component")
-    rest = (hosts.unionAll(guests).join(signed.select("key", "sketch"), "key")
-            .select("band", "part", "guest", "key", "component", "sketch")
-            .repartition("band", "part").sortWithinPartitions("band", "part")
-            .mapInArrow(_likely_pairs(least), "a long, b long").distinct())
-    found = found.unionAll(links_of(store(rest.join(tried, ["a", "b"], "left_anti"))))
-    labels = store(connected_components(found, "a", "b"))
-    return labels
+    rest = (hosts.unionAll(guests).join(texts_of(hosts.select("key").distinct()), "key")
+            .select("band", "part", "guest", "key", "component", "text")
+            .repartition("band", "part").sortWithinPartitions("band", "part", "guest")
+            .mapInArrow(_links_of_guests(threshold), "a long, b long"))
+    return store(connected_components(found.unionAll(store(rest)), "a", "b"))
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,

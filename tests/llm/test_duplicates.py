@@ -6,9 +6,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from campaignlens.llm.darts import signatures
-from campaignlens.llm.duplicates import drop_near_duplicates, duplicate_classes, text_similarity
+from campaignlens.llm.duplicates import _links_of_guests, drop_near_duplicates, duplicate_classes, text_similarity
 
 
 def runs(text):
@@ -95,3 +96,16 @@ def test_crowded_buckets_match_brute_force(spark):
     assert similarity(texts[0], texts[1]) > 0.8 > similarity(texts[0], texts[2])
     got = {r.id: r.class_id for r in duplicate_classes(docs).collect()}
     assert got == {i: i - i % 2 for i in texts}
+
+
+def test_only_links_leave_a_part():
+    """Made-up near copies, each too far from the others: no pair is handed on, however many there are."""
+    rng = random.Random(3)
+    shared = [f"w{i}" for i in range(200)]
+    texts = [" ".join(shared + [f"x{rng.random()}" for _ in range(30)]) for _ in range(60)]
+    texts[41] = texts[40] + " end"
+    assert 0.72 < similarity(texts[0], texts[1]) < 0.8 < similarity(texts[40], texts[41])
+    rows = [(1, 0, guest, key, key, text) for guest in (False, True) for key, text in enumerate(texts)]
+    part = pa.table(dict(zip(("band", "part", "guest", "key", "component", "text"), zip(*rows))))
+    found = [tuple(r.values()) for batch in _links_of_guests(0.8)(part.to_batches(7)) for r in batch.to_pylist()]
+    assert sorted(found) == [(40, 41), (41, 40)]
