incremental_upsert: merging load days no longer rewrites the whole state

Symptom: every 50th load day read and stored all transactions again, so the work grew with the square of the history, and each day ran a job of its own for a one-row commit record.
Evidence: on 2.8 million transactions the five merges read 7.3 of the 18.5 million rows in Spark's event log.
Fix: a merge joins only the 50 newest folders of equal size, and days that are ready together are committed in one write, still in order and with one record each. Logs written before stay readable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2228 -> 1642 s, shuffle 10.04 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.60 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 839 -> 738 MB; at 6 GB of input CPU 8383 -> 6056 s, shuffle 60.79 -> 45.31 GB, spill 0.00 -> 0.00 GB, read 31.79 -> 21.65 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 2058 -> 1719 s, shuffle 9.97 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.58 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 839 -> 772 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from campaignlens.operators.cleaning import keep_latest
 from campaignlens.sources.tables import fresh_path, materialize_table, read_if_stored
 
-COMMIT_SCHEMA = "batch_id long, folder string, compacted boolean"
+COMMIT_SCHEMA = "batch_id long, folder string, compacted boolean, batches long"
 
 
 class VersionLog:
@@ -20,22 +20,25 @@ class VersionLog:
 
     A batch writes only its own newest versions, to ``root/deltas/<batch>``, and
     then a commit record. Only committed folders are ever read, so a batch that
-    stopped midway is written again. A snapshot is the newest version per key over
-    the last compacted folder and the deltas after it; every ``compact_every``
-    batches that snapshot is itself stored, to ``root/compacted/<batch>``, which
-    bounds what a snapshot reads. Older folders stay, so earlier snapshots remain
-    readable. Batches must arrive in order; the last one may be repeated.
+    stopped midway is written again. Once the last ``compact_every`` folders hold
+    equally many batches, their newest versions are stored together in
+    ``root/compacted/<batch>``. So a snapshot, the newest version per key over the
+    folders that hold all batches, reads few of them, and a version is stored again
+    only when ``compact_every`` times as many batches are merged, not at every merge.
+    Older folders stay, so earlier snapshots remain readable. Batches must arrive in
+    order; the last one may be repeated.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, order_col: str, schema: T.StructType,
                  compact_every: int = 50):
         self.spark, self.root, self.key, self.order_col = spark, root, key, order_col
-        self.schema, self.compact_every = schema, compact_every
+        self.schema, self.compact_every = schema, max(compact_every, 2)
         stored = read_if_stored(spark, f"{root}/commits", COMMIT_SCHEMA)
         # One small record per batch.
         records = [] if stored is None else stored.collect()
         self._deltas = {r["batch_id"]: r["folder"] for r in records if not r["compacted"]}
-        self._compacted = {r["batch_id"]: r["folder"] for r in records if r["compacted"]}
+        # By last batch: the folder and how many batches it holds (None: all up to that one).
+        self._compacted = {r["batch_id"]: (r["folder"], r["batches"]) for r in records if r["compacted"]}
 
     @property
     def last_batch(self) -> int | None:
@@ -44,61 +47,81 @@ class VersionLog:
 
     def append(self, batch_id: int, versions: DataFrame) -> None:
         """Store and commit a batch of versions; a repeated batch replaces itself."""
-        self._commit(batch_id, self._write(batch_id, versions, "deltas"))
+        self._commit({batch_id: self._write(batch_id, versions, "deltas")})
 
     def append_all(self, batches: Mapping[int, DataFrame], writers: int = 8) -> None:
         """Append batches in order. Up to ``writers`` of them are written side by side, as a
-        small batch leaves cores idle; each is committed once all before it are."""
+        small batch leaves cores idle; each is committed once all before it are written, and
+        those that are ready by then are committed together."""
         pool = ThreadPoolExecutor(writers)
         try:
             written = {batch_id: pool.submit(self._write, batch_id, versions, "deltas")
                        for batch_id, versions in batches.items()}
-            for batch_id, folder in written.items():
-                self._commit(batch_id, folder.result())
+            while written:
+                ready = {}
+                for batch_id, folder in list(written.items()):
+                    if ready and (not folder.done() or folder.exception()):
+                        break
+                    ready[batch_id] = folder.result()
+                    del written[batch_id]
+                self._commit(ready)
         finally:
             pool.shutdown(cancel_futures=True)
 
-    def _commit(self, batch_id: int, folder: str) -> None:
-        self._record(batch_id, folder, compacted=False)
-        self._deltas[batch_id] = folder
-        base, since = self._sources(before=batch_id)
-        if len(since) + 1 >= self.compact_every:
-            whole = self._write(batch_id, self._read(base + since + [folder]), "compacted")
-            self._record(batch_id, whole, compacted=True)
-            self._compacted[batch_id] = whole
+    def _commit(self, folders: Mapping[int, str]) -> None:
+        self._record([(batch_id, folder, False, 1) for batch_id, folder in folders.items()])
+        for batch_id, folder in folders.items():
+            self._deltas[batch_id] = folder
+            self._compacted.pop(batch_id, None)
+            self._merge(batch_id)
+
+    def _merge(self, batch_id: int) -> None:
+        """Store the newest folders, up to that of ``batch_id``, as one if they are due."""
+        sources, others = self._sources(), self.compact_every - 1
+        # The last ``merged`` folders hold ``batches`` batches.
+        merged = batches = 1
+        while [size for _, size in sources[:-merged]][-others:] == [batches] * others:
+            merged, batches = merged + others, batches * self.compact_every
+        if merged > 1:
+            whole = self._write(batch_id, self._read(sources[-merged:]), "compacted")
+            self._record([(batch_id, whole, True, batches)])
+            self._compacted[batch_id] = whole, batches
 
     def snapshot(self, before: int | None = None) -> DataFrame:
         """The newest version per key over all batches, or over those before ``before``."""
-        base, since = self._sources(before)
-        rows = self._read(base + since)
-        return rows if len(base + since) == 1 else keep_latest(rows, [self.key], self.order_col)
+        sources = self._sources(before)
+        rows = self._read(sources)
+        return rows if len(sources) == 1 else keep_latest(rows, [self.key], self.order_col)
 
     def change(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The newest versions of the keys in a batch: with the batch, and before it."""
-        new = self._read([self._deltas[batch_id]])
-        base, since = self._sources(before=batch_id)
-        if not base + since:
+        new = self._read([(self._deltas[batch_id], 1)])
+        sources = self._sources(before=batch_id)
+        if not sources:
             return new, self._read([])
         # Most keys are new, so only keys are compared with everything stored so far.
-        stored = self._read(base + since)
+        stored = self._read(sources)
         store = lambda df: materialize_table(df, fresh_path(self.spark, "versions"))
         again = store(stored.select(self.key).join(new.select(self.key), self.key, "left_semi").distinct())
         old = store(keep_latest(stored.join(again, self.key, "left_semi"), [self.key], self.order_col))
         return keep_latest(new.unionByName(old), [self.key], self.order_col), old
 
-    def _sources(self, before: int | None) -> tuple[list[str], list[str]]:
-        wanted = lambda batch: before is None or batch < before
+    def _sources(self, before: int | None = None) -> list[tuple[str, int]]:
+        """The fewest folders that hold all batches, or those before ``before``, oldest first,
+        each with its number of batches."""
         # Copied first: another stream's thread may read while this one appends.
         compacted, deltas = dict(self._compacted), dict(self._deltas)
-        last = max(filter(wanted, compacted), default=None)
-        since = [folder for batch, folder in sorted(deltas.items())
-                 if wanted(batch) and (last is None or batch > last)]
-        return ([] if last is None else [compacted[last]]), since
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        left, found = sorted(batch for batch in deltas if before is None or batch < before), []
+        while left:
+            folder, batches = compacted.get(left[-1], (deltas[left[-1]], 1))
+            found.append((folder, batches or len(left)))
+            del left[-found[-1][1]:]
+        return found[::-1]
+
+    def _read(self, sources: list[tuple[str, int]]) -> DataFrame:
+        if not sources:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{folder}" for folder, _ in sources])
 
     def _write(self, batch_id: int, versions: DataFrame, kind: str) -> str:
         folder = f"{kind}/{batch_id}"
@@ -106,8 +129,8 @@ class VersionLog:
         newest.write.mode("overwrite").parquet(f"{self.root}/{folder}")
         return folder
 
-    def _record(self, batch_id: int, folder: str, compacted: bool) -> None:
-        record = self.spark.range(0, 1, 1, 1).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(folder).alias("folder"),
-            F.lit(compacted).alias("compacted"))
+    def _record(self, commits: list[tuple[int, str, bool, int]]) -> None:
+        rows = F.array(*[F.struct(*map(F.lit, commit)) for commit in commits])
+        named = self.spark.range(0, 1, 1, 1).select(F.inline(rows)).toDF("batch_id", "folder", "compacted", "batches")
+        record = named.withColumns({c: F.col(c).cast("long") for c in ("batch_id", "batches")})
         record.write.mode("append").parquet(f"{self.root}/commits")

@@ -114,3 +114,45 @@ def test_change_of_a_batch_holds_its_keys_before_and_after(spark):
     assert before == [("a", 1, "x"), ("b", 5, "x")]
     assert now == [("a", 2, "y"), ("b", 5, "x"), ("c", 1, "new")]
     assert log.change(1)[1].count() == 0
+
+
+def test_a_merge_leaves_merged_batches_alone(spark):
+    """Nine made-up batches in threes: a merge stores three of them, and only every third merge stores all."""
+    schema, root = "id string, at int, text string", tempfile.mkdtemp(prefix="versions-")
+    rows = lambda *found: spark.createDataFrame(found, schema)
+    log = lambda: VersionLog(spark, root, "id", "at", rows().schema, compact_every=3)
+    batches = {n: rows((f"k{n}", n, "new"), ("hot", n % 5 or None, f"t{n}")) for n in range(1, 10)}
+    log().append_all({n: batches[n] for n in range(1, 6)})
+    log().append_all({n: batches[n] for n in range(6, 10)})
+    stored = {n: spark.read.parquet(f"{root}/compacted/{n}").count() for n in sorted(map(int, os.listdir(f"{root}/compacted")))}
+    assert stored == {3: 4, 6: 4, 9: 10}
+    newest = {1: "t1", 2: "t2", 3: "t3", 4: "t4", 5: "t4", 6: "t4", 7: "t4", 8: "t4", 9: "t4"}
+    again = log()
+    for n, text in newest.items():
+        found = {r.id: r.text for r in again.snapshot(before=n + 1).collect()}
+        assert found == {f"k{i}": "new" for i in range(1, n + 1)} | {"hot": text}
+
+
+def test_a_log_whose_merges_hold_all_earlier_batches_goes_on(spark):
+    """Commit records without a number of batches come from logs that stored the whole state at each merge."""
+    schema, root = "id string, at int, text string", tempfile.mkdtemp(prefix="versions-")
+    rows = lambda *found: spark.createDataFrame(found, schema)
+    whole = rows(("a", 2, "y"), ("b", 1, "x"))
+    for folder in ("deltas/1", "deltas/2", "compacted/2"):
+        (whole if folder == "compacted/2" else whole.limit(0)).write.parquet(f"{root}/{folder}")
+    spark.createDataFrame([(1, "deltas/1", False), (2, "deltas/2", False), (2, "compacted/2", True)],
+                          "batch_id long, folder string, compacted boolean").write.parquet(f"{root}/commits")
+    log = VersionLog(spark, root, "id", "at", whole.schema, compact_every=2)
+    log.append_all({3: rows(("a", 1, "late")), 4: rows(("b", 3, "z"))})
+    assert sorted(map(tuple, log.snapshot().collect())) == [("a", 2, "y"), ("b", 3, "z")]
+
+
+def test_batches_that_are_ready_are_committed_together(spark):
+    """Every batch has its own commit record, but a record written by itself costs a job."""
+    schema, root = "id string, at int, text string", tempfile.mkdtemp(prefix="versions-")
+    rows = spark.createDataFrame([("a", 1, "x")], schema)
+    log = VersionLog(spark, root, "id", "at", rows.schema)
+    log._commit({n: log._write(n, rows, "deltas") for n in (1, 2, 3)})
+    commits = spark.read.parquet(f"{root}/commits")
+    assert sorted(r.batch_id for r in commits.collect()) == [1, 2, 3] and len(commits.inputFiles()) == 1
+    assert VersionLog(spark, root, "id", "at", rows.schema).last_batch == 3
