transaction_rejects: reject reasons are found in one join, without a stored copy of the extract

Symptom: the query joined all transactions with their newest versions twice, and wrote and reread a copy of the whole extract on the way.
Evidence: two stages each read 430 MB from shuffles for the same join, because repeated rows were expanded in two branches, and 5.6 of 11.4 million rows read came from the stored copy.
Fix: repeats are expanded in one branch, still spread over tasks in chunks; ranking reads the extract itself; only columns that typing changes are shuffled twice. event_rejects shares this code and was not measured.
Effect: at 1 GB of input CPU 1845 -> 1350 s, shuffle 7.67 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.79 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 805 -> 738 MB; at 6 GB of input CPU 9664 -> 6313 s, shuffle 46.38 -> 43.48 GB, spill 16.60 -> 14.74 GB, read 20.00 -> 10.76 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 1007 -> 940 MB; with hot keys, at 1 GB of input CPU 1890 -> 1442 s, shuffle 7.64 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.76 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 839 -> 738 MB.

@@ -56,20 +56,16 @@ def top_k(df: DataFrame, metric: str, k: int, ties: Sequence[str] = ()) -> DataF
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row ``count_col`` times (dropping the count column).
 
-    Rows with at most ``chunk`` copies expand where they are. Larger counts are
-    cut into chunks of at most ``chunk`` copies, and the chunk rows are spread
-    over tasks before they expand, so a row standing for very many copies is
-    never expanded by a single task; only that (usually empty) branch shuffles.
+    Counts are cut into chunks of at most ``chunk`` copies, and the chunk rows are
+    spread over tasks before they expand, so a row standing for very many copies
+    is never expanded by a single task. ``df`` is computed once.
     """
     n = F.col(count_col)
     cols = [c for c in df.columns if c != count_col]
-    small = df.filter(n <= chunk).withColumn("_one", F.explode(F.array_repeat(F.lit(1), n.cast("int"))))
-    large = df.filter(n > chunk)
-    chunks = large.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
+    chunks = df.filter(n > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
     sized = chunks.withColumn("_copies", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
     spread = sized.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
-    big = spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
-    return small.select(*cols).unionByName(big.select(*cols))
+    return spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).select(*cols)
 
 
 def event_flags(df: DataFrame, keys: Sequence[str], flags: dict[str, Column]) -> DataFrame:

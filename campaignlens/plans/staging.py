@@ -43,7 +43,6 @@ from campaignlens.settings import (
     TRANSACTION_STATUSES,
     TRANSACTION_TYPES,
 )
-from campaignlens.sources.tables import fresh_path, materialize_table
 
 
 def _as_date(as_of: dt.datetime | dt.date) -> dt.date:
@@ -181,28 +180,25 @@ def stg_campaign_events(raw: DataFrame) -> DataFrame:
 
 # --- quarantine of rows that cleaning drops ----------------------------------------
 
-def _rejects(raw: DataFrame, table: str, key: str, order_col: str, typed: list[Column],
+def _rejects(raw: DataFrame, table: str, key: str, order_col: str, typed: list[Column], retyped: list[str],
              key_reason: Column, version_reason: Column) -> DataFrame:
     """Raw rows cleaning does not keep, with the first failing reason.
 
-    Exact repeats are first collapsed to one row with their number of copies
-    (partial aggregation, so a hot group of copies is reduced inside each task)
-    and stored, so the extract itself is scanned once. The version each key keeps
-    is found as in the staging model (latest typed value, then the other typed
-    columns), with the raw text as a final tie-break; it is a ``row_number() = 1``
-    filter, which Spark limits before the shuffle. Joined back by key, it tells
-    the superseded rows; copies are expanded back to rows at the end.
+    Exact repeats are collapsed to one row with their number of copies (partial
+    aggregation, so a hot group of copies is reduced inside each task). The version
+    each key keeps is found as in the staging model (latest typed value, then the
+    other typed columns), with the raw text as a final tie-break; only the ``retyped``
+    columns differ from their raw text, so only they are carried along twice. It is a
+    ``row_number() = 1`` filter, which Spark limits before the shuffle. Joined by key,
+    it tells the superseded rows; copies are expanded back to rows at the end.
     """
     raw_cols = list(RAW_COLUMNS[table])
-    copies = materialize_table(
-        raw.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_key_reason", key_reason),
-        fresh_path(raw.sparkSession, "copies"))
-    typed_names = [f"_v_{c}" for c in raw_cols]
-    versions = (copies.filter(F.col("_key_reason").isNull())
-                .select(*raw_cols, *[t.alias(n) for t, n in zip(typed, typed_names)]))
-    order = latest_first(f"_v_{order_col}",
-                         tie_cols=[n for n in typed_names if n not in (f"_v_{key}", f"_v_{order_col}")]
-                         + [c for c in raw_cols if c != key])
+    copies = raw.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_key_reason", key_reason)
+    typed_names = {c: f"_v_{c}" if c in retyped else c for c in raw_cols}
+    versions = (raw.filter(key_reason.isNull())
+                .select(*raw_cols, *[t.alias(typed_names[c]) for c, t in zip(raw_cols, typed) if c in retyped]))
+    order = latest_first(typed_names[order_col],
+                         tie_cols=[n for c, n in typed_names.items() if c not in (key, order_col)] + retyped)
     kept = (rank_versions(versions, [key], order, "_rank").filter(F.col("_rank") == 1)
             .select(key, F.struct(*[c for c in raw_cols if c != key]).alias("_kept"),
                     version_reason.alias("_version_reason")))
@@ -233,7 +229,8 @@ def transaction_rejects(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
                       .when(~F.coalesce(F.col("_v_transaction_type").isin(list(TRANSACTION_TYPES)),
                                         F.lit(False)), F.lit("unknown_type")))
     return _rejects(raw, "raw_transactions", "transaction_id", "transaction_date",
-                    _transaction_columns(), key_reason, version_reason)
+                    _transaction_columns(), ["transaction_date", "transaction_status", "transaction_type"],
+                    key_reason, version_reason)
 
 
 def event_rejects(raw: DataFrame) -> DataFrame:
@@ -245,4 +242,4 @@ def event_rejects(raw: DataFrame) -> DataFrame:
     version_reason = F.when(~F.coalesce(F.col("_v_event_type").isin(list(EVENT_TYPES)), F.lit(False)),
                             F.lit("unknown_type"))
     return _rejects(raw, "raw_campaign_events", "event_id", "event_date",
-                    _event_columns(), key_reason, version_reason)
+                    _event_columns(), ["event_date", "event_type", "channel"], key_reason, version_reason)

@@ -148,3 +148,35 @@ def test_reject_ranking_is_limited_before_the_shuffle(spark, small_dir):
     r = read_raw_table(spark, f"{small_dir}/raw_transactions.parquet", "raw_transactions")
     plan = staging.transaction_rejects(r, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_reject_reasons_are_found_in_one_join(spark, small_dir):
+    from campaignlens.sources.raw import read_raw_table
+    for table, rejects in (("raw_transactions", lambda r: staging.transaction_rejects(r, AS_OF)),
+                           ("raw_campaign_events", staging.event_rejects)):
+        r = read_raw_table(spark, f"{small_dir}/{table}.parquet", table)
+        plan = rejects(r)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join ") == 1 and plan.count("Relation ") == 2
+
+
+def test_rejects_of_repeats_nulls_and_equal_versions(spark):
+    """Made-up rows: exact repeats, missing texts and versions that differ only in case."""
+    ok = dict(customer_id="C", card_id="K", merchant_id="M", transaction_date="2026-01-01 10:00:00",
+              transaction_status="approved", transaction_type="purchase")
+    rows = [dict(ok, transaction_id="T1")] * 3 + [
+        dict(ok, transaction_id="T2"), dict(ok, transaction_id="T2", transaction_status="Approved"),
+        dict(ok, transaction_id="T3", transaction_date=None), dict(ok, transaction_id="T3", transaction_date="soon"),
+        dict(ok, transaction_id="T4"), dict(ok, transaction_id="T4", transaction_date="2026-08-01 10:00:00"),
+        dict(ok, transaction_id="T5", transaction_status=None), dict(ok, transaction_id="T6", transaction_type="gift"),
+        dict(ok, transaction_id="TXN9999991"), dict(ok, transaction_id="T1", card_id=None)] + [dict(ok)] * 2 + [{}]
+    found = staging.transaction_rejects(raw(spark, "raw_transactions", rows), AS_OF).collect()
+    assert sorted((r.transaction_id or "", r.reason, r.transaction_status or "", r.transaction_date or "") for r in found) == sorted([
+        ("T1", "superseded", "approved", ok["transaction_date"])] * 2 + [
+        ("T1", "bad_reference", "approved", ok["transaction_date"]),
+        ("T2", "superseded", "approved", ok["transaction_date"]),
+        ("T3", "superseded", "approved", ""), ("T3", "bad_date", "approved", "soon"),
+        ("T4", "superseded", "approved", ok["transaction_date"]), ("T4", "future_date", "approved", "2026-08-01 10:00:00"),
+        ("T5", "unknown_status", "", ok["transaction_date"]), ("T6", "unknown_type", "approved", ok["transaction_date"]),
+        ("TXN9999991", "test_id", "approved", ok["transaction_date"])] + [
+        ("", "missing_id", "approved", ok["transaction_date"])] * 2 + [("", "missing_id", "", "")])
+    assert staging.transaction_rejects(raw(spark, "raw_transactions", []), AS_OF).count() == 0
