streaming_conversion_monitor: a micro-batch reads only stored folders that hold its ids

Symptom: every micro-batch read all stored versions twice, once for their ids and once whole, to find the few that it replaces.
Evidence: in Spark's event log, on 2.8 million transactions and 490,637 events, these look-ups read 37.4 of 56.7 million rows; ids that return were in 28 of 132 earlier parts of the feed.
Fix: comparing the ids now also tells which folders hold returning ones, and only those are read whole; with none, nothing is. The result is right wherever ids return.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1727 -> 1957 s, shuffle 7.32 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 11.51 -> 7.04 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 210 -> 243 MB; at 6 GB of input CPU 8342 -> 8332 s, shuffle 45.50 -> 45.52 GB, spill 0.00 -> 0.00 GB, read 68.64 -> 41.82 GB, longest task 54 -> 63 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 2006 -> 1726 s, shuffle 6.73 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 11.26 -> 6.65 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -99,10 +99,15 @@ class VersionLog:
         sources = self._sources(before=batch_id)
         if not sources:
             return new, self._read([])
-        # Most keys are new, so only keys are compared with everything stored so far.
-        stored = self._read(sources)
+        # Most keys are new, so only keys are compared with everything stored so far. A new version
+        # often follows soon after the old one, so few folders hold the others and are read whole.
         store = lambda df: materialize_table(df, fresh_path(self.spark, "versions"))
-        again = store(stored.select(self.key).join(new.select(self.key), self.key, "left_semi").distinct())
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2).alias("_folder")
+        again = store(self._read(sources).select(self.key, folder).join(new.select(self.key), self.key))
+        held = {r["_folder"] for r in again.select("_folder").distinct().collect()}
+        if not held:
+            return new, self._read([])
+        stored = self._read([source for source in sources if source[0] in held])
         old = store(keep_latest(stored.join(again, self.key, "left_semi"), [self.key], self.order_col))
         return keep_latest(new.unionByName(old), [self.key], self.order_col), old
 

@@ -156,3 +156,18 @@ def test_batches_that_are_ready_are_committed_together(spark):
     commits = spark.read.parquet(f"{root}/commits")
     assert sorted(r.batch_id for r in commits.collect()) == [1, 2, 3] and len(commits.inputFiles()) == 1
     assert VersionLog(spark, root, "id", "at", rows.schema).last_batch == 3
+
+
+def test_change_reads_only_folders_that_hold_returning_keys(spark):
+    schema, root = "id string, at int, text string", tempfile.mkdtemp(prefix="versions-")
+    rows = lambda *found: spark.createDataFrame(found, schema)
+    log, whole, read = VersionLog(spark, root, "id", "at", rows().schema, compact_every=2), [], VersionLog._read
+    log.append_all({1: rows(("a", 1, "x"), ("b", 1, None)), 2: rows(("b", 2, "y")), 3: rows(("c", None, "x")),
+                    4: rows(("c", None, "w"), ("d", 1, "x")), 5: rows(("e", 1, "x")), 6: rows(("e", 0, "late"), ("a", 3, "z"))})
+    log._read = lambda sources: whole.append([folder for folder, _ in sources]) or read(log, sources)
+    for batch, folders, now, before in (
+            (4, ["deltas/3"], [("c", None, "w"), ("d", 1, "x")], [("c", None, "x")]),
+            (5, [], [("e", 1, "x")], []),
+            (6, ["compacted/4", "deltas/5"], [("a", 3, "z"), ("e", 1, "x")], [("a", 1, "x"), ("e", 1, "x")])):
+        assert [sorted(map(tuple, side.collect())) for side in log.change(batch)] == [now, before]
+        assert whole[-1] == folders
